@@ -32,7 +32,8 @@ def ordinal_within(
     group in earlier partitions and the group's first index in this one, which
     turn the local index into the rank within the group.
     Rows that tie on ``order`` are numbered in input order, which only
-    matters when they are otherwise identical.
+    matters when they are otherwise identical. The numbered rows are
+    checkpointed once, which triggers a job.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,12 +41,15 @@ def ordinal_within(
     sort_cols = [F.col(g) for g in groups] + [_as_col(o) for o in order]
     if tie_break:
         sort_cols.append(F.col("_tie"))
-    staged = (
+    numbered = (
         keyed.repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
     )
+    # The numbering is read twice (counts and rows); a reliable checkpoint in
+    # the shared folder fixes one numbering for both and survives lost executors.
+    shared_dir(spark)
+    staged = numbered.checkpoint(eager=True).withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
     # Count rows per (group, partition); this table is bounded by
     # partitions + groups because the data is range-sorted by group first.
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

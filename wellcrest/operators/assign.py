@@ -57,22 +57,22 @@ def strata(cands: DataFrame) -> DataFrame:
     n = F.col("_n")
     a, b = _weight_ends(F.col("company_size"))
     per = cands.groupBy("company_size", "role").agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
-    per = per.withColumn("_A", a * F.greatest(n - F.lit(1), F.lit(1))).withColumn("_D", b - a)
-    return per.withColumn("_W", n * F.col("_A") + F.col("_D") * F.shiftright(n * (n - F.lit(1)), 1))
+    per = per.withColumn("_wa", a * F.greatest(n - F.lit(1), F.lit(1))).withColumn("_wd", b - a)
+    return per.withColumn("_wtotal", n * F.col("_wa") + F.col("_wd") * F.shiftright(n * (n - F.lit(1)), 1))
 
 
 def _lo(i: Column) -> Column:
     """Cumulative weight before candidate i: A*i + D*i*(i-1)/2, exact in integers."""
-    return F.col("_A") * i + F.col("_D") * F.shiftright(i * (i - F.lit(1)), 1)
+    return F.col("_wa") * i + F.col("_wd") * F.shiftright(i * (i - F.lit(1)), 1)
 
 
 def _solve_index(d: Column) -> Column:
     """Largest i in [0, n-1] with lo_i <= d, from the quadratic root plus correction."""
-    A = F.col("_A").cast("double")
-    D = F.col("_D").cast("double")
+    A = F.col("_wa").cast("double")
+    D = F.col("_wd").cast("double")
     B = A - D / F.lit(2.0)
     root = F.when(
-        F.col("_D") == 0, d.cast("double") / A
+        F.col("_wd") == 0, d.cast("double") / A
     ).otherwise((-B + F.sqrt(F.greatest(B * B + F.lit(2.0) * D * d.cast("double"), F.lit(0.0)))) / D)
     i0 = F.least(F.greatest(F.floor(root).cast("bigint"), F.lit(0)), F.col("_n") - F.lit(1))
     # one exact step each way absorbs the rounding of the root
@@ -106,8 +106,8 @@ def assign_companies(
         (F.col("r.company_size") == F.col("s.company_size")) & (F.col("r.job_role") == F.col("s.role")),
         "left",
     )
-    d = scaled_draw(F.col("_h"), F.col("_W"))
-    located = with_stratum.withColumn("_d", d).withColumn("_i", _solve_index(F.col("_d")))
+    d = scaled_draw(F.col("_h"), F.col("_wtotal"))
+    located = with_stratum.withColumn("_draw", d).withColumn("_i", _solve_index(F.col("_draw")))
     located = located.select(
         *[F.col(f"r.{c}") for c in respondents.columns],
         F.col("s.company_size").alias("_sz"),

@@ -71,7 +71,7 @@ def company_attributes(aliases: DataFrame, survey: DataFrame) -> DataFrame:
 
 
 def location_intervals(locations: DataFrame) -> DataFrame:
-    """Per size, each location's weight interval [lo, hi) in city order and the total W.
+    """Per size, each location's weight interval [lo, hi) in city order and the total _wsum.
 
     The office table is a fixed lookup (16 places), so this is tiny.
     """
@@ -87,7 +87,7 @@ def location_intervals(locations: DataFrame) -> DataFrame:
     return (
         per_size.withColumn("_hi", F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_lo", F.col("_hi") - F.col("_w"))
-        .withColumn("_W", F.sum("_w").over(Window.partitionBy("company_size")))
+        .withColumn("_wsum", F.sum("_w").over(Window.partitionBy("company_size")))
     )
 
 
@@ -100,7 +100,7 @@ def with_location(companies: DataFrame, locations: DataFrame, seed: int = vocab.
     """
     iv = F.broadcast(location_intervals(locations))
     h = keyed_hash(keyed_text(seed, "location", "company_id"))
-    d = F.floor(F.col("_h").cast("double") * F.col("_W") / F.lit(4294967296.0))
+    d = F.floor(F.col("_h").cast("double") * F.col("_wsum") / F.lit(4294967296.0))
     joined = companies.withColumn("_h", h).join(iv, "company_size").where((d >= F.col("_lo")) & (d < F.col("_hi")))
     return joined.select(*companies.columns, "country", "city", "region", "latitude", "longitude", "timezone")
 
