@@ -16,6 +16,20 @@ ENRICHED_COMPANY_COLUMNS = [
     "company_alias", "company_size_company", "supported_roles", "primary_segment", "remote_policy",
     "country", "city", "region", "latitude", "longitude", "timezone",
 ]
+# Columns of the respondent table enriched with the company record (44).
+ENRICHED44 = (
+    ["respondent_id"]
+    + [
+        "response_id", "source_line", "source_file", "submitted_at", "age", "gender", "job_role",
+        "experience_years", "company_size", "work_mode", "work_hours_per_week", "overtime_hours",
+        "meetings_per_day", "deadlines_missed", "job_satisfaction", "manager_support", "work_life_balance",
+        "sleep_hours", "physical_activity_days", "screen_time_hours", "caffeine_intake", "social_support_score",
+        "has_therapy", "stress_level", "anxiety_score", "depression_score", "burnout_score", "burnout_level",
+        "seeks_professional_help",
+    ]
+    + ["high_burnout_risk", "experience_group", "company_id"]
+    + ENRICHED_COMPANY_COLUMNS
+)
 METRIC_KEYS = [
     "company_id", "company_alias", "company_size", "country", "city", "region",
     "latitude", "longitude", "remote_policy", "primary_segment",

@@ -36,9 +36,40 @@ def _t(spark: SparkSession, base: str) -> StudyTables:
     return StudyTables(spark, base)
 
 
+# Enriched tables already materialised in this application, by input stamps.
+_MATERIALISED: dict[tuple, DataFrame] = {}
+ENRICHED_INPUTS = ["survey_responses", "company_catalog", "wellbeing_interventions", "monthly_operations"]
+
+
+def _input_stamps(spark: SparkSession, base: str, names: list[str]) -> tuple:
+    """Identify the current content of the input tables by size and modification time."""
+    stamps = []
+    for n in names:
+        fs, p = io._fs(spark, f"{base.rstrip('/')}/{n}.parquet")
+        summary = fs.getContentSummary(p)
+        stamps.append((n, int(fs.getFileStatus(p).getModificationTime()), int(summary.getLength()),
+                       int(summary.getFileCount())))
+    return (spark.sparkContext.applicationId, base.rstrip("/"), tuple(stamps))
+
+
+def forget_materialised() -> None:
+    """Drop the references to materialised tables (their files stay in the shared folder)."""
+    _MATERIALISED.clear()
+
+
 def _enriched(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return M.attach_context(t.survey, t.catalog, t.interventions, t.operations)
+    """The enriched table of the inputs under ``base``, computed once per application.
+
+    Report and lookup jobs all read the same table, as the reporting layer
+    reads the stored ETL output; it is checkpointed in the shared folder, so
+    lost executors do not force a recomputation of the assignment. New or
+    changed input files give a new key and a fresh computation.
+    """
+    key = _input_stamps(spark, base, ENRICHED_INPUTS)
+    if key not in _MATERIALISED:
+        t = _t(spark, base)
+        _MATERIALISED[key] = etl.durable(M.attach_context(t.survey, t.catalog, t.interventions, t.operations))
+    return _MATERIALISED[key]
 
 
 def _view(spark: SparkSession, base: str, **filters) -> DataFrame:
@@ -47,8 +78,7 @@ def _view(spark: SparkSession, base: str, **filters) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return M.company_metrics(M.enrich_respondents(t.survey, t.catalog))
+    return M.company_metrics(_enriched(spark, base))
 
 
 def _ranked_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -200,8 +230,7 @@ def assign_companies(spark, base):
 
 
 def enrich_respondents(spark, base):
-    t = _t(spark, base)
-    return M.enrich_respondents(t.survey, t.catalog)
+    return _enriched(spark, base).select(*M.ENRICHED44)
 
 
 def attach_context(spark, base):
@@ -214,7 +243,7 @@ def company_metrics(spark, base):
 
 def company_metrics_context(spark, base):
     t = _t(spark, base)
-    m = M.company_metrics(M.enrich_respondents(t.survey, t.catalog))
+    m = M.company_metrics(_enriched(spark, base))
     return M.sorted_by_risk(M.company_metrics_context(m, _company_context(t.interventions, t.operations)))
 
 
