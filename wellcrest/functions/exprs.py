@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 TWO_POW_32 = 4294967296
 
 
+# Characters whose full case folding is not their lower-case form:
+# sharp s, final sigma and the Latin ligatures.
+FOLD_EXPANSIONS = [
+    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"),
+    ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
+]
+
+
 def fold(c: Column | str) -> Column:
     """Full Unicode case folding as used for lookups ('ß' folds to 'ss').
 
-    Upper-casing first expands characters such as 'ß' to 'SS'; lower-casing
-    the result then gives the folded form.
+    Lower-casing handles every character that folds to one character; the
+    few that expand (or fold differently from their lower case) are then
+    replaced.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.upper(c))
+    out = F.lower(c)
+    for src, dst in FOLD_EXPANSIONS:
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return out
 
 
 def split_pipes(c: Column | str) -> Column:
