@@ -102,12 +102,18 @@ def scan_survey_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     cols = []
     for name, dtype in SURVEY_FIELDS:
         if name in raw.columns:
             c = F.col(f"`{name}`")
-            clean = F.when(F.trim(c).isin(*MISSING_TOKENS) | c.isNull(), F.lit(None)).otherwise(c)
+            clean = F.when(c.isin(*MISSING_TOKENS) | c.isNull(), F.lit(None)).otherwise(c)
             if isinstance(dtype, T.TimestampType):
                 typed = F.to_timestamp(clean)
             elif isinstance(dtype, T.LongType):
@@ -138,7 +144,13 @@ def scan_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV written by :func:`write_csv` back with ``schema`` (by name)."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:
@@ -166,6 +178,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("nullValue", "")
         .option("emptyValue", '""')
