@@ -1,6 +1,6 @@
 SELECT company_id, company_alias, company_size, supported_roles, primary_segment, remote_policy, country, city,
        region, latitude, longitude, timezone
 FROM company_catalog
-WHERE lower(company_id) = lower((SELECT lower(min(company_id) FROM company_catalog)))
+WHERE lower(company_id) = (SELECT lower(min(company_id)) FROM company_catalog)
 ORDER BY company_id
 LIMIT 1
