@@ -33,7 +33,7 @@ def _run_available(writer) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def survey_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def survey_files(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     """A stream of survey rows from Parquet export files landing in ``landing``.
 
     The survey schema is enforced on every file; files are taken oldest first.
@@ -89,7 +89,7 @@ def stream_distributions(spark: SparkSession, landing: str, out_dir: str, checkp
     return latest_snapshot(spark, out_dir, "column_name string, value string, respondents bigint")
 
 
-def operations_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def operations_files(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     return (
         spark.readStream.schema(OPERATIONS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
