@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
 from wellcrest.functions.exprs import keyed_hash, keyed_text, scaled_draw
-from wellcrest.functions.frames import bounded_broadcast, ordinal_within
+from wellcrest.functions.frames import ordinal_within
 from wellcrest.operators.catalog import explode_roles
 
-# Strata and candidate tables derive from the catalogue; they are broadcast
-# only when their row count is checked to be at most these bounds.
-MAX_BROADCAST_STRATA = 1_000_000
+# The candidate table derives from the catalogue; it (and the strata table,
+# which has at most as many rows) is broadcast only when its row count is
+# checked to be at most this bound. Above it, both joins are shuffle joins on
+# the stratum key, where adaptive execution splits skewed partitions.
 MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
@@ -96,9 +97,11 @@ def assign_companies(
     respondents in the same single join.
     """
     cands = candidates(catalog, carry)
+    small = cands.limit(MAX_BROADCAST_CANDIDATES + 1).count() <= MAX_BROADCAST_CANDIDATES
     if company_columns is not None:
         cands = cands.join(company_columns, "company_id", "left")
-    st = bounded_broadcast(strata(cands), MAX_BROADCAST_STRATA)
+    st = strata(cands)
+    st = F.broadcast(st) if small else st
     h = keyed_hash(keyed_text(seed, "assign", "respondent_id"))
     r = respondents.withColumn("_h", h).alias("r")
     with_stratum = r.join(
@@ -115,13 +118,11 @@ def assign_companies(
         "_i",
     )
     extra = [c for c in cands.columns if c not in ("company_id", "company_size", "role", "_i")]
-    cand_side = bounded_broadcast(
-        cands.select(
-            F.col("company_size").alias("_sz"), F.col("role").alias("_role"), "_i", "company_id",
-            *[F.col(c).alias(f"_c_{c}") for c in extra],
-        ),
-        MAX_BROADCAST_CANDIDATES,
+    cand_side = cands.select(
+        F.col("company_size").alias("_sz"), F.col("role").alias("_role"), "_i", "company_id",
+        *[F.col(c).alias(f"_c_{c}") for c in extra],
     )
+    cand_side = F.broadcast(cand_side) if small else cand_side
     joined = located.join(cand_side, ["_sz", "_role", "_i"], "left")
     return joined.select(
         *respondents.columns,

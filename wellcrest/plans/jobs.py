@@ -293,8 +293,8 @@ def quality_report(spark, base):
     enriched = _enriched(spark, base)
     return Q.quality_report(
         t.survey, enriched, t.catalog, t.interventions, t.operations, FE.risk_threshold(t.survey),
-        source_file=f"{base.rstrip('/')}/survey_responses.parquet",
-        company_source=f"{base.rstrip('/')}/company_catalog.parquet",
+        source_file="survey_responses",
+        company_source="company_catalog",
         sqlite_database=etl.INTERVENTIONS_TABLE + "," + etl.OPERATIONS_TABLE,
     )
 
