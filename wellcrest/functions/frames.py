@@ -108,3 +108,28 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions from parallel driver threads; results in order.
+
+    Spark schedules the jobs side by side, which hides per-job latency. The
+    first exception, in the order of ``actions``, is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        outcomes = []
+        for f in futures:
+            try:
+                outcomes.append((f.result(), None))
+            except Exception as e:
+                outcomes.append((None, e))
+    for _, err in outcomes:
+        if err is not None:
+            raise err
+    return [r for r, _ in outcomes]

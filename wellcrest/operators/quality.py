@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcrest.functions import vocab
+from wellcrest.functions.frames import run_concurrently
 from wellcrest.operators.catalog import explode_roles
 from wellcrest.operators.features import value_distributions
 
@@ -120,9 +121,9 @@ def check_context_orphans(interventions: DataFrame, operations: DataFrame, catal
 
 
 def first_failure(checks: Sequence[tuple[str, DataFrame]]) -> tuple[str, list] | None:
-    """Run violation checks in order; return the first non-empty one with a few rows."""
-    for name, df in checks:
-        rows = df.limit(10).collect()
+    """Run violation checks side by side; return the first non-empty one, in order, with a few rows."""
+    found = run_concurrently([lambda df=df: df.limit(10).collect() for _, df in checks])
+    for (name, _), rows in zip(checks, found):
         if rows:
             return name, rows
     return None
@@ -136,27 +137,42 @@ def gate(checks: Sequence[tuple[str, DataFrame]]) -> None:
         raise QualityGateError(f"{name} failed: {[r.asDict() for r in rows]}")
 
 
+def survey_checks(survey: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The survey's value checks, in order (after its required columns)."""
+    return [("check_critical_nulls", check_critical_nulls(survey)), ("check_domains", check_domains(survey))]
+
+
+def catalog_checks(catalog: DataFrame, survey: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The catalogue's value checks, in order (after its required columns)."""
+    uniq = check_unique_company_id(catalog).where(
+        (F.col("duplicate_company_ids") > 0) | (F.col("null_company_ids") > 0)
+    )
+    return [
+        ("check_unique_company_id", uniq),
+        ("check_domains", _outside(catalog, "company_catalog", "company_size", vocab.SIZES)),
+        ("check_role_coverage", check_role_coverage(survey, catalog)),
+    ]
+
+
+def validate_inputs(spark: SparkSession, survey: DataFrame, catalog: DataFrame) -> None:
+    """Survey then catalogue: required columns first, then the value checks, run side
+    by side; the first failing check in that order stops the run."""
+    required = check_required_columns(spark, survey.columns, catalog.columns)
+    gate([("check_required_columns", required)])
+    gate(survey_checks(survey) + catalog_checks(catalog, survey))
+
+
 def validate_survey(spark: SparkSession, survey: DataFrame) -> None:
     """Required columns, critical nulls, then domains; stop at the first failure."""
     gate([("check_required_columns", check_required_columns(spark, survey.columns))])
-    gate([
-        ("check_critical_nulls", check_critical_nulls(survey)),
-        ("check_domains", check_domains(survey)),
-    ])
+    gate(survey_checks(survey))
 
 
 def validate_catalog(spark: SparkSession, catalog: DataFrame, survey: DataFrame) -> None:
     """Required columns, unique ids, sizes, role coverage; stop at the first failure."""
     gate([("check_required_columns", check_required_columns(spark, [], catalog.columns).where(
         F.col("table_name") == "company_catalog"))])
-    uniq = check_unique_company_id(catalog).where(
-        (F.col("duplicate_company_ids") > 0) | (F.col("null_company_ids") > 0)
-    )
-    gate([
-        ("check_unique_company_id", uniq),
-        ("check_domains", _outside(catalog, "company_catalog", "company_size", vocab.SIZES)),
-        ("check_role_coverage", check_role_coverage(survey, catalog)),
-    ])
+    gate(catalog_checks(catalog, survey))
 
 
 def validate_enriched(enriched: DataFrame) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
+from wellcrest.functions.frames import run_concurrently
 from wellcrest.operators import quality
 from wellcrest.operators.context import (
     CONTEXT_MEASURES, company_context, intervention_plan, intervention_slots, operations_generate,
@@ -77,8 +78,7 @@ def _run(
     interventions: DataFrame | None,
     operations: DataFrame | None,
 ) -> EtlResult:
-    quality.validate_survey(spark, survey)
-    quality.validate_catalog(spark, catalog, survey)
+    quality.validate_inputs(spark, survey, catalog)
 
     threshold = risk_threshold(survey)
     respondents = derive_respondents(survey)
@@ -117,17 +117,20 @@ def _run(
         "interventions": interventions,
         "operations": operations,
     }
-    for name, df in outputs.items():
-        io.write_csv(df, f"{run_dir}/{name}")
-    io.write_bucketed_table(
-        interventions, INTERVENTIONS_TABLE, f"{run_dir}/tables/{INTERVENTIONS_TABLE}", CONTEXT_BUCKETS,
-        ["company_id"], ["company_id"],
-    )
-    io.write_bucketed_table(
-        operations, OPERATIONS_TABLE, f"{run_dir}/tables/{OPERATIONS_TABLE}", CONTEXT_BUCKETS,
-        ["company_id"], ["company_id", "period_month"],
-    )
-    io.write_json_object(report, f"{run_dir}/quality_report")
+    writes = [lambda name=name, df=df: io.write_csv(df, f"{run_dir}/{name}") for name, df in outputs.items()]
+    writes += [
+        lambda: io.write_bucketed_table(
+            interventions, INTERVENTIONS_TABLE, f"{run_dir}/tables/{INTERVENTIONS_TABLE}", CONTEXT_BUCKETS,
+            ["company_id"], ["company_id"],
+        ),
+        lambda: io.write_bucketed_table(
+            operations, OPERATIONS_TABLE, f"{run_dir}/tables/{OPERATIONS_TABLE}", CONTEXT_BUCKETS,
+            ["company_id"], ["company_id", "period_month"],
+        ),
+        lambda: io.write_json_object(report, f"{run_dir}/quality_report"),
+    ]
+    # independent writes run side by side; the commit marker comes only after all succeed
+    run_concurrently(writes)
     io.commit_run(spark, out_dir, run_id, {"company_source": company_source, "source_file": source_file})
     return EtlResult(run_dir=run_dir, enriched=enriched, report=report, tables=outputs)
 
@@ -218,10 +221,11 @@ def output_schemas(enriched_schema, spark: SparkSession) -> dict:
 
 def read_back_counts(spark: SparkSession, run_dir: str) -> DataFrame:
     """(table_name, rows) of the six CSV outputs of a committed run, read back."""
-    rows = []
-    for name in OUTPUT_TABLES:
-        n = spark.read.option("header", True).csv(f"{run_dir}/{name}").count()
-        rows.append((name, int(n)))
+    counts = run_concurrently([
+        lambda name=name: spark.read.option("header", True).option("multiLine", True).csv(f"{run_dir}/{name}").count()
+        for name in OUTPUT_TABLES
+    ])
+    rows = [(name, int(n)) for name, n in zip(OUTPUT_TABLES, counts)]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
