@@ -33,7 +33,7 @@ def ordinal_within(
     turn the local index into the rank within the group.
     Rows that tie on ``order`` are numbered in input order, which only
     matters when they are otherwise identical. The numbered rows are
-    checkpointed once, which triggers a job.
+    written once to the shared folder, which triggers a job.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,10 +46,9 @@ def ordinal_within(
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    # The numbering is read twice (counts and rows); a reliable checkpoint in
-    # the shared folder fixes one numbering for both and survives lost executors.
-    shared_dir(spark)
-    staged = numbered.checkpoint(eager=True).withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
+    # The numbering is read twice (counts and rows); writing it once to the
+    # shared folder fixes one numbering for both and survives lost executors.
+    staged = materialise(numbered, "ordinal").withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
     # Count rows per (group, partition); this table is bounded by
     # partitions + groups because the data is range-sorted by group first.
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
@@ -110,6 +109,18 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh location in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, survives lost executors, and
+    keeps later reads columnar: they load only the columns they use and
+    push their filters into the scan.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(actions, max_workers: int = 8) -> list:
     """Run independent Spark actions from parallel driver threads; results in order.
 

@@ -48,16 +48,15 @@ class EtlResult:
     row_counts: dict[str, int] = field(default_factory=dict)
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def durable(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared folder and cut its lineage.
 
-    Reused intermediates survive the loss of an executor this way, and are
-    computed only once.
+    Reused intermediates survive the loss of an executor this way, are
+    computed only once, and are read back column by column.
     """
-    from wellcrest.functions.frames import shared_dir
+    from wellcrest.functions.frames import materialise
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df, label)
 
 
 def respondents_table(enriched: DataFrame) -> DataFrame:
