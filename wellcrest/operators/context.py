@@ -272,3 +272,41 @@ def operations_generate(
             "pulse_engagement_score"
         ),
     )
+
+
+def operations_coverage(
+    operations: DataFrame,
+    first_month: str = vocab.OPERATIONS_FIRST_MONTH,
+    last_month: str = vocab.OPERATIONS_LAST_MONTH,
+) -> DataFrame:
+    """How complete each company's monthly operations feed is.
+
+    Per company_id: months_reported (distinct months inside the reporting
+    window), months_missing (window months without a report), revised_months
+    (months reported at more than one time), repeated_rows (rows that repeat
+    an earlier row's month and report time) and late_reports (rows reported
+    two or more months after the start of their month). Rows are first
+    reduced per company and month, so the second grouping moves at most one
+    row per company-month.
+    """
+    first = F.to_date(F.lit(first_month + "-01"))
+    last = F.to_date(F.lit(last_month + "-01"))
+    def month_number(text: str) -> int:
+        return int(text[:4]) * 12 + int(text[5:7])
+
+    window_months = F.lit(month_number(last_month) - month_number(first_month) + 1)
+    month_start = F.to_date(F.concat(F.col("period_month"), F.lit("-01")))
+    late = F.to_date(F.col("reported_at")) >= F.add_months(month_start, 2)
+    per_month = operations.where(F.col("company_id").isNotNull()).groupBy("company_id", "period_month").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("reported_at").alias("_times"),
+        F.sum(F.when(late, 1).otherwise(0)).alias("_late"),
+    )
+    in_window = month_start.between(first, last)
+    return per_month.groupBy("company_id").agg(
+        F.count(F.when(in_window, F.lit(1))).cast("bigint").alias("months_reported"),
+        (window_months - F.count(F.when(in_window, F.lit(1)))).cast("bigint").alias("months_missing"),
+        F.count(F.when(F.col("_times") > 1, F.lit(1))).cast("bigint").alias("revised_months"),
+        F.sum(F.col("_rows") - F.col("_times")).cast("bigint").alias("repeated_rows"),
+        F.sum("_late").cast("bigint").alias("late_reports"),
+    )

@@ -184,6 +184,12 @@ def operations_generate(spark, base):
     return _ops_generate(_metrics(spark, base))
 
 
+def operations_coverage(spark, base):
+    from wellcrest.operators.context import operations_coverage as _coverage
+
+    return _coverage(_t(spark, base).operations)
+
+
 def check_context_orphans(spark, base):
     t = _t(spark, base)
     return Q.check_context_orphans(t.interventions, t.operations, t.catalog)
