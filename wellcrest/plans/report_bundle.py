@@ -9,8 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wellcrest.functions.frames import run_concurrently
 from wellcrest.operators import report as R
 
+class Persisted:
+    """DataFrames persisted for one report; ``unpersist`` releases all of them."""
+
+    def __init__(self, *frames: DataFrame):
+        self.frames = frames
+
+    def unpersist(self) -> None:
+        for f in self.frames:
+            f.unpersist()
+
+
 DATASETS = [
     "kpis", "map_points", "response_gap", "monthly_trend_long", "investment_coverage", "role_risk",
     "risk_drivers", "action_mix", "top_risk_companies", "experience_risk", "role_mode_matrix",
@@ -28,11 +40,12 @@ def report_datasets(
     country: Sequence[str] | None = None,
     burnout_level: Sequence[str] | None = None,
     intervention_status: Sequence[str] | None = None,
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Named datasets of the report and the persisted view they share.
+) -> tuple[dict[str, DataFrame], Persisted]:
+    """Named datasets of the report and a handle on what they share.
 
-    The view is persisted once; the company rollup and profile are built once
-    and reused by the datasets that need them. The caller unpersists the view.
+    The view and the company rollup are persisted once and reused by the
+    datasets that need them; the caller releases them with the handle's
+    ``unpersist``.
     """
     view = R.filter_view(enriched, interventions, company_size, job_role, work_mode, country, burnout_level,
                          intervention_status)
@@ -59,7 +72,7 @@ def report_datasets(
     if view.isEmpty():
         # An empty view yields one row of zero KPIs and empty datasets with their usual columns.
         ds = {k: (v if k == "kpis" else v.limit(0)) for k, v in ds.items()}
-    return ds, view
+    return ds, Persisted(view, rollup)
 
 
 def report_bundle(enriched: DataFrame, interventions: DataFrame, operations: DataFrame, **filters) -> DataFrame:
@@ -67,7 +80,9 @@ def report_bundle(enriched: DataFrame, interventions: DataFrame, operations: Dat
     ds, view = report_datasets(enriched, interventions, operations, **filters)
     spark = enriched.sparkSession
     try:
-        rows = [(name, int(ds[name].count())) for name in DATASETS]
+        # the datasets share the persisted view; their counts run side by side
+        counts = run_concurrently([lambda df=ds[name]: df.count() for name in DATASETS])
+        rows = [(name, int(n)) for name, n in zip(DATASETS, counts)]
     finally:
         view.unpersist()
     schema = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
