@@ -49,7 +49,8 @@ def candidates(catalog: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """
     keep = ["company_id", "company_size"] + [c for c in (carry or []) if c not in ("company_id", "company_size")]
     ex = explode_roles(catalog, keep).where(F.col("role").isNotNull() & F.col("company_size").isNotNull())
-    numbered = ordinal_within(ex, ["company_id"], ["company_size", "role"], name="_ord")
+    numbered = ordinal_within(ex, ["company_id"], ["company_size", "role"], name="_ord",
+                              max_window_rows=MAX_BROADCAST_CANDIDATES)
     return numbered.withColumn("_i", F.col("_ord") - F.lit(1)).drop("_ord")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
 from wellcrest.functions.exprs import keyed_hash, keyed_text, split_pipes
-from wellcrest.functions.frames import ordinal_within
+from wellcrest.functions.frames import SMALL_TABLE_ROWS, ordinal_within
 
 
 def company_aliases(organizations: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def company_aliases(organizations: DataFrame) -> DataFrame:
     CODE is the size upper-cased without hyphens and nnn the ordinal padded to
     at least three digits.
     """
-    numbered = ordinal_within(organizations.select("org_seq", "company_size"), ["org_seq"], ["company_size"])
+    numbered = ordinal_within(organizations.select("org_seq", "company_size"), ["org_seq"], ["company_size"],
+                              max_window_rows=SMALL_TABLE_ROWS)
     code = F.regexp_replace(F.upper(F.col("company_size")), "-", "")
     num = F.format_string("%03d", F.col("ordinal"))
     return numbered.select(

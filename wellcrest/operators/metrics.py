@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
-from wellcrest.functions.frames import ordinal_within
+from wellcrest.functions.frames import SMALL_TABLE_ROWS, ordinal_within
 from wellcrest.operators.assign import assign_companies
 from wellcrest.operators.context import CONTEXT_MEASURES, company_context
 from wellcrest.operators.features import derive_respondents
@@ -114,6 +114,7 @@ def company_risk_rank(metrics: DataFrame) -> DataFrame:
         [F.desc("high_burnout_risk_rate"), F.asc("company_id")],
         name="_pos",
         tie_break=False,
+        max_window_rows=SMALL_TABLE_ROWS,
     )
     return ranked.select(
         "company_id", "high_burnout_risk_rate", (F.col("_pos") - F.lit(1)).cast("bigint").alias("risk_rank")
