@@ -145,7 +145,7 @@ def test_survey_csv_round_trip(spark, odd_dir):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "exports")
     cols = list(reversed(survey.columns))
     survey.select(*[
-        F.coalesce(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'") if c == "submitted_at" else F.col(c).cast("string"),
+        F.coalesce(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if c == "submitted_at" else F.col(c).cast("string"),
                    F.lit("NA")).alias(c) for c in cols
     ]).write.option("header", True).csv(path)
     back, ncols = io.scan_survey_csv(spark, path)

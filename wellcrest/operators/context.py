@@ -296,7 +296,11 @@ def operations_coverage(
 
     window_months = F.lit(month_number(last_month) - month_number(first_month) + 1)
     month_start = F.to_date(F.concat(F.col("period_month"), F.lit("-01")))
-    late = F.to_date(F.col("reported_at")) >= F.add_months(month_start, 2)
+    # UTC midnight two months after the month starts, independent of the session time zone
+    later = F.substring("period_month", 1, 4).cast("int") * 12 + F.substring("period_month", 6, 2).cast("int") + 1
+    cutoff = F.make_timestamp(F.floor(later / 12).cast("int"), (later % 12 + 1).cast("int"), F.lit(1), F.lit(0),
+                              F.lit(0), F.lit(0), F.lit("UTC"))
+    late = F.unix_micros(F.col("reported_at")) >= F.unix_micros(cutoff)
     per_month = operations.where(F.col("company_id").isNotNull()).groupBy("company_id", "period_month").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("reported_at").alias("_times"),

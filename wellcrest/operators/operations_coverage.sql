@@ -1,6 +1,6 @@
 WITH m AS (
     SELECT company_id, period_month, count(*) AS n_rows, count(DISTINCT reported_at) AS n_times,
-           sum(CASE WHEN CAST(reported_at AS DATE) >= CAST(period_month || '-01' AS DATE) + INTERVAL 2 MONTH
+           sum(CASE WHEN reported_at >= (CAST(period_month || '-01' AS TIMESTAMP) + INTERVAL 2 MONTH) AT TIME ZONE 'UTC'
                     THEN 1 ELSE 0 END) AS n_late
     FROM monthly_operations
     WHERE company_id IS NOT NULL
