@@ -87,16 +87,6 @@ def ordinal_within(
     return out
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Above the bound the plain DataFrame is returned and the planner (with
-    adaptive execution) picks a shuffle join, splitting skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output of this session.
 

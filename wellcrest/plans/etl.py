@@ -39,13 +39,12 @@ CONTEXT_BUCKETS = 16
 
 @dataclass
 class EtlResult:
-    """What a run produced; DataFrames read from the committed run folder."""
+    """What a run produced: its committed folder, the enriched table, the report and the outputs."""
 
     run_dir: str
     enriched: DataFrame
     report: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
-    row_counts: dict[str, int] = field(default_factory=dict)
 
 
 def durable(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcrest.functions import vocab
 from wellcrest.functions.frames import fresh_path
 from wellcrest.operators import catalog as C
 from wellcrest.operators import features as FE
@@ -111,8 +110,8 @@ def build_catalog(spark, base):
 
 def load_catalog(spark, base):
     t = _t(spark, base)
-    location = f"{base.rstrip('/')}/company_catalog.parquet"
-    return etl.load_catalog(spark, t.catalog, location, t.organizations, t.locations, t.survey)
+    # the delivered catalogue is the study's company_catalog table; its name is the provenance
+    return etl.load_catalog(spark, t.catalog, "company_catalog", t.organizations, t.locations, t.survey)
 
 
 def explode_roles(spark, base):
@@ -455,4 +454,4 @@ def processed_input(spark, base) -> str:
     return res.run_dir
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "vocab", "io")]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "io")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcrest.functions import vocab
-from wellcrest.sources.tables import CATALOG_SCHEMA, SCHEMAS, SURVEY_FIELDS
+from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_FIELDS
 
 MISSING_TOKENS = ["NA", "None", "null", "nan", ""]
 COMMIT_PREFIX = "_COMMITTED-"
@@ -46,23 +46,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -166,10 +149,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return raw.select(*cols)
 
 
-def typed_empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 # ---------------------------------------------------------------------- sinks
 
 def write_csv(df: DataFrame, path: str) -> None:
