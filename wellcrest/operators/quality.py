@@ -243,3 +243,24 @@ def quality_report(
         *[F.coalesce(F.col(f"{c}_distribution"), empty_map).alias(f"{c}_distribution")
           for c in ("company_size", "work_mode", "burnout_level")],
     )
+
+
+def survey_submission_quality(survey: DataFrame) -> DataFrame:
+    """Per export file: rows, copy_rows and superseded_rows.
+
+    copy_rows are rows that repeat an earlier row's export position (a batch
+    loaded twice); superseded_rows are submissions of a response_id that the
+    same respondent later resubmitted (latest submitted_at, then latest export
+    position, wins). The latest submission per response_id is found with one
+    aggregation and joined back on response_id.
+    """
+    latest = survey.groupBy("response_id").agg(
+        F.max_by("source_line", F.struct("submitted_at", "source_line")).alias("_latest_line")
+    )
+    marked = survey.select("response_id", "source_file", "source_line").join(latest, "response_id", "left")
+    superseded = F.coalesce(F.col("source_line") != F.col("_latest_line"), F.lit(False))
+    return marked.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        (F.count(F.lit(1)) - F.count_distinct("source_line")).cast("bigint").alias("copy_rows"),
+        F.count_if(superseded).cast("bigint").alias("superseded_rows"),
+    )

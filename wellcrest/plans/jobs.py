@@ -258,6 +258,10 @@ def company_risk_rank(spark, base):
 
 # --------------------------------------------------------------------- checks
 
+def survey_submission_quality(spark, base):
+    return Q.survey_submission_quality(_t(spark, base).survey)
+
+
 def check_required_columns(spark, base):
     t = _t(spark, base)
     return Q.check_required_columns(spark, t.survey.columns, t.catalog.columns)
@@ -454,4 +458,3 @@ def processed_input(spark, base) -> str:
     return res.run_dir
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "io")]
