@@ -264,3 +264,22 @@ def survey_submission_quality(survey: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - F.count_distinct("source_line")).cast("bigint").alias("copy_rows"),
         F.count_if(superseded).cast("bigint").alias("superseded_rows"),
     )
+
+
+def intervention_status_quality(interventions: DataFrame) -> DataFrame:
+    """Per company_id (null included): interventions and how their statuses deviate.
+
+    variant_status counts statuses that equal a known status only after
+    trimming and case folding (such as 'ACTIVE' or 'Planned '); unknown_status
+    counts other non-null statuses outside the known four; null_status counts
+    missing ones. Only exact statuses count as active, so these rows drop out
+    of the active measures.
+    """
+    known = F.col("status").isin(*vocab.STATUS_LABELS)
+    near = F.lower(F.trim(F.col("status"))).isin(*[s.lower() for s in vocab.STATUS_LABELS])
+    return interventions.groupBy("company_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("interventions"),
+        F.count_if(~known & near).cast("bigint").alias("variant_status"),
+        F.count_if(F.col("status").isNotNull() & ~known & ~near).cast("bigint").alias("unknown_status"),
+        F.count_if(F.col("status").isNull()).cast("bigint").alias("null_status"),
+    )

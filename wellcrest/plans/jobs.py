@@ -258,6 +258,10 @@ def company_risk_rank(spark, base):
 
 # --------------------------------------------------------------------- checks
 
+def intervention_status_quality(spark, base):
+    return Q.intervention_status_quality(_t(spark, base).interventions)
+
+
 def survey_submission_quality(spark, base):
     return Q.survey_submission_quality(_t(spark, base).survey)
 
