@@ -100,7 +100,7 @@ def _run(
     quality.validate_enriched(enriched)
 
     metrics = company_metrics(enriched)
-    metrics_ctx = company_metrics_context(metrics, company_context(interventions, operations))
+    metrics_ctx = company_metrics_context(metrics, ctx)
     run_id, run_dir = io.new_run(out_dir)
     report = quality.quality_report(
         survey, enriched, catalog, interventions, operations, threshold,
