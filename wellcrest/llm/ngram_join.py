@@ -1,21 +1,21 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams.
 
 Two documents link when their sets of 5-word shingles have a similarity of at
-least 0.8. The join works on distinct sets and on a token-group matrix:
+least 0.8. The join works on distinct sets and on token-group matrices:
 
 1. Each set gets ``BANDS`` pairs of min-hashes. Sets that share a pair with no
    other are done. (Two sets at the threshold share none with a chance of 2 in
    10^11; the chance falls fast above it.)
 2. A shingle that only one remaining set holds can't be part of an overlap. A
    set with too many of them for any partner is done.
-3. Each remaining set is compared with the plainest set of each of its bands,
-   and the links found partition the sets into groups of similar ones.
-4. The matrix holds the union of each group's shingles. The overlap of a set
-   with this union bounds its similarity to every member, and only groups whose
-   bound reaches the threshold are opened and compared member by member.
+3. Sets connected by shared pairs of min-hashes are similar. They are partitioned
+   into groups of bounded size, and every two groups that may link meet in a task.
+4. There a matrix of sets and tokens holds the union of the groups' shingles. The
+   overlap of a set with the union bounds its similarity to any member; only
+   sets whose bound reaches the threshold are compared member by member.
 
-So copies of one text never meet in all pairs, and texts that merely share a
-passage drop out before any pair is formed.
+So copies of one text never meet, texts that merely share a passage drop out
+early, and a task returns one link per set, not all pairs.
 
 Words are runs of characters other than space, tab and line breaks; A-Z count as
 a-z. A document of one to four words has its whole sequence as its only shingle.
@@ -26,8 +26,9 @@ compared by 64-bit hashes.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcrest.functions.frames import materialise
@@ -36,6 +37,8 @@ from wellcrest.llm.components import components
 
 WIDTH = 5
 BANDS = 24
+#: Sets in a group, on average, and tokens that a matrix has at once.
+GROUP_SETS, COLUMNS = 128, 10_000
 _SEEDS = text_arrays.mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -96,18 +99,31 @@ def token_sets(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(run, "row long, tokens array<long>")
 
 
-def _possible(overlap: Column | str, size: Column | str, other: Column | str) -> Column:
-    """Whether sets of the two sizes with at most this overlap can reach 0.8: 9 * overlap >= 4 * (size + other)."""
-    o, a, b = (F.col(c) if isinstance(c, str) else c for c in (overlap, size, other))
-    return 9 * o >= 4 * (a + b)
-
-
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ``sets`` (row, tokens) that link."""
-    left = sets.select(F.col("row").alias("a"), F.col("tokens").alias("ta"))
-    right = sets.select(F.col("row").alias("b"), F.col("tokens").alias("tb"))
-    shared = F.size(F.array_intersect("ta", "tb"))
-    return pairs.join(left, "a").join(right, "b").where(_possible(shared, F.size("ta"), F.size("tb"))).select("a", "b")
+def _group_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the similar sets (row, tokens) of a task, one per linked set."""
+    ids, sizes = block["row"].to_numpy(), block["tokens"].map(len).to_numpy()
+    _, token, holders = np.unique(np.concatenate(block["tokens"].to_list()), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    union = holders[token] > 1  # what a set shares with the union of all others
+    overlap = np.bincount(owner[union], minlength=len(ids))
+    opened = 9 * overlap >= 4 * (sizes + np.maximum(sizes.min(), 0.8 * sizes))
+    ids, sizes, place = ids[opened], sizes[opened], np.cumsum(opened) - 1
+    wanted = union & opened[owner]
+    columns, column = np.unique(token[wanted], return_inverse=True)
+    row = place[owner[wanted]]
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, len(columns), COLUMNS):
+        inside = (column >= start) & (column < start + COLUMNS)
+        matrix = np.zeros((len(ids), COLUMNS), np.float32)
+        matrix[row[inside], column[inside] - start] = 1
+        both += matrix @ matrix.T
+    linked = 9 * both >= 4 * (sizes[:, None] + sizes[None, :])
+    np.fill_diagonal(linked, True)
+    head = np.arange(len(ids))
+    while len(ids) and (least := np.where(linked, head[None, :], len(ids)).min(1)).tolist() != head.tolist():
+        head = least
+    far = head != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[far], "b": ids[head[far]]})
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,51 +141,27 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     own = owners.agg(F.min("row").alias("row"), F.max("row").alias("hi")).where("row = hi").groupBy("row").agg(F.count(F.lit(1)).alias("own"))
     viable = materialise(
         tokens.withColumn("n", F.size("tokens").cast("long")).join(own, "row", "left")
-        .withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where("10 * shared >= 8 * n"),
+        .where("10 * (n - coalesce(own, 0)) >= 8 * n").select("row", "tokens"),
         "viable-sets",
     )
-    members = materialise(
-        viable.select("row", "n", "shared").join(sets.select("row", "bands"), "row")
-        .select("row", "n", "shared", F.explode("bands").alias("band")),
-        "bands",
-    )
 
-    # Compare each set with the one in its band that has the fewest shingles of its own.
-    plainest = F.min(F.struct(((F.col("n") - F.col("shared")) / F.col("n")).alias("o"), "row", "n", "shared")).alias("p")
-    pivots = members.groupBy("band").agg(plainest, F.count(F.lit(1)).alias("k"), F.min("n").alias("least")).where("k > 1")
-    in_band = materialise(members.join(pivots, "band"), "bands-met")
-    first = in_band.where(
-        (F.col("row") != F.col("p.row")) & _possible(F.least("shared", "p.shared"), "n", "p.n")
-    ).select(F.col("row").alias("a"), F.col("p.row").alias("b")).distinct()
-    links = materialise(_linked(first, viable), "first-links")
-    groups = components(links)
-
-    # What remains: sets that may still link with another group of their band.
-    open_sets = in_band.where(_possible("shared", "n", "least")).select("row", "n", "shared", "band")
-    placed = materialise(
-        open_sets.join(groups.select(F.col("node").alias("row"), "component"), "row", "left")
-        .withColumn("group", F.coalesce("component", "row")).drop("component"),
-        "grouped-sets",
-    )
-    met = placed.groupBy("band", F.col("group").alias("other")).agg(F.min("n").alias("least"))
-    queries = (
-        placed.join(met, "band")
-        .where((F.col("group") != F.col("other")) & _possible("shared", "n", "least"))
-        .select("row", "n", "other").distinct()
-    )
-    queries = materialise(queries, "group-queries")
-    sized = placed.select("row", "n", "group").distinct()
-    matrix = viable.join(sized.select("row", "group"), "row").select(F.col("group").alias("other"), F.explode("tokens").alias("token")).distinct()
-    smallest = sized.groupBy("group").agg(F.min("n").alias("least")).withColumnRenamed("group", "other")
-    opened = (
-        queries.join(viable.select("row", "tokens"), "row").select("row", "n", "other", F.explode("tokens").alias("token"))
-        .join(matrix, ["other", "token"]).groupBy("row", "n", "other").agg(F.count(F.lit(1)).alias("overlap"))
-        .join(smallest, "other").where(_possible("overlap", "n", "least"))
+    # Groups of similar sets: small clusters share a task, large ones are dealt out and meet in pairs.
+    banded = viable.select("row").join(sets, "row").select("row", F.explode("bands").alias("band"))
+    near = banded.groupBy("band").agg(F.min("row").alias("b"))
+    clusters = materialise(components(banded.join(near, "band").select(F.col("row").alias("a"), "b")), "clusters")
+    groups = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("groups"))
+    tasks = clusters.count() // GROUP_SETS + 1
+    placed = (
+        clusters.join(groups, "component").withColumn("own", F.pmod(F.xxhash64("node"), "groups"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+        .select(
+            F.col("node").alias("row"),
+            F.when(F.col("groups") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("cluster"),
+            F.least("own", "met").alias("one"), F.greatest("own", "met").alias("two"),
+        )
     )
-    pairs = opened.join(sized.select(F.col("row").alias("b"), F.col("n").alias("m"), F.col("group").alias("other")), "other").where(
-        _possible("overlap", "n", "m") & _possible(F.least("n", "m"), "n", "m")
-    ).select(F.col("row").alias("a"), "b").distinct()
-    return components(links.unionByName(_linked(pairs, viable)))
+    links = viable.join(placed, "row").groupBy("cluster", "one", "two").applyInPandas(_group_links, "a long, b long")
+    return components(links)
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
