@@ -30,7 +30,9 @@ from wellcrest.llm import rows
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS = "byte_bpe_50k.tiktoken"
 #: Words remembered between batches; only speed depends on it.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+#: Words of more bytes keep their pairs in a heap.
+LONG_WORD = 64
 #: Bytes of text that a task turns into ids at once (a longer text goes alone).
 SLICE_BYTES = 4_000_000
 
@@ -59,13 +61,27 @@ class Vocabulary:
         self.known: dict[str, list[int]] = {}
 
     def fold(self, word: bytes) -> list[int]:
-        """Ids of one word: the adjacent pair of lowest rank merges first, leftmost on ties.
-
-        A heap holds the pairs, so a word of n bytes takes O(n log n) steps.
-        """
-        ranks = self.ranks
+        """Ids of one word: the adjacent pair of lowest rank merges first, leftmost on ties."""
+        ranks, none = self.ranks, len(self.pieces)
         if word in ranks:
             return [ranks[word]]
+        if len(word) > LONG_WORD:
+            return self.fold_long(word)
+        parts = [word[i : i + 1] for i in range(len(word))]
+        pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            i = pairs.index(least)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+        return [ranks[p] for p in parts]
+
+    def fold_long(self, word: bytes) -> list[int]:
+        """The same with a heap of pairs, so that a word of n bytes takes O(n log n) steps."""
+        ranks = self.ranks
         parts: list[bytes | None] = [word[i : i + 1] for i in range(len(word))]
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
