@@ -14,26 +14,20 @@ from pyspark.sql import functions as F
 TWO_POW_32 = 4294967296
 
 
-# Characters whose full case folding is not their lower-case form:
-# sharp s, final sigma and the Latin ligatures.
-FOLD_EXPANSIONS = [
-    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"),
-    ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
-]
+# Characters that fold to one other character, and those that fold to several.
+_FOLDED = {c: c.casefold() for c in map(chr, range(0x110000)) if c != c.casefold()}
+FOLD_FROM = "".join(c for c, f in _FOLDED.items() if len(f) == 1)
+FOLD_TO = "".join(f for f in _FOLDED.values() if len(f) == 1)
+FOLD_EXPANSIONS = {c: f for c, f in _FOLDED.items() if len(f) > 1}
 
 
 def fold(c: Column | str) -> Column:
-    """Full Unicode case folding as used for lookups ('ß' folds to 'ss').
-
-    Lower-casing handles every character that folds to one character; the
-    few that expand (or fold differently from their lower case) are then
-    replaced.
-    """
+    """Full Unicode case folding as used for lookups ('ß' folds to 'ss')."""
     c = F.col(c) if isinstance(c, str) else c
-    out = F.lower(c)
-    for src, dst in FOLD_EXPANSIONS:
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return out
+    several = F.create_map(*[F.lit(x) for pair in FOLD_EXPANSIONS.items() for x in pair])
+    letters = F.transform(F.split(c, ""), lambda x: F.coalesce(F.try_element_at(several, x), x))
+    expanded = F.when(c.rlike(f"[{''.join(FOLD_EXPANSIONS)}]"), F.array_join(letters, "")).otherwise(c)
+    return F.translate(expanded, FOLD_FROM, FOLD_TO)
 
 
 def split_pipes(c: Column | str) -> Column:
@@ -68,7 +62,9 @@ def scaled_draw(h: Column, total: Column) -> Column:
     weight total; the result lies in [0, total).
     """
     prod = h.cast("decimal(38,0)") * total.cast("decimal(38,0)")
-    return F.floor(prod / F.lit(TWO_POW_32).cast("decimal(38,0)")).cast("bigint")
+    whole = F.lit(TWO_POW_32).cast("decimal(38,0)")
+    # The remainder goes first: a decimal quotient would be rounded before the floor.
+    return ((prod - prod % whole) / whole).cast("bigint")
 
 
 def uniform(seed: int, tag: str, *keys: Column | str) -> Column:

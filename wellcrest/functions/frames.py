@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
-# Row count up to which a dimension-sized table may be numbered in one task.
-SMALL_TABLE_ROWS = 2_000_000
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,7 +22,6 @@ def ordinal_within(
     groups: Sequence[str] = (),
     name: str = "ordinal",
     tie_break: bool = True,
-    max_window_rows: int | None = None,
 ) -> DataFrame:
     """Add a gap-free 1-based ordinal of each row in ``order`` within ``groups``.
 
@@ -38,17 +34,8 @@ def ordinal_within(
     Rows that tie on ``order`` are numbered in input order, which only
     matters when they are otherwise identical. The numbered rows are
     written once to the shared folder, which triggers a job.
-
-    With ``max_window_rows``, a table whose row count is checked to be at most
-    that bound is numbered by a window instead (one task per group, or one
-    task in all when there are no groups).
     """
     spark = df.sparkSession
-    if max_window_rows is not None and df.limit(max_window_rows + 1).count() <= max_window_rows:
-        # A table checked to be small is numbered by a window in one pass.
-        w = Window.partitionBy(*groups).orderBy(*[_as_col(o) for o in order]) if groups else \
-            Window.orderBy(*[_as_col(o) for o in order])
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_tie", F.monotonically_increasing_id()) if tie_break else df
     sort_cols = [F.col(g) for g in groups] + [_as_col(o) for o in order]
@@ -75,9 +62,9 @@ def ordinal_within(
         # rank of the group's first row in this partition, minus its local index
         (F.col("_offset") - F.col("_first")).alias("_offset"),
     )
-    # groups may hold nulls, so they match with null-safe equality. The
-    # offsets table is small; adaptive execution broadcasts it after
-    # measuring it, without a hint that would trust an unchecked size.
+    # Groups may hold nulls, so they match with null-safe equality. Without groups
+    # there is one offset per partition, which is always small enough to broadcast.
+    offsets = offsets if groups else F.broadcast(offsets)
     cond = [F.col("_part") == F.col("_opart")] + [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
     joined = staged.join(offsets, cond, "inner")
     out = joined.select(

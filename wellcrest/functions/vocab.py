@@ -12,18 +12,6 @@ SIZES = ["Startup", "Mid-size", "Large", "MNC"]
 # Work modes accepted in the survey.
 WORK_MODES = ["Remote", "Hybrid", "Onsite"]
 
-# The eight job roles of the survey, in alphabetical order.
-ROLES = [
-    "Backend Developer",
-    "Data Scientist",
-    "DevOps",
-    "Frontend Developer",
-    "ML Engineer",
-    "Product Manager",
-    "QA Engineer",
-    "Software Engineer",
-]
-
 # Columns every survey export must carry.
 SURVEY_REQUIRED_COLUMNS = [
     "age", "gender", "job_role", "experience_years", "company_size", "work_mode",

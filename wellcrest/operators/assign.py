@@ -21,16 +21,9 @@ from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
 from wellcrest.functions.exprs import keyed_hash, keyed_text, scaled_draw
-from wellcrest.functions.frames import ordinal_within
+from wellcrest.functions.frames import materialise, ordinal_within
 from wellcrest.operators.catalog import explode_roles
 
-# The candidate table derives from the catalogue; it (and the strata table,
-# which has at most as many rows) is broadcast only when its row count is
-# checked to be at most this bound. Above it, both joins are shuffle joins on
-# the stratum key, where adaptive execution splits skewed partitions.
-MAX_BROADCAST_CANDIDATES = 2_000_000
-
-
 def _weight_ends(size: Column) -> tuple[Column, Column]:
     a = F.lit(vocab.ASSIGN_WEIGHT_DEFAULT[0])
     b = F.lit(vocab.ASSIGN_WEIGHT_DEFAULT[1])
@@ -49,8 +42,7 @@ def candidates(catalog: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """
     keep = ["company_id", "company_size"] + [c for c in (carry or []) if c not in ("company_id", "company_size")]
     ex = explode_roles(catalog, keep).where(F.col("role").isNotNull() & F.col("company_size").isNotNull())
-    numbered = ordinal_within(ex, ["company_id"], ["company_size", "role"], name="_ord",
-                              max_window_rows=MAX_BROADCAST_CANDIDATES)
+    numbered = ordinal_within(ex, ["company_id"], ["company_size", "role"], name="_ord")
     return numbered.withColumn("_i", F.col("_ord") - F.lit(1)).drop("_ord")
 
 
@@ -98,11 +90,11 @@ def assign_companies(
     respondents in the same single join.
     """
     cands = candidates(catalog, carry)
-    small = cands.limit(MAX_BROADCAST_CANDIDATES + 1).count() <= MAX_BROADCAST_CANDIDATES
     if company_columns is not None:
         cands = cands.join(company_columns, "company_id", "left")
-    st = strata(cands)
-    st = F.broadcast(st) if small else st
+    # Stored once, so that Spark plans the join with the respondents from its real size.
+    cands = materialise(cands, "candidates")
+    st = F.broadcast(strata(cands))  # one row per size and role
     h = keyed_hash(keyed_text(seed, "assign", "respondent_id"))
     r = respondents.withColumn("_h", h).alias("r")
     with_stratum = r.join(
@@ -123,7 +115,6 @@ def assign_companies(
         F.col("company_size").alias("_sz"), F.col("role").alias("_role"), "_i", "company_id",
         *[F.col(c).alias(f"_c_{c}") for c in extra],
     )
-    cand_side = F.broadcast(cand_side) if small else cand_side
     joined = located.join(cand_side, ["_sz", "_role", "_i"], "left")
     return joined.select(
         *respondents.columns,

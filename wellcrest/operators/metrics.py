@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
-from wellcrest.functions.frames import SMALL_TABLE_ROWS, ordinal_within
+from wellcrest.functions.frames import ordinal_within
 from wellcrest.operators.assign import assign_companies
 from wellcrest.operators.context import CONTEXT_MEASURES, company_context
 from wellcrest.operators.features import derive_respondents
@@ -38,15 +38,14 @@ METRIC_KEYS = [
 
 def _with_company(respondents: DataFrame, catalog: DataFrame, context: DataFrame | None) -> DataFrame:
     carry = [c for c in CATALOG_RECORD if c != "company_size"]
-    assigned = assign_companies(respondents, catalog, carry=carry, company_columns=context)
-    # candidates match on size, so the drawn company's size is the respondent's
-    size_company = F.when(F.col("company_id").isNotNull(), F.col("company_size"))
+    own_size = catalog.withColumn("company_size_company", F.col("company_size"))
+    assigned = assign_companies(respondents, own_size, carry=[*carry, "company_size_company"], company_columns=context)
     base = [c for c in respondents.columns]
     cols = base + ["company_id"]
     out = assigned.select(
         *cols,
         "company_alias",
-        size_company.alias("company_size_company"),
+        "company_size_company",
         *[c for c in carry if c != "company_alias"],
         *([c for c in CONTEXT_MEASURES] if context is not None else []),
     )
@@ -113,9 +112,7 @@ def company_risk_rank(metrics: DataFrame) -> DataFrame:
         metrics.select("company_id", "high_burnout_risk_rate"),
         [F.desc("high_burnout_risk_rate"), F.asc("company_id")],
         name="_pos",
-        tie_break=False,
-        max_window_rows=SMALL_TABLE_ROWS,
-    )
+        tie_break=False)
     return ranked.select(
         "company_id", "high_burnout_risk_rate", (F.col("_pos") - F.lit(1)).cast("bigint").alias("risk_rank")
     )

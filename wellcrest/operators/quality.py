@@ -155,22 +155,15 @@ def catalog_checks(catalog: DataFrame, survey: DataFrame) -> list[tuple[str, Dat
 
 
 def validate_inputs(spark: SparkSession, survey: DataFrame, catalog: DataFrame) -> None:
-    """Survey then catalogue: required columns first, then the value checks, run side
-    by side; the first failing check in that order stops the run."""
-    required = check_required_columns(spark, survey.columns, catalog.columns)
-    gate([("check_required_columns", required)])
-    gate(survey_checks(survey) + catalog_checks(catalog, survey))
-
-
-def validate_survey(spark: SparkSession, survey: DataFrame) -> None:
-    """Required columns, critical nulls, then domains; stop at the first failure."""
+    """The survey's columns and values, then the catalogue's; the first failing check stops the run."""
     gate([("check_required_columns", check_required_columns(spark, survey.columns))])
     gate(survey_checks(survey))
+    validate_catalog(spark, catalog, survey)
 
 
 def validate_catalog(spark: SparkSession, catalog: DataFrame, survey: DataFrame) -> None:
     """Required columns, unique ids, sizes, role coverage; stop at the first failure."""
-    gate([("check_required_columns", check_required_columns(spark, [], catalog.columns).where(
+    gate([("check_required_columns", check_required_columns(spark, vocab.SURVEY_REQUIRED_COLUMNS, catalog.columns).where(
         F.col("table_name") == "company_catalog"))])
     gate(catalog_checks(catalog, survey))
 

@@ -319,21 +319,15 @@ EXECUTIVE_TWO_DP = [
 ]
 
 
-def _display(c: Column, digits: int) -> Column:
-    """Round for display; the value is first normalised to 9 decimals so that the
-    last-bit noise of a distributed sum cannot decide a tie at ``digits``."""
-    return round_half_even(round_half_even(c, 9), digits)
-
-
 def executive_table(profile: DataFrame, limit: int = vocab.EXECUTIVE_LIMIT) -> DataFrame:
     """The ``limit`` riskiest companies with rounded figures, in rank order."""
     top = profile.orderBy(F.desc("high_risk_rate"), F.asc("company_id")).limit(limit)
     return top.select(
         "company_alias", "company_size", "country", "city", "respondents",
-        _display(F.col("high_risk_rate") * F.lit(100.0), 1).alias("high_risk_rate"),
-        _display(F.col("risk_delta_pp"), 1).alias("risk_delta_pp"),
+        round_half_even(F.col("high_risk_rate") * F.lit(100.0), 1).alias("high_risk_rate"),
+        round_half_even(F.col("risk_delta_pp"), 1).alias("risk_delta_pp"),
         "active_interventions",
-        *[_display(F.col(c), 2).alias(c) for c in EXECUTIVE_TWO_DP],
+        *[round_half_even(F.col(c), 2).alias(c) for c in EXECUTIVE_TWO_DP],
         F.col("high_risk_rate").alias("_rate"), "company_id",
     ).orderBy(F.desc("_rate"), F.asc("company_id")).drop("_rate", "company_id")
 
@@ -352,7 +346,7 @@ def stress_sample(view: DataFrame, size: int = vocab.STRESS_SAMPLE_SIZE, seed: i
 
 def scope_operations_to_view(operations: DataFrame, view: DataFrame) -> DataFrame:
     """Operations rows (repeats kept) of companies present in the view."""
-    ids = view.select(F.col("company_id").alias("_vid")).where(F.col("_vid").isNotNull())
+    ids = view.select(F.col("company_id").alias("_vid")).where(F.col("_vid").isNotNull()).distinct()
     return operations.join(ids, operations["company_id"] == ids["_vid"], "left_semi")
 
 
@@ -363,7 +357,7 @@ def scope_interventions_to_view(
     iv = interventions
     if _given(statuses):
         iv = iv.where(F.col("status").isin(*statuses))
-    ids = view.select(F.col("company_id").alias("_vid")).where(F.col("_vid").isNotNull())
+    ids = view.select(F.col("company_id").alias("_vid")).where(F.col("_vid").isNotNull()).distinct()
     return iv.join(ids, iv["company_id"] == ids["_vid"], "left_semi")
 
 

@@ -65,6 +65,16 @@ def respondents_table(enriched: DataFrame) -> DataFrame:
     return enriched.select(*keep)
 
 
+def replace_context_tables(
+    spark: SparkSession, interventions: DataFrame, operations: DataFrame, folder: str, buckets: int = CONTEXT_BUCKETS
+) -> None:
+    """Store both context tables under ``folder``; they take over their names together."""
+    io.replace_bucketed_tables(spark, {
+        INTERVENTIONS_TABLE: (interventions, f"{folder}/{INTERVENTIONS_TABLE}", buckets, ["company_id"]),
+        OPERATIONS_TABLE: (operations, f"{folder}/{OPERATIONS_TABLE}", buckets, ["company_id", "period_month"]),
+    })
+
+
 def _run(
     spark: SparkSession,
     survey: DataFrame,
@@ -117,14 +127,7 @@ def _run(
     }
     writes = [lambda name=name, df=df: io.write_csv(df, f"{run_dir}/{name}") for name, df in outputs.items()]
     writes += [
-        lambda: io.write_bucketed_table(
-            interventions, INTERVENTIONS_TABLE, f"{run_dir}/tables/{INTERVENTIONS_TABLE}", CONTEXT_BUCKETS,
-            ["company_id"], ["company_id"],
-        ),
-        lambda: io.write_bucketed_table(
-            operations, OPERATIONS_TABLE, f"{run_dir}/tables/{OPERATIONS_TABLE}", CONTEXT_BUCKETS,
-            ["company_id"], ["company_id", "period_month"],
-        ),
+        lambda: replace_context_tables(spark, interventions, operations, f"{run_dir}/tables"),
         lambda: io.write_json_object(report, f"{run_dir}/quality_report"),
     ]
     # independent writes run side by side; the commit marker comes only after all succeed
@@ -236,10 +239,7 @@ def write_context_tables(spark: SparkSession, interventions: DataFrame, operatio
     only when both are complete.
     """
     run_id, run_dir = io.new_run(out_dir)
-    io.write_bucketed_table(interventions, INTERVENTIONS_TABLE, f"{run_dir}/{INTERVENTIONS_TABLE}",
-                            CONTEXT_BUCKETS, ["company_id"], ["company_id"])
-    io.write_bucketed_table(operations, OPERATIONS_TABLE, f"{run_dir}/{OPERATIONS_TABLE}",
-                            CONTEXT_BUCKETS, ["company_id"], ["company_id", "period_month"])
+    replace_context_tables(spark, interventions, operations, run_dir)
     io.commit_run(spark, out_dir, run_id, {"tables": [INTERVENTIONS_TABLE, OPERATIONS_TABLE]})
     rows = [(t, int(spark.table(t).count())) for t in (INTERVENTIONS_TABLE, OPERATIONS_TABLE)]
     return spark.createDataFrame(rows, "table_name string, rows bigint")

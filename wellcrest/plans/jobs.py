@@ -116,7 +116,7 @@ def load_catalog(spark, base):
     """The run's validated catalogue with its provenance."""
     t = _t(spark, base)
     # the delivered catalogue is the study's company_catalog table; its name is the provenance
-    return etl.load_catalog(spark, t.catalog, "company_catalog", t.organizations, t.locations, t.survey)
+    return etl.load_catalog(spark, t.as_stored("company_catalog"), "company_catalog", t.organizations, t.locations, t.survey)
 
 
 def explode_roles(spark, base):
@@ -235,14 +235,14 @@ def risk_threshold_approx(spark, base):
 
 def high_risk_flag(spark, base):
     """Each respondent's high-risk flag against the global cut-off."""
-    s = _t(spark, base).survey
+    s = _t(spark, base).survey.select("source_line", "burnout_score")
     return FE.high_risk_flag(FE.respondent_ids(s), FE.risk_threshold(s)).select(
         "respondent_id", "burnout_score", "high_burnout_risk")
 
 
 def experience_group(spark, base):
     """Each respondent's experience band."""
-    r = FE.respondent_ids(_t(spark, base).survey)
+    r = FE.respondent_ids(_t(spark, base).survey.select("source_line", "experience_years"))
     return r.select("respondent_id", "experience_years", FE.experience_group("experience_years").alias("experience_group"))
 
 
@@ -260,7 +260,7 @@ def value_distributions(spark, base):
 def assign_companies(spark, base):
     """The catalogue company drawn for each respondent."""
     t = _t(spark, base)
-    r = FE.respondent_ids(t.survey).select("respondent_id", "company_size", "job_role")
+    r = FE.respondent_ids(t.survey.select("source_line", "company_size", "job_role")).drop("source_line")
     return _assign(r, t.catalog)
 
 
@@ -306,7 +306,8 @@ def survey_submission_quality(spark, base):
 def check_required_columns(spark, base):
     """Required column names missing from the survey or the catalogue."""
     t = _t(spark, base)
-    return Q.check_required_columns(spark, t.survey.columns, t.catalog.columns)
+    return Q.check_required_columns(
+        spark, t.as_stored("survey_responses").columns, t.as_stored("company_catalog").columns)
 
 
 def check_critical_nulls(spark, base):
@@ -497,7 +498,7 @@ def kpi_filter_cube(spark, base):
 def survey_etl(spark, base):
     """A full ETL run with a locally built catalogue and modelled context; the enriched table."""
     t = _t(spark, base)
-    res = etl.run_local(spark, t.survey, t.organizations, t.locations, fresh_path(spark, "survey-etl"),
+    res = etl.run_local(spark, t.as_stored("survey_responses"), t.organizations, t.locations, fresh_path(spark, "survey-etl"),
                         source_file=f"{base.rstrip('/')}/survey_responses.parquet")
     return res.enriched
 
@@ -505,7 +506,7 @@ def survey_etl(spark, base):
 def survey_etl_external(spark, base):
     """A full ETL run with the delivered catalogue and real context; the enriched table."""
     t = _t(spark, base)
-    res = etl.run_external(spark, t.survey, t.catalog, t.interventions, t.operations,
+    res = etl.run_external(spark, t.as_stored("survey_responses"), t.as_stored("company_catalog"), t.interventions, t.operations,
                            fresh_path(spark, "survey-etl-external"),
                            source_file=f"{base.rstrip('/')}/survey_responses.parquet",
                            company_source=f"{base.rstrip('/')}/company_catalog.parquet")
@@ -515,7 +516,7 @@ def survey_etl_external(spark, base):
 def write_csv_outputs(spark, base):
     """Rows of the six CSV outputs of an ETL run, read back."""
     t = _t(spark, base)
-    res = etl.run_external(spark, t.survey, t.catalog, t.interventions, t.operations,
+    res = etl.run_external(spark, t.as_stored("survey_responses"), t.as_stored("company_catalog"), t.interventions, t.operations,
                            fresh_path(spark, "csv-outputs"))
     return etl.read_back_counts(spark, res.run_dir)
 
@@ -527,15 +528,7 @@ def context_tables_write(spark, base):
 
 
 def write_report_json(spark, base):
-    """The quality report written as one JSON object and read back."""
+    """The quality report written as one JSON object and read back, once the enriched table passes its gate."""
+    Q.validate_enriched(_enriched(spark, base))
     report = quality_report(spark, base)
     return etl.write_and_read_report(spark, report, fresh_path(spark, "quality-report"))
-
-
-def processed_input(spark, base) -> str:
-    """Not a query: the folder of a committed ETL run to reload."""
-    t = _t(spark, base)
-    res = etl.run_external(spark, t.survey, t.catalog, t.interventions, t.operations, fresh_path(spark, "processed"))
-    return res.run_dir
-
-

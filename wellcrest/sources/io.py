@@ -8,6 +8,7 @@ a rerun yields the outputs of exactly one complete run.
 
 from __future__ import annotations
 
+import csv
 import json
 import time
 import uuid
@@ -21,6 +22,8 @@ from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_FIELDS
 
 MISSING_TOKENS = ["NA", "None", "null", "nan", ""]
 COMMIT_PREFIX = "_COMMITTED-"
+# What stands for null in the CSV outputs.
+NULL_TOKEN = "\\N"
 
 
 # ---------------------------------------------------------------- file system
@@ -76,28 +79,50 @@ def latest_run(spark: SparkSession, out_dir: str) -> str | None:
 
 # -------------------------------------------------------------------- sources
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path`` by their header; files without one are left out."""
+    fs, root = _fs(spark, path)
+    jvm, found = spark.sparkContext._jvm, {}
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName()[0] in "_.":
+            continue
+        stream, codec = fs.open(file), codecs.getCodec(file)
+        stream = codec.createInputStream(stream) if codec else stream
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        if line:
+            found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]))), []).append(file.toString())
+    return found
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
+    return spark.read.options(
+        header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, multiLine=True, **options
+    ).csv(path)
+
+
 def scan_survey_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """Read survey exports from header CSV files into the typed 29-column survey.
 
-    Columns bind by header name (any order); the tokens NA, None, null, nan
-    and empty fields read as null before casting. Returns the survey and the
-    number of source columns. A missing path is an error.
+    Columns bind by the header of each file, so files may order them
+    differently or lack some; the tokens NA, None, null, nan and empty fields
+    read as null before casting. Returns the survey and the number of distinct
+    source columns. A missing path is an error.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .csv(path)
-    )
-    cols = []
-    for name, dtype in SURVEY_FIELDS:
-        if name in raw.columns:
-            c = F.col(f"`{name}`")
-            clean = F.when(c.isin(*MISSING_TOKENS) | c.isNull(), F.lit(None)).otherwise(c)
+    headers = csv_headers(spark, path)
+    survey = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in SURVEY_FIELDS]))
+    for header, files in headers.items():
+        raw, cols = _read_csv(spark, files), []
+        for name, dtype in SURVEY_FIELDS:
+            c = F.col(f"`{name}`") if name in header else F.lit(None).cast("string")
+            clean = F.when(~c.isin(*MISSING_TOKENS), c)
             if isinstance(dtype, T.TimestampType):
                 typed = F.to_timestamp(clean)
             elif isinstance(dtype, T.LongType):
@@ -105,9 +130,9 @@ def scan_survey_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
             else:
                 typed = clean.cast(dtype)
             cols.append(typed.alias(name))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return raw.select(*cols), len(raw.columns)
+        part = raw.select(*cols)
+        survey = part if header == next(iter(headers)) else survey.unionByName(part)
+    return survey, len({c for header in headers for c in header})
 
 
 def scan_catalog_json(spark: SparkSession, path: str) -> DataFrame:
@@ -128,14 +153,7 @@ def scan_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV written by :func:`write_csv` back with ``schema`` (by name)."""
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .csv(path)
-    )
+    raw = _read_csv(spark, path, nullValue=NULL_TOKEN)
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:
@@ -154,7 +172,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV (no index column) into a new folder.
 
-    Timestamps are written as ISO-8601 UTC text so they read back exactly.
+    Timestamps are written as ISO-8601 UTC text and nulls as ``NULL_TOKEN``, so
+    that they and empty strings read back exactly.
     """
     (
         df.write.mode("errorifexists")
@@ -162,7 +181,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("nullValue", "")
+        .option("nullValue", NULL_TOKEN)
         .option("emptyValue", '""')
         .csv(path)
     )
@@ -173,12 +192,17 @@ def write_json_object(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
-def write_bucketed_table(df: DataFrame, name: str, path: str, buckets: int, by: list[str], sort: list[str]) -> None:
-    """Store ``df`` at ``path`` as table ``name``, bucketed and sorted for keyed access.
+def replace_bucketed_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, int, list[str]]]) -> None:
+    """Store frames as tables (name: frame, path, buckets, sort columns), bucketed by the first sort column.
 
-    The previous table of that name is unregistered (its files stay in place),
-    so the name then reads only the new rows.
+    All frames are written under passing names first. Only when every one is
+    complete do they take over their names, so a failed write leaves all the
+    earlier tables as they were. Files of earlier tables stay in place.
     """
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.option("path", path).bucketBy(buckets, *by).sortBy(*sort).saveAsTable(name)
+    passing = {name: f"{name}_{uuid.uuid4().hex[:12]}" for name in tables}
+    for name, (df, path, buckets, sort) in tables.items():
+        dealt = df.repartition(buckets, sort[0])  # one file per bucket
+        dealt.write.option("path", path).bucketBy(buckets, sort[0]).sortBy(*sort).saveAsTable(passing[name])
+    for name in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {passing[name]} RENAME TO {name}")

@@ -83,6 +83,11 @@ class StudyTables:
         self.spark = spark
         self.base = base
 
+    def as_stored(self, name: str) -> DataFrame:
+        """Table ``name`` with only the columns its files have, so that missing ones can be told."""
+        there = set(self.spark.read.parquet(f"{self.base.rstrip('/')}/{name}.parquet").columns)
+        return read_table(self.spark, self.base, name).select(*[f.name for f in SCHEMAS[name].fields if f.name in there])
+
     def __getattr__(self, name: str) -> DataFrame:
         aliases = {
             "survey": "survey_responses",
