@@ -11,21 +11,42 @@ best known could afford. Best-fit decreasing gives the first known packing.
 from __future__ import annotations
 
 import bisect
+import functools
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows
-from wellcrest.llm.byte_pairs import rank_file, slices, vocabulary, words
+from wellcrest.llm.byte_pairs import LONG_WORD, Vocabulary, rank_file, slices, words
 
 #: Pieces packed together, on average; a block of this size wastes about one sequence in thousands.
 BLOCK_PIECES = 20_000
 #: Fillings tried at one place, and steps of the search per sequence of the best packing known.
 BRANCHES, STEPS = 4, 3
+#: Most tasks that the blocks are dealt to; more blocks than that share tasks.
+BLOCK_TASKS = 20_000
+
+
+class CompiledVocabulary(Vocabulary):
+    """The same ids, with all but very long words merged by the compiled tiktoken library."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        # Words are split before, so each is one match.
+        self.merges = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def fold(self, word: bytes) -> list[int]:
+        return super().fold(word) if len(word) > LONG_WORD else self.merges.encode_ordinary(word.decode())
+
+
+@functools.cache
+def vocabulary(path: str) -> CompiledVocabulary:
+    return CompiledVocabulary(path)
 
 
 def pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -174,7 +195,10 @@ def pack(cut: DataFrame, capacity: int) -> DataFrame:
                 at += length
         return block.assign(sequence_id=(int(key[0]) << 32) + place, offset=offset).drop(columns=["row", "block"])
 
-    dealt = stored.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    # The blocks are small in bytes but take time, so their tasks aren't merged by size.
+    dealt = stored.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).repartition(
+        min(blocks, BLOCK_TASKS), "block"
+    )
     return dealt.groupBy("block").applyInPandas(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     )
