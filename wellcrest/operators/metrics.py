@@ -116,3 +116,29 @@ def company_risk_rank(metrics: DataFrame) -> DataFrame:
     return ranked.select(
         "company_id", "high_burnout_risk_rate", (F.col("_pos") - F.lit(1)).cast("bigint").alias("risk_rank")
     )
+
+
+def adjusted_company_risk(enriched: DataFrame) -> DataFrame:
+    """Per company: high-risk staff observed and expected from its mix of respondents.
+
+    Respondents of the same role, work mode and experience band form a group
+    (null is a value of its own) with one high-risk rate over all companies.
+    ``expected`` adds up these rates; ``z_score`` measures the difference in
+    standard deviations. Respondents are counted per company and group first, so
+    only these counts are joined with the rates.
+    """
+    group = ["job_role", "work_mode", "experience_group"]
+    counts = enriched.groupBy("company_id", F.struct(*group).alias("mix")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("high_burnout_risk").alias("high"))
+    rates = enriched.groupBy(F.struct(*group).alias("mix")).agg(F.avg("high_burnout_risk").alias("r"))
+    rates = rates.select(F.to_json("mix").alias("key"), "r")  # text, since a null field would match nothing
+    joined = counts.where("company_id is not null").withColumn("key", F.to_json("mix")).join(rates, "key")
+    totals = joined.groupBy("company_id").agg(
+        F.sum("n").alias("respondents"), F.sum("high").alias("observed"), F.sum(F.col("n") * F.col("r")).alias("expected"),
+        F.sum(F.col("n") * F.col("r") * (1 - F.col("r"))).alias("variance"),
+    )
+    return totals.select(
+        "company_id", "respondents", "observed", "expected",
+        F.try_divide("observed", "expected").alias("risk_ratio"),
+        F.try_divide(F.col("observed") - F.col("expected"), F.sqrt("variance")).alias("z_score"),
+    ).orderBy(F.desc_nulls_last("z_score"), "company_id")

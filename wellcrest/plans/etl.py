@@ -17,10 +17,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellcrest.functions import vocab
 from wellcrest.functions.frames import run_concurrently
 from wellcrest.operators import quality
+from wellcrest.operators.cleaning import anonymous_release, clean_survey, cleaning_report
 from wellcrest.operators.context import (
     CONTEXT_MEASURES, company_context, intervention_plan, intervention_slots, operations_generate,
 )
@@ -31,10 +33,14 @@ from wellcrest.operators.metrics import (
 )
 from wellcrest.operators.context import pressure_score
 from wellcrest.sources import io
+from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_SCHEMA
 
 INTERVENTIONS_TABLE = "wellbeing_interventions"
 OPERATIONS_TABLE = "company_monthly_operations"
 CONTEXT_BUCKETS = 16
+# What company lookups read from a run's company metrics.
+FINISHED_METRICS = ("company_id string, respondents bigint, high_burnout_risk_rate double, "
+                    "active_interventions bigint, planned_monthly_cost double")
 
 
 @dataclass
@@ -105,7 +111,9 @@ def _run(
     else:
         ctx = company_context(interventions, operations)
         enriched = _with_company(respondents, catalog, ctx)
-    enriched = durable(enriched.withColumn("intervention_gap", intervention_gap()))
+    enriched = enriched.withColumn("intervention_gap", intervention_gap())
+    extras = [c for c in survey.columns if c not in SURVEY_SCHEMA.names]
+    enriched = durable(enriched.select(*[c for c in enriched.columns if c not in extras], *extras))
 
     quality.validate_enriched(enriched)
 
@@ -151,6 +159,71 @@ def run_external(
                 interventions, operations)
 
 
+def run_from_exports(
+    spark: SparkSession,
+    path: str,
+    catalog: DataFrame,
+    interventions: DataFrame,
+    operations: DataFrame,
+    out_dir: str,
+    company_source: str = "external",
+) -> EtlResult:
+    """Full ETL straight from the CSV survey exports under ``path``.
+
+    A required column must be in the header of every file. Further columns pass
+    through as text, after all others and null for files without them; one named
+    like a column that the run adds gets '_exported' behind its name.
+    """
+    headers = list(io.csv_headers(spark, path))
+    everywhere = [c for c in (headers[0] if headers else ()) if all(c in h for h in headers)]
+    quality.gate([("check_required_columns", quality.check_required_columns(spark, everywhere))])
+    added = {"respondent_id", "high_burnout_risk", "experience_group", "company_id", "company_size_company",
+             "intervention_gap", *vocab.CATALOG_COLUMNS, *CONTEXT_MEASURES}
+    extras = sorted({c for h in headers for c in h} - set(SURVEY_SCHEMA.names))
+    survey, columns = io.scan_survey_csv(
+        spark, path, {c: f"{c}_exported" if c.lower() in added else c for c in extras})
+    return _run(spark, durable(survey, "exports"), catalog, company_source, out_dir, path, columns,
+                interventions, operations)
+
+
+def finished_companies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The companies of the newest finished run with their metrics, from its stored outputs.
+
+    Metrics are null for a company without respondents. No finished run, or
+    one that lacks either output, is an error.
+    """
+    run_dir = io.latest_run(spark, out_dir)
+    for path in [f"{run_dir}/companies", f"{run_dir}/company_metrics"] if run_dir else [f"{out_dir}/{io.COMMIT_PREFIX}*"]:
+        if not run_dir or not io.path_exists(spark, path):
+            raise FileNotFoundError(path)
+    companies = io.read_csv_table(spark, f"{run_dir}/companies", CATALOG_SCHEMA)
+    metrics = io.read_csv_table(spark, f"{run_dir}/company_metrics", T.StructType.fromDDL(FINISHED_METRICS))
+    return companies.select("company_id", "company_alias", "company_size", "country").join(metrics, "company_id", "left")
+
+
+def clean_exports(spark: SparkSession, survey: DataFrame, out_dir: str) -> DataFrame:
+    """Clean ``survey``; store accepted and rejected rows and a report as one run. Returns all cleaned rows."""
+    cleaned = durable(clean_survey(survey), "cleaned")
+    run_id, run_dir = io.new_run(out_dir)
+    run_concurrently([
+        lambda: cleaned.where("reject_reason is null").drop("reject_reason").write.parquet(f"{run_dir}/accepted"),
+        lambda: cleaned.where("reject_reason is not null").write.parquet(f"{run_dir}/rejected"),
+        lambda: io.write_json_object(cleaning_report(survey, cleaned), f"{run_dir}/cleaning_report"),
+    ])
+    io.commit_run(spark, out_dir, run_id, {"tables": ["accepted", "rejected"]})
+    return cleaned
+
+
+def publish_release(spark: SparkSession, accepted: DataFrame, out_dir: str) -> DataFrame:
+    """Store the anonymous release of cleaned, accepted rows with its report as one run; returns the release."""
+    released, report = anonymous_release(accepted)
+    run_id, run_dir = io.new_run(out_dir)
+    released.write.parquet(f"{run_dir}/released")
+    io.write_json_object(report, f"{run_dir}/release_report")
+    io.commit_run(spark, out_dir, run_id, {"tables": ["released"]})
+    return spark.read.schema(released.schema).parquet(f"{run_dir}/released")
+
+
 def run_local(
     spark: SparkSession,
     survey: DataFrame,
@@ -191,9 +264,7 @@ OUTPUT_TABLES = ["respondents", "companies", "enriched", "company_metrics", "int
 
 def output_schemas(enriched_schema, spark: SparkSession) -> dict:
     """Schemas for reading the six CSV outputs back."""
-    from pyspark.sql import types as T
-
-    from wellcrest.sources.tables import CATALOG_SCHEMA, INTERVENTIONS_SCHEMA, OPERATIONS_SCHEMA
+    from wellcrest.sources.tables import INTERVENTIONS_SCHEMA, OPERATIONS_SCHEMA
 
     def sub(names):
         return T.StructType([f for f in enriched_schema.fields if f.name in set(names)])

@@ -12,6 +12,7 @@ from wellcrest.operators import catalog as C
 from wellcrest.operators import features as FE
 from wellcrest.operators import lookups as L
 from wellcrest.operators import metrics as M
+from wellcrest.operators import programmes as P
 from wellcrest.operators import quality as Q
 from wellcrest.operators import report as R
 from wellcrest.operators.assign import assign_companies as _assign
@@ -291,6 +292,30 @@ def company_risk_rank(spark, base):
     return M.company_risk_rank(_metrics(spark, base))
 
 
+def adjusted_company_risk(spark, base):
+    """Companies by burnout risk beyond what their mix of roles, modes and experience explains."""
+    return M.adjusted_company_risk(_enriched(spark, base))
+
+
+# ----------------------------------------------------------------- programmes
+
+def company_month_panel(spark, base):
+    """Running programmes, their cost and operations measures per company and month."""
+    t = _t(spark, base)
+    return P.company_month_panel(t.catalog, t.interventions, t.operations)
+
+
+def sustained_pressure(spark, base):
+    """Companies' episodes of lasting deadline pressure, and the months a programme covered."""
+    return P.sustained_pressure(etl.durable(company_month_panel(spark, base), "panel"))
+
+
+def programme_effect(spark, base):
+    """What changed after programmes of each type began, against companies without one."""
+    panel = etl.durable(company_month_panel(spark, base), "panel")
+    return P.programme_effect(panel, _t(spark, base).interventions)
+
+
 # --------------------------------------------------------------------- checks
 
 def intervention_status_quality(spark, base):
@@ -513,6 +538,17 @@ def survey_etl_external(spark, base):
     return res.enriched
 
 
+def survey_cleaning(spark, base):
+    """One cleaned row per submission, with the reason why faulty ones are set aside."""
+    return etl.clean_exports(spark, _t(spark, base).survey, fresh_path(spark, "survey-cleaning"))
+
+
+def anonymous_release(spark, base):
+    """Survey answers in which at least ten persons share every combination of traits."""
+    accepted = survey_cleaning(spark, base).where("reject_reason is null")
+    return etl.publish_release(spark, accepted, fresh_path(spark, "anonymous-release"))
+
+
 def write_csv_outputs(spark, base):
     """Rows of the six CSV outputs of an ETL run, read back."""
     t = _t(spark, base)

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import csv
 import json
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def new_run(out_dir: str) -> tuple[str, str]:
     """(run_id, run folder) for a new run under ``out_dir``; ids sort by start time."""
-    run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     return run_id, f"{out_dir.rstrip('/')}/run-{run_id}"
 
 
@@ -106,21 +106,23 @@ def _read_csv(spark: SparkSession, path: str | list[str], **options) -> DataFram
     ).csv(path)
 
 
-def scan_survey_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+def scan_survey_csv(spark: SparkSession, path: str, extras: dict[str, str] | None = None) -> tuple[DataFrame, int]:
     """Read survey exports from header CSV files into the typed 29-column survey.
 
     Columns bind by the header of each file, so files may order them
     differently or lack some; the tokens NA, None, null, nan and empty fields
     read as null before casting. Returns the survey and the number of distinct
-    source columns. A missing path is an error.
+    source columns. A missing path is an error. ``extras`` names further source
+    columns and what they are called in the survey, which follow as text.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     headers = csv_headers(spark, path)
-    survey = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in SURVEY_FIELDS]))
+    fields = [(n, n, t) for n, t in SURVEY_FIELDS] + [(n, called, T.StringType()) for n, called in (extras or {}).items()]
+    survey = spark.createDataFrame([], T.StructType([T.StructField(called, t) for _, called, t in fields]))
     for header, files in headers.items():
         raw, cols = _read_csv(spark, files), []
-        for name, dtype in SURVEY_FIELDS:
+        for name, called, dtype in fields:
             c = F.col(f"`{name}`") if name in header else F.lit(None).cast("string")
             clean = F.when(~c.isin(*MISSING_TOKENS), c)
             if isinstance(dtype, T.TimestampType):
@@ -129,7 +131,7 @@ def scan_survey_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
                 typed = clean.cast("double").cast("bigint")
             else:
                 typed = clean.cast(dtype)
-            cols.append(typed.alias(name))
+            cols.append(typed.alias(called))
         part = raw.select(*cols)
         survey = part if header == next(iter(headers)) else survey.unionByName(part)
     return survey, len({c for header in headers for c in header})
