@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from wellcrest.operators import programmes as P
+from wellcrest.operators import programmes as P, risk_model
 from wellcrest.operators.cleaning import TRAITS, anonymous_release, clean_survey, cleaning_report
 from wellcrest.operators.quality import QualityGateError
 from wellcrest.plans import etl, jobs
@@ -128,3 +128,16 @@ def test_lookups_need_a_finished_run(spark, sf_small):
     io.commit_run(spark, out, run_id, {})
     with pytest.raises(FileNotFoundError, match="company_metrics"):
         etl.finished_companies(spark, out)
+
+
+def test_risk_model_beats_the_base_rate_on_held_out_rows(spark, sf_mid):
+    survey = StudyTables(spark, sf_mid).survey
+    rows = jobs.burnout_risk_model(spark, sf_mid)
+    error, count, missing = rows.agg(
+        F.avg(F.pow(F.col("risk_probability") - F.col("high_burnout_risk"), F.lit(2))), F.count(F.lit(1)),
+        F.count_if(F.col("risk_probability").isNull())).collect()[0]
+    assert missing == 0 and count == survey.where(risk_model.held_out()).count()
+    flags = jobs.high_risk_flag(spark, sf_mid).join(rows.select("respondent_id"), "respondent_id", "left_anti")
+    rate = flags.agg(F.avg("high_burnout_risk")).collect()[0][0]
+    base = rows.agg(F.avg(F.pow(F.col("high_burnout_risk") - F.lit(rate), F.lit(2)))).collect()[0][0]
+    assert error <= 0.8 * base

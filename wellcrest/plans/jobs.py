@@ -4,6 +4,7 @@ a DataFrame. Parameters default to the values a standard report or lookup uses.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from wellcrest.operators import metrics as M
 from wellcrest.operators import programmes as P
 from wellcrest.operators import quality as Q
 from wellcrest.operators import report as R
+from wellcrest.operators import risk_model
 from wellcrest.operators.assign import assign_companies as _assign
 from wellcrest.operators.context import (
     company_context as _company_context, intervention_plan as _plan, intervention_slots as _slots,
@@ -241,6 +243,15 @@ def high_risk_flag(spark, base):
         "respondent_id", "burnout_score", "high_burnout_risk")
 
 
+def burnout_risk_model(spark, base):
+    """Predicted burnout risk of held-out respondents, from working conditions; the fitted model is stored."""
+    survey = _t(spark, base).survey
+    respondents = FE.high_risk_flag(FE.respondent_ids(survey), FE.risk_threshold(survey))
+    path = fresh_path(spark, "risk-model")
+    risk_model.fit(respondents.where(~risk_model.held_out())).write().save(path)
+    return risk_model.score(PipelineModel.load(path), respondents.where(risk_model.held_out()))
+
+
 def experience_group(spark, base):
     """Each respondent's experience band."""
     r = FE.respondent_ids(_t(spark, base).survey.select("source_line", "experience_years"))
