@@ -16,13 +16,14 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows
-from wellcrest.llm.byte_pairs import LONG_WORD, Vocabulary, rank_file, slices, words
+from wellcrest.llm.byte_pairs import REMEMBERED, WORDS, Vocabulary, rank_file
 
 #: Pieces packed together, on average; a block of this size wastes about one sequence in thousands.
 BLOCK_PIECES = 20_000
@@ -32,21 +33,21 @@ BRANCHES, STEPS = 4, 3
 BLOCK_TASKS = 20_000
 
 
-class CompiledVocabulary(Vocabulary):
-    """The same ids, with all but very long words merged by the compiled tiktoken library."""
+class WordIds(dict):
+    """The ids of each word met so far, as little-endian 32-bit numbers."""
 
     def __init__(self, path: str):
-        super().__init__(path)
-        # Words are split before, so each is one match.
-        self.merges = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+        # Each word is one match of the split pattern already.
+        self.merges = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=Vocabulary(path).ranks, special_tokens={})
 
-    def fold(self, word: bytes) -> list[int]:
-        return super().fold(word) if len(word) > LONG_WORD else self.merges.encode_ordinary(word.decode())
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = np.array(self.merges.encode_ordinary(word), "<u4").tobytes()
+        return found
 
 
 @functools.cache
-def vocabulary(path: str) -> CompiledVocabulary:
-    return CompiledVocabulary(path)
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -57,26 +58,24 @@ def pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int = 0) -> DataF
     """
 
     def run(batches):
-        vocab = vocabulary(ranks)
-        for whole in batches:
-            for batch in slices(whole, "words"):
-                ids, ends = vocab.encode(batch.column("words"))
-                ids = ids.astype("<u4")
-                out = []
-                for doc, a, b in zip(batch.column("doc_id").to_pylist(), ends.tolist(), ends[1:].tolist()):
-                    own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
-                    first = len(own) % capacity or capacity
-                    starts = [0, *range(first, len(own), capacity)]
-                    for k, (s, e) in enumerate(zip(starts, [*starts[1:], len(own)])):
-                        out.append((doc, k, s, e - s, zlib.crc32(own[s:e].tobytes())))
+        known, split, end = word_ids(ranks), regex.compile(WORDS.removeprefix("(?U)")), np.array(end_id, "<u4").tobytes()
+        for batch in batches:
+            out = []
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                if len(known) > REMEMBERED:
+                    known.clear()
+                ids = b"".join(map(known.__getitem__, split.findall(text.as_py() or ""))) + end
+                size = len(ids) // 4
+                starts = [0, *range(size % capacity or capacity, size, capacity)]
+                for k, (s, e) in enumerate(zip(starts, [*starts[1:], size])):
+                    out.append((doc, k, s, e - s, zlib.crc32(ids[4 * s : 4 * e])))
+            if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 
-    return docs.select("doc_id", words(F.col("text")).alias("words")).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
