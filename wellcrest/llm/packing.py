@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 
 from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows
-from wellcrest.llm.byte_pairs import REMEMBERED, WORDS, Vocabulary, rank_file
+from wellcrest.llm.byte_pairs import Vocabulary, rank_file
 
+#: The split pattern of the rank file, written so that matching rarely goes back.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: Longer texts (in characters) are split into words before they are encoded.
+LONG_TEXT = 500_000
 #: Pieces packed together, on average; a block of this size wastes about one sequence in thousands.
 BLOCK_PIECES = 20_000
 #: Fillings tried at one place, and steps of the search per sequence of the best packing known.
@@ -33,21 +37,22 @@ BRANCHES, STEPS = 4, 3
 BLOCK_TASKS = 20_000
 
 
-class WordIds(dict):
-    """The ids of each word met so far, as little-endian 32-bit numbers."""
+class TextIds:
+    """Ids of whole texts, as little-endian 32-bit numbers."""
 
     def __init__(self, path: str):
-        # Each word is one match of the split pattern already.
-        self.merges = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=Vocabulary(path).ranks, special_tokens={})
+        self.merges = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=Vocabulary(path).ranks, special_tokens={})
+        self.words = regex.compile(SPLIT)
 
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = np.array(self.merges.encode_ordinary(word), "<u4").tobytes()
-        return found
+    def encode(self, text: str) -> bytes:
+        # The library fails on runs of a million spaces, unless they stand alone.
+        parts = [text] if len(text) <= LONG_TEXT else self.words.findall(text)
+        return b"".join([np.array(self.merges.encode_ordinary(p), "<u4").tobytes() for p in parts])
 
 
 @functools.cache
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def text_ids(path: str) -> TextIds:
+    return TextIds(path)
 
 
 def pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -58,13 +63,11 @@ def pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int = 0) -> DataF
     """
 
     def run(batches):
-        known, split, end = word_ids(ranks), regex.compile(WORDS.removeprefix("(?U)")), np.array(end_id, "<u4").tobytes()
+        known, end = text_ids(ranks), np.array(end_id, "<u4").tobytes()
         for batch in batches:
             out = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if len(known) > REMEMBERED:
-                    known.clear()
-                ids = b"".join(map(known.__getitem__, split.findall(text.as_py() or ""))) + end
+                ids = known.encode(text.as_py() or "") + end
                 size = len(ids) // 4
                 starts = [0, *range(size % capacity or capacity, size, capacity)]
                 for k, (s, e) in enumerate(zip(starts, [*starts[1:], size])):
