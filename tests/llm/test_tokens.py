@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -61,6 +62,21 @@ def test_pieces_and_places(spark, data_root):
     assert len(sequences) <= -(-sum(r.length for r in got) // 100) + 1
 
 
+def test_random_texts_have_the_ids_of_the_tokenizer():
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    model.encode_special_tokens = True
+    coder = packing.text_ids(byte_pairs.rank_file())
+    draw = random.Random(1)
+    made = ["".join(draw.choices(" \n\t\r\x1c\x85\xa0\u3000'sltvredm!$aB9é中²🙂<|>", k=draw.randint(0, 14))) for _ in range(5000)]
+    for text in [*made, "x y  " * 120_000 + "\n\n"]:
+        assert coder.encode(text) == np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_a_run_of_a_million_spaces_has_ids():
+    coder = packing.text_ids(byte_pairs.rank_file())
+    assert coder.encode(" " * 2_000_001 + "a") == coder.encode(" " * 2_000_000) + coder.encode(" a")
+
+
 def test_packing_keeps_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert packing.packed(docs).count() == 3
