@@ -45,6 +45,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert quality_rules.drop_rejected(given.limit(0)).count() == 0
 
 
+def test_boilerplate_lines_leave_kept_texts(spark):
+    # Made-up texts: a notice between the own lines of every document.
+    def own(i, part):
+        return " ".join(f"{part}{i}w{k}" for k in range(40))
+
+    many = quality_rules.MAX_DOCUMENTS + 20
+    docs = [(i, f"{own(i, 'a')}\n\n Accept  all cookies\n{own(i, 'b')}\naccept all cookies", 7) for i in range(many)]
+    docs.append((many, f"{own(many, 'a')}\n \n{own(many, 'b')}\n", 7))
+    given = spark.createDataFrame(docs, "doc_id long, text string, n_chars int").selectExpr("*", "'s' source")
+    kept = quality_rules.drop_rejected(given)
+    assert kept.schema.names == given.schema.names
+    got = {r.doc_id: r for r in kept.collect()}
+    assert len(got) == many + 1 and got[many].text == docs[many][1] and got[many].n_chars == 7
+    for i in range(many):
+        assert got[i].text == f"{own(i, 'a')}\n\n{own(i, 'b')}" and got[i].n_chars == len(got[i].text)
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, labels = rows.table(spark, folder, "documents"), rows.table(spark, folder, "labels")

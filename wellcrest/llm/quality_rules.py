@@ -14,12 +14,12 @@ judged one by one and alike.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows, text_arrays
@@ -33,7 +33,7 @@ MAX_BOILERPLATE = 0.8
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-LINE = pa.struct([("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32())])
+LINE = pa.struct([("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32()), ("places", pa.list_(pa.int32()))])
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -42,16 +42,27 @@ def _hash(value: str) -> int:
 
 
 def _lines(text: str) -> tuple[int, list[dict]]:
-    """Lines equal to an earlier one, and the distinct normalised lines with their neighbours and words."""
-    raw = [line for line in text.split("\n") if line.strip(" \t\n\v\f\r")]
-    normal = [" ".join(line.lower().split()) for line in raw]
-    times = Counter(normal)
+    """Lines equal to an earlier one, and the distinct normalised lines with their neighbours, words and places."""
+    numbered = [(i, line) for i, line in enumerate(text.split("\n")) if line.strip(" \t\n\v\f\r")]
+    normal = [" ".join(line.lower().split()) for _, line in numbered]
     out = {}
     for i, line in enumerate(normal):
         if line not in out:
             beside = f"{normal[i - 1] if i else ''}\n{normal[i + 1] if i + 1 < len(normal) else ''}"
-            out[line] = {"line": _hash(line), "context": _hash(beside), "words": times[line] * (line.count(" ") + 1)}
-    return len(raw) - len(set(raw)), list(out.values())
+            out[line] = {"line": _hash(line), "context": _hash(beside), "words": 0, "places": []}
+        out[line]["words"] += line.count(" ") + 1
+        out[line]["places"].append(numbered[i][0])
+    return len(numbered) - len({line for _, line in numbered}), list(out.values())
+
+
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """The texts without the lines at ``places``; null where there are none."""
+    out = []
+    for text, gone in zip(texts.to_pylist(), places.to_pylist()):
+        gone = gone and set(gone)
+        out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone else None)
+    return pa.array(out, pa.string())
 
 
 def _repeated_words(texts: text_arrays.Texts) -> np.ndarray:
@@ -98,12 +109,12 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
         F.col(f"doc.{text_col}").alias("text"),
     )
     return source.mapInArrow(
-        run, f"row long, doc_id long, host string, {', '.join(f'{c} long' for c in BASE)}, lines array<struct<line:long,context:long,words:int>>"
+        run, f"row long, doc_id long, host string, {', '.join(f'{c} long' for c in BASE)}, lines array<struct<line:long,context:long,words:int,places:array<int>>>"
     )
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: row, doc_id, the base counts, base_failed, boilerplate_words and kept."""
+    """Per row of ``docs``: row, doc_id, the base counts, base_failed, boilerplate_words, kept and the places of boilerplate lines."""
     measured = materialise(measure(docs), "line-measures")
     lines = measured.select("row", F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host"), F.inline("lines"))
     frequent = materialise(
@@ -113,7 +124,9 @@ def judge(docs: DataFrame) -> DataFrame:
         .select("host", "line"),
         "frequent-lines",
     )
-    removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
+    removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
+        F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("places")
+    )
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (
         measured.drop("lines", "host").join(removed, "row", "left")
@@ -123,12 +136,25 @@ def judge(docs: DataFrame) -> DataFrame:
     )
 
 
+def cleaned(docs: DataFrame, judged: DataFrame, text_col: str = "text") -> DataFrame:
+    """``judged`` with its rows of ``docs`` as struct ``doc``, whose text lacks the boilerplate lines.
+
+    A column ``n_chars`` of ``docs`` follows the shortened texts.
+    """
+    text = F.col(f"doc.{text_col}")
+    joined = rows.keyed(docs).join(judged, "row").withColumn("less", _without(F.when(F.col("places").isNotNull(), text), "places"))
+    doc = F.col("doc").withField(text_col, F.coalesce("less", text))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.coalesce(F.length("less").cast(docs.schema["n_chars"].dataType), "doc.n_chars"))
+    return joined.withColumn("doc", doc).drop("less", "places")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality counts and whether it is kept."""
+    """Every document's quality counts, whether it is kept, and its text without boilerplate lines."""
     docs = rows.table(spark, folder, "documents").select("doc_id", "text", "source")
-    return judge(docs).select("doc_id", *BASE, "base_failed", "kept", "boilerplate_words")
+    return cleaned(docs, judge(docs)).select("doc_id", *BASE, "base_failed", "kept", "boilerplate_words", "doc.text")
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules, columns unchanged."""
-    return rows.keep_rows(docs, judge(docs).where("kept"))
+    """The documents that pass the rules, without their boilerplate lines."""
+    return cleaned(docs, judge(docs).where("kept").select("row", "places")).select("doc.*")
