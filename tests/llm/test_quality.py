@@ -62,6 +62,22 @@ def test_boilerplate_lines_leave_kept_texts(spark):
         assert got[i].text == f"{own(i, 'a')}\n\n{own(i, 'b')}" and got[i].n_chars == len(got[i].text)
 
 
+def test_long_notices_go_and_near_copies_stay(spark):
+    # Made-up texts: a notice of many lines above or below an own line, and one text with a word changed in each copy.
+    def line(name, n=20):
+        return [f"{name}w{k}" for k in range(n)]
+
+    many = quality_rules.MAX_DOCUMENTS + 50
+    notice = "\n".join(" ".join(line(f"notice{k}")) for k in range(8))
+    docs = [(i, "\n".join([" ".join(line(f"own{i}")), notice][:: 1 if i % 2 else -1])) for i in range(many)]
+    for i in range(many):
+        copy = [line(f"text{k}") for k in range(8)]
+        copy[i % 8][i * 7 % 20] = f"changed{i}"
+        docs.append((many + i, "\n".join(map(" ".join, copy))))
+    given = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'s' source")
+    assert {(r.doc_id, r.text) for r in quality_rules.drop_rejected(given).collect()} == set(docs[many:])
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, labels = rows.table(spark, folder, "documents"), rows.table(spark, folder, "labels")

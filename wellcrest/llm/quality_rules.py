@@ -5,7 +5,11 @@ counted per host. A line above the limit is boilerplate and is taken out of its
 documents; a document of which too little is left is rejected.
 
 Copies of a document repeat its lines without making them boilerplate. So a line
-must also stand between many different neighbours: in copies they stay the same.
+must also stand in many different surroundings: in copies they stay the same. They
+are the nearest lines before and after that are not above the limit themselves, so
+that all lines of a longer notice are judged by what stands around the notice. A
+sketch of these lines is compared, which seldom changes with a single word, so that
+near copies stay as well.
 
 Null texts have no words. A null host is a host of its own. Repeated rows are
 judged one by one and alike.
@@ -14,10 +18,11 @@ judged one by one and alike.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,14 +31,14 @@ from wellcrest.llm import rows, text_arrays
 
 #: A line in more documents of one host than this is boilerplate,
 MAX_DOCUMENTS = 100
-#: if its pairs of neighbours number at least this share of its documents.
+#: if at least this share of its surroundings differ.
 MIN_CONTEXTS = 0.5
 #: A document is rejected when boilerplate makes up more than this share of its words.
 MAX_BOILERPLATE = 0.8
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-LINE = pa.struct([("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32()), ("places", pa.list_(pa.int32()))])
+LINE = pa.struct([("line", pa.int64()), ("sketch", pa.int64()), ("words", pa.int32()), ("places", pa.list_(pa.int32()))])
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -41,15 +46,22 @@ def _hash(value: str) -> int:
     return int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _sketch(line: str) -> int:
+    """The smallest hash of three successive words: mostly the same when one word of a line changes."""
+    words = line.split(" ")
+    if len(words) < 3:
+        return zlib.crc32(line.encode())
+    return min(zlib.crc32(f"{a} {b} {c}".encode()) for a, b, c in zip(words, words[1:], words[2:]))
+
+
 def _lines(text: str) -> tuple[int, list[dict]]:
-    """Lines equal to an earlier one, and the distinct normalised lines with their neighbours, words and places."""
+    """Lines equal to an earlier one, and the distinct normalised lines in order, with their words and places."""
     numbered = [(i, line) for i, line in enumerate(text.split("\n")) if line.strip(" \t\n\v\f\r")]
     normal = [" ".join(line.lower().split()) for _, line in numbered]
     out = {}
     for i, line in enumerate(normal):
         if line not in out:
-            beside = f"{normal[i - 1] if i else ''}\n{normal[i + 1] if i + 1 < len(normal) else ''}"
-            out[line] = {"line": _hash(line), "context": _hash(beside), "words": 0, "places": []}
+            out[line] = {"line": _hash(line), "sketch": _sketch(line), "words": 0, "places": []}
         out[line]["words"] += line.count(" ") + 1
         out[line]["places"].append(numbered[i][0])
     return len(numbered) - len({line for _, line in numbered}), list(out.values())
@@ -109,22 +121,50 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
         F.col(f"doc.{text_col}").alias("text"),
     )
     return source.mapInArrow(
-        run, f"row long, doc_id long, host string, {', '.join(f'{c} long' for c in BASE)}, lines array<struct<line:long,context:long,words:int,places:array<int>>>"
+        run, f"row long, doc_id long, host string, {', '.join(f'{c} long' for c in BASE)}, lines array<struct<line:long,sketch:long,words:int,places:array<int>>>"
+    )
+
+
+def _surrounded(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """The rows of ``lines`` in ``common``, with the sketches ``before`` and ``after`` of the nearest other lines."""
+    known = F.col("common").isNotNull()
+    marked = lines.join(common.withColumn("common", F.lit(True)), ["host", "line"], "left").select(
+        "row", F.col("places")[0].alias("place"), F.when(~known, F.col("sketch")).alias("sketch"),
+        F.when(known, F.struct("host", "line", "words", "places")).alias("found"),
+    )
+    down, up = (
+        Window.partitionBy("row").orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("place"), F.desc("place"))
+    )
+    return (
+        marked.withColumn("before", F.last("sketch", ignorenulls=True).over(down))
+        .withColumn("after", F.last("sketch", ignorenulls=True).over(up))
+        .where("found is not null").select("row", "found.*", "before", "after")
+    )
+
+
+def _boilerplate(found: DataFrame) -> DataFrame:
+    """Host and line of those in ``found`` whose surroundings differ, on one side or taken together."""
+    counts = found.groupBy("host", "line").agg(
+        F.count(F.lit(1)).alias("documents"), F.count("before").alias("n_before"), F.count("after").alias("n_after"),
+        F.count_distinct("before").alias("before"), F.count_distinct("after").alias("after"),
     )
+    one_side = F.greatest("before", "after") >= MIN_CONTEXTS * F.col("documents")
+    together = F.col("before") + F.col("after") >= MIN_CONTEXTS * F.greatest("documents", F.col("n_before") + F.col("n_after"))
+    return counts.where(one_side | together).select("host", "line")
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: row, doc_id, the base counts, base_failed, boilerplate_words, kept and the places of boilerplate lines."""
     measured = materialise(measure(docs), "line-measures")
     lines = measured.select("row", F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host"), F.inline("lines"))
-    frequent = materialise(
-        lines.groupBy("host", "line", "context").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("contexts"))
-        .where((F.col("documents") > MAX_DOCUMENTS) & (F.col("contexts") >= MIN_CONTEXTS * F.col("documents")))
-        .select("host", "line"),
-        "frequent-lines",
+    common = materialise(
+        lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > MAX_DOCUMENTS).select("host", "line"),
+        "common-lines",
     )
-    removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
+    found = materialise(_surrounded(lines, common), "surrounded-lines")
+    frequent = materialise(_boilerplate(found), "frequent-lines")
+    removed = found.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("places")
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
