@@ -78,6 +78,13 @@ def test_long_notices_go_and_near_copies_stay(spark):
     assert {(r.doc_id, r.text) for r in quality_rules.drop_rejected(given).collect()} == set(docs[many:])
 
 
+def test_small_hosts_have_boilerplate(spark):
+    # Made-up texts: the same notice in every document of a small host and in a few of a tiny one.
+    docs = [(i, f"{' '.join(f'own{i}w{k}' for k in range(60))}\nall rights reserved", "small" if i < 30 else "tiny") for i in range(35)]
+    kept = quality_rules.drop_rejected(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: "reserved" in r.text for r in kept} == {i: i >= 30 for i in range(35)}
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, labels = rows.table(spark, folder, "documents"), rows.table(spark, folder, "labels")

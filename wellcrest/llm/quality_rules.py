@@ -2,7 +2,8 @@
 
 Each line is normalised and hashed, and the distinct documents that hold it are
 counted per host. A line above the limit is boilerplate and is taken out of its
-documents; a document of which too little is left is rejected.
+documents; a document of which too little is left is rejected. The limit is a share
+of the host's documents, so that small hosts have boilerplate too.
 
 Copies of a document repeat its lines without making them boilerplate. So a line
 must also stand in many different surroundings: in copies they stay the same. They
@@ -29,8 +30,9 @@ from pyspark.sql.types import StringType
 from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows, text_arrays
 
-#: A line in more documents of one host than this is boilerplate,
-MAX_DOCUMENTS = 100
+#: A line in more than this share of one host's documents is boilerplate, where the
+#: share counts as MIN_DOCUMENTS at least and as MAX_DOCUMENTS at most,
+HOST_SHARE, MIN_DOCUMENTS, MAX_DOCUMENTS = 0.02, 10, 100
 #: if at least this share of its surroundings differ.
 MIN_CONTEXTS = 0.5
 #: A document is rejected when boilerplate makes up more than this share of its words.
@@ -156,10 +158,13 @@ def _boilerplate(found: DataFrame) -> DataFrame:
 def judge(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: row, doc_id, the base counts, base_failed, boilerplate_words, kept and the places of boilerplate lines."""
     measured = materialise(measure(docs), "line-measures")
-    lines = measured.select("row", F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host"), F.inline("lines"))
+    host = F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host")
+    lines = measured.select("row", host, F.inline("lines"))
+    share = F.least(F.lit(MAX_DOCUMENTS), HOST_SHARE * F.count(F.lit(1)))
     common = materialise(
-        lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") > MAX_DOCUMENTS).select("host", "line"),
+        lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > MIN_DOCUMENTS)
+        .join(measured.groupBy(host).agg(share.alias("share")), "host")
+        .where(F.col("documents") > F.col("share")).select("host", "line"),
         "common-lines",
     )
     found = materialise(_surrounded(lines, common), "surrounded-lines")
