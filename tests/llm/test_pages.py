@@ -63,3 +63,12 @@ def test_pages_without_landmarks_and_odd_pages():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<!-- x -->", "<script>")] == [""] * 5
     assert html_text.main_text("only text") == "only text"
     assert html_text.main_text("<p>" + "long " * 200_000) == ("long " * 200_000).strip()
+
+
+def test_short_sections_stay_without_landmarks():
+    sections = [f"<section><h2>Part {i}</h2><p>{LONG * 6}</p></section>" for i in range(5)]
+    sections.insert(3, "<section><h2>Short part</h2><p>A short paragraph.</p></section><table><tr><td>Cell<td><a href='/x'>Linked</a></table>")
+    menu = '<div><a href="1">One</a> <a href="2">Two</a></div>'
+    want = [x for i in range(5) for x in (["Short part", "A short paragraph.", "Cell", "Linked"] if i == 3 else []) + [f"Part {i}", LONG * 6]]
+    for page in (f"{menu}<div>{''.join(sections)}</div>{menu}", f"<body>{menu}{''.join(sections)}{menu}</body>"):
+        assert html_text.main_text(page).split("\n") == want

@@ -3,7 +3,10 @@
 A streaming parser turns a page into lines, one per block element. Each line has
 a ratio of text outside links to tags. The ratios are smoothed with a Gaussian,
 and lines above a threshold mark the containers that hold the article. All lines
-of these containers are returned, so that short paragraphs stay.
+of these containers are returned, so that short paragraphs stay. On pages without
+an article or main element, so is all else in the innermost container around them,
+short sections and table cells included. If that is the whole page, parts that hold
+only links before or after the marked lines are menus and go.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments count as no text at all, by their element or by a class, id or
@@ -46,12 +49,14 @@ GAUSSIAN /= GAUSSIAN.sum()
 
 
 class Lines(HTMLParser):
-    """Collects (text, ratio, container) per line of wanted text; unwanted lines have no text and ratio 0."""
+    """Collects (text, ratio, container, whether words stand outside links) per line; unwanted lines have no text and ratio 0."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, unwanted, container
-        self.lines: list[tuple[str, float, int]] = []
+        self.lines: list[tuple[str, float, int, bool]] = []
+        self.around = {0: 0}  # the next outer container of each
+        self.whole_page, self.landmarks, self.prose = {0}, False, False
         self.text: list[str] = []
         self.linked = self.tags = self.links = self.containers = 0
 
@@ -59,8 +64,8 @@ class Lines(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text or self.tags:
             ratio = max(len(text) - self.linked, 0) / max(self.tags, 1)
-            self.lines.append((text, ratio, self.open[-1][2]))
-        self.text, self.linked, self.tags = [], 0, 0
+            self.lines.append((text, ratio, self.open[-1][2], self.prose))
+        self.text, self.linked, self.tags, self.prose = [], 0, 0, False
 
     def leave(self, tag: str, within: set[str]):
         """Close the innermost open ``tag``, unless an element of ``within`` lies between."""
@@ -89,7 +94,11 @@ class Lines(HTMLParser):
         inside = any(x[0] in ("article", "main") for x in self.open)
         if tag in CONTAINERS and not inside:
             self.containers += 1
+            self.around[self.containers] = container
             container = self.containers
+            self.landmarks |= tag in ("article", "main") and not unwanted
+            if tag == "body":
+                self.whole_page.add(container)
         self.links += tag == "a"
         self.open.append((tag, unwanted, container))
 
@@ -108,6 +117,26 @@ class Lines(HTMLParser):
         if not self.open[-1][1]:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
+            self.prose |= not self.links and any(map(str.isalnum, data))
+
+
+def _article_lines(parser: Lines, marked: list[int]) -> set[int]:
+    """Numbers of the lines in the innermost container around all ``marked`` ones, without menus at the ends of a page."""
+
+    holder = parser.lines[marked[0]][2]
+    for i in marked:
+        other = parser.lines[i][2]
+        while holder != other:  # outer containers have lower numbers
+            holder, other = min(holder, other), parser.around[max(holder, other)]
+    branch = {holder: holder}  # of each container inside, the outermost one below the holder
+    for c in range(holder + 1, parser.containers + 1):
+        if parser.around[c] in branch:
+            branch[c] = c if parser.around[c] == holder else branch[parser.around[c]]
+    inside = {i for i, line in enumerate(parser.lines) if line[2] in branch}
+    if holder not in parser.whole_page:
+        return inside
+    prose = {branch[parser.lines[i][2]] for i in inside if parser.lines[i][3]}
+    return {i for i in inside if marked[0] <= i <= marked[-1] or branch[parser.lines[i][2]] in prose}
 
 
 def main_text(html: str | None) -> str:
@@ -118,11 +147,17 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    texts, ratios, containers = zip(*parser.lines)
+    texts, ratios, containers, outside = zip(*parser.lines)
     smooth = np.convolve(ratios, GAUSSIAN, "full")[2:-2]
     least = min(smooth.std(), smooth.max() / 2)
-    found = {c for c, s, text in zip(containers, smooth, texts) if text and s >= least}
-    return "\n".join(text for text, c in zip(texts, containers) if text and c in found)
+    marked = [i for i, text in enumerate(texts) if text and smooth[i] >= least]
+    prose = [i for i in marked if outside[i]]
+    if prose and not parser.landmarks:
+        wanted = _article_lines(parser, prose)
+    else:
+        found = {containers[i] for i in marked}
+        wanted = {i for i, c in enumerate(containers) if c in found}
+    return "\n".join(text for i, text in enumerate(texts) if text and i in wanted)
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
