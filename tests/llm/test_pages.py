@@ -72,3 +72,11 @@ def test_short_sections_stay_without_landmarks():
     want = [x for i in range(5) for x in (["Short part", "A short paragraph.", "Cell", "Linked"] if i == 3 else []) + [f"Part {i}", LONG * 6]]
     for page in (f"{menu}<div>{''.join(sections)}</div>{menu}", f"<body>{menu}{''.join(sections)}{menu}</body>"):
         assert html_text.main_text(page).split("\n") == want
+
+
+def test_names_of_article_parts_stay():
+    page = f"""<article class="post share-enabled"><h2 id="search-algorithms">Search</h2><section id="social-policy"><p>{LONG}</p></section>
+    <div class="menu-planning"><p>Meals.</p></div><div class="related-posts"><p>{LONG}</p></div><div class="share"><p>Tell others!</p></div>
+    <div id="comments"><p>{LONG} Well said!</p></div><article class="comment"><p>{LONG} So true!</p></article></article>"""
+    assert html_text.main_text(page) == f"Search\n{LONG}\nMeals."
+    assert html_text.main_text(f'<div><h2 id="related-work">Related work</h2><p>{LONG}</p></div>') == f"Related work\n{LONG}"

@@ -10,7 +10,8 @@ only links before or after the marked lines are menus and go.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments count as no text at all, by their element or by a class, id or
-role that names them. A null, empty or text-free page gives an empty string.
+role that names them. Inside an article only a whole such name counts, as its own
+parts may be about searching or social matters. A null, empty or text-free page gives an empty string.
 """
 
 from __future__ import annotations
@@ -36,11 +37,16 @@ UNWANTED = set(
     "template textarea title".split()
 )
 #: Words that name an unwanted part in a class, id or role.
-NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+WORDS = (
+    r"(ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|search|"
-    r"share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])"
+    r"share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)"
 )
+NAMES = re.compile(rf"(?<![a-z]){WORDS}(?![a-z])")
+#: The same as a whole name, perhaps with words for a part of a page, as in "related-posts".
+PART = r"(area|articles|bar|block|body|box|buttons?|container|content|form|icons|inner|items|links|list|posts?|section|signup|thread|wrapper)"
+WHOLE_NAME = re.compile(rf"({PART}[-_]+)*{WORDS}([-_]+({WORDS}|{PART}))*")
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: A wrapper may say what it contains, as in "has-sidebar".
 CONTAINS = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S+")
 #: Weights of the lines up to two places away.
@@ -48,6 +54,20 @@ GAUSSIAN = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 GAUSSIAN /= GAUSSIAN.sum()
 
 
+def _named_unwanted(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+    """Whether class, id or role name an unwanted part; ``inside`` an article, ids are mostly made from titles."""
+    values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
+    if inside:
+        names = f"{values.get('class', '')} {values.get('role', '')}".split()
+        comments = tag == "div" and values.get("id") in ("comments", "disqus_thread")
+        return comments or any(WHOLE_NAME.fullmatch(x) for x in names)
+    if tag == "article":
+        return False
+    if tag in HEADINGS:
+        values.pop("id", None)
+    return bool(values and NAMES.search(CONTAINS.sub("", " ".join(values.values()))))
+
+
 class Lines(HTMLParser):
     """Collects (text, ratio, container, whether words stand outside links) per line; unwanted lines have no text and ratio 0."""
 
@@ -87,11 +107,10 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         _, unwanted, container = self.open[-1]
-        named = CONTAINS.sub("", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
         hidden = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-        if tag not in ("html", "body", "main"):
-            unwanted |= tag in UNWANTED or hidden or bool(named and NAMES.search(named))
         inside = any(x[0] in ("article", "main") for x in self.open)
+        if tag not in ("html", "body", "main"):
+            unwanted |= tag in UNWANTED or hidden or _named_unwanted(tag, attrs, inside)
         if tag in CONTAINERS and not inside:
             self.containers += 1
             self.around[self.containers] = container
