@@ -1,15 +1,14 @@
 """Rules with exact expected values, and what a failed or partial input leaves behind."""
 
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from wellcrest.functions.exprs import fold, scaled_draw
 from wellcrest.operators import quality, report
-from wellcrest.plans import etl, jobs
-from wellcrest.sources import io
+from wellcrest.plans import etl, finished_runs, jobs
+from wellcrest.sources import io, versions
 from wellcrest.sources.tables import StudyTables
 
 
@@ -32,7 +31,8 @@ def test_display_values_are_rounded_once(spark):
 
 
 def test_csv_keeps_nulls_and_empty_strings_apart(spark, tmp_path):
-    df = spark.createDataFrame([("", None, 1), (None, "", None), (" a ", 'q",\n', 2)], "a string, b string, n bigint")
+    texts = [("", None, 1), (None, "", None), (" a ", 'q",\n', 2), ("\\N", "\\N~", 3), ("\\N~~", "x\\N", 4)]
+    df = spark.createDataFrame(texts, "a string, b string, n bigint")
     io.write_csv(df, str(tmp_path / "t"))
     assert sorted(map(str, io.read_csv_table(spark, str(tmp_path / "t"), df.schema).collect())) == sorted(map(str, df.collect()))
 
@@ -47,9 +47,12 @@ def test_survey_columns_bind_per_file(spark, tmp_path):
 
 
 def test_missing_columns_are_named_and_stop_a_run(spark, sf_small, tmp_path):
-    shutil.copytree(sf_small, tmp_path / "in", copy_function=os.symlink)
-    for name, gone in (("survey_responses", "gender"), ("company_catalog", "timezone")):
-        os.unlink(tmp_path / "in" / f"{name}.parquet")
+    changed = (("survey_responses", "gender"), ("company_catalog", "timezone"))
+    (tmp_path / "in").mkdir()
+    for file in os.listdir(sf_small):
+        if file.removesuffix(".parquet") not in dict(changed):
+            os.symlink(f"{sf_small}/{file}", tmp_path / "in" / file)
+    for name, gone in changed:
         spark.read.parquet(f"{sf_small}/{name}.parquet").drop(gone).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
     got = jobs.check_required_columns(spark, str(tmp_path / "in")).collect()
     assert [tuple(r) for r in got] == [("survey_responses", "gender"), ("company_catalog", "timezone")]
@@ -59,14 +62,19 @@ def test_missing_columns_are_named_and_stop_a_run(spark, sf_small, tmp_path):
 
 def test_failed_replacement_keeps_both_context_tables(spark, sf_small, tmp_path):
     t = StudyTables(spark, sf_small)
-    etl.write_context_tables(spark, t.interventions, t.operations, str(tmp_path / "a"))
+    out = str(tmp_path / "store")
+    etl.write_context_tables(spark, t.interventions, t.operations, out)
     broken = t.operations.withColumn("company_id", F.raise_error(F.lit("made to fail")).cast("string"))
     with pytest.raises(Exception, match="made to fail"):
-        etl.write_context_tables(spark, t.interventions.limit(5), broken, str(tmp_path / "b"))
-    assert spark.table(etl.INTERVENTIONS_TABLE).count() == t.interventions.count()
-    assert spark.table(etl.OPERATIONS_TABLE).count() == t.operations.count()
-    etl.write_context_tables(spark, t.interventions.limit(5), t.operations.limit(6), str(tmp_path / "c"))
-    assert (spark.table(etl.INTERVENTIONS_TABLE).count(), spark.table(etl.OPERATIONS_TABLE).count()) == (5, 6)
+        etl.write_context_tables(spark, t.interventions.limit(5), broken, out)
+
+    def stored():
+        version = versions.newest(spark, out)
+        return tuple(version.table(n).count() for n in (finished_runs.INTERVENTIONS, finished_runs.OPERATIONS))
+
+    assert stored() == (t.interventions.count(), t.operations.count())
+    etl.write_context_tables(spark, t.interventions.limit(5), t.operations.limit(6), out)
+    assert stored() == (5, 6)
 
 
 def test_report_is_gated(spark, odd_dir):

@@ -11,7 +11,7 @@ from wellcrest.operators import report as R
 from wellcrest.operators.assign import assign_companies
 from wellcrest.plans import etl, jobs
 from wellcrest.plans.report_bundle import DATASETS, kpi_filter_cube, report_bundle, report_datasets
-from wellcrest.sources import io
+from wellcrest.sources import io, versions
 from wellcrest.sources.tables import CATALOG_SCHEMA, OPERATIONS_SCHEMA, StudyTables, SURVEY_SCHEMA
 from wellcrest.streaming import survey_stream
 
@@ -136,7 +136,7 @@ def test_context_tables_replace(spark, sf_small):
                     "company_monthly_operations": t.operations.count()}
     again = etl.write_context_tables(spark, t.interventions.limit(5), t.operations, out).collect()
     assert {r.table_name: r.rows for r in again}["wellbeing_interventions"] == 5
-    stored = spark.table("company_monthly_operations")
+    stored = versions.newest(spark, out).table("company_monthly_operations")
     assert stored.exceptAll(t.operations).count() == 0 and t.operations.exceptAll(stored).count() == 0
 
 

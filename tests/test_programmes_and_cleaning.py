@@ -9,6 +9,7 @@ from wellcrest.operators import programmes as P, risk_model
 from wellcrest.operators.cleaning import TRAITS, anonymous_release, clean_survey, cleaning_report
 from wellcrest.operators.quality import QualityGateError
 from wellcrest.plans import etl, jobs
+from wellcrest.plans.finished_runs import FinishedRun
 from wellcrest.sources import io
 from wellcrest.sources.tables import SURVEY_SCHEMA, StudyTables
 
@@ -110,7 +111,7 @@ def test_run_from_exports_carries_extra_questions(spark, sf_small):
     wrong = F.col("desk_code").eqNullSafe(F.when(even, F.concat(F.lit("D"), "source_line")))
     assert result.enriched.where(~wrong).count() == 0
     assert result.report.collect()[0].columns_source == 31
-    assert etl.finished_companies(spark, out).count() == t.catalog.count()
+    assert FinishedRun(spark, out).company_overview().count() == t.catalog.count()
 
     _export(t.survey.limit(1), f"{folder}/c", [c for c in t.survey.columns if c != "gender"])
     fresh = tempfile.mkdtemp(prefix="exports-none-")
@@ -119,17 +120,6 @@ def test_run_from_exports_carries_extra_questions(spark, sf_small):
     assert io.list_names(spark, fresh) == []
 
 
-def test_lookups_need_a_finished_run(spark, sf_small):
-    out = tempfile.mkdtemp(prefix="runs-")
-    with pytest.raises(FileNotFoundError):
-        etl.finished_companies(spark, out)
-    run_id, run_dir = io.new_run(out)
-    io.write_csv(StudyTables(spark, sf_small).catalog, f"{run_dir}/companies")
-    io.commit_run(spark, out, run_id, {})
-    with pytest.raises(FileNotFoundError, match="company_metrics"):
-        etl.finished_companies(spark, out)
-
-
 def test_risk_model_beats_the_base_rate_on_held_out_rows(spark, sf_mid):
     survey = StudyTables(spark, sf_mid).survey
     rows = jobs.burnout_risk_model(spark, sf_mid)

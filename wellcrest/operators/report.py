@@ -3,6 +3,7 @@
 The view is the enriched table restricted by six optional filters. Every
 dataset here is a DataFrame over the view; rates compared against "the view
 rate" use the mean high-risk flag over all view rows (not over companies).
+Where a function groups the view, a part of its summary gives the same result.
 """
 
 from __future__ import annotations
@@ -62,9 +63,46 @@ def filter_view(
     return filter_by_intervention_status(view, interventions, intervention_status)
 
 
+MEANS = sorted({"high_burnout_risk", "intervention_gap", "burnout_score", "work_hours_per_week", "overtime_hours",
+                "manager_support", "work_life_balance", "sleep_hours", *[column for _, column, _ in vocab.RISK_DRIVERS]})
+
+
+def summarise(view: DataFrame) -> DataFrame:
+    """Sums and counts from which all grouped datasets follow, in one pass over the view.
+
+    Some rows hold a company and burnout label (``per_company``), the others a role, work mode,
+    experience band and risk flag. Either kind covers every respondent once, and any of
+    its rows can be merged further: see ``mean`` and ``count``.
+    """
+    company, staff = [*ROLLUP_KEYS, "burnout_level"], ["job_role", "work_mode", "experience_group", "risk_flag"]
+    flagged = view.withColumn("risk_flag", F.col("high_burnout_risk"))
+    return flagged.groupingSets([[F.col(c) for c in part] for part in (company, staff)], *company, *staff).agg(
+        (F.grouping("company_id") == 0).alias("per_company"), F.count(F.lit(1)).alias("rows"),
+        *[F.sum(c).alias(c) for c in MEANS], *[F.count(c).alias(f"{c}_known") for c in MEANS],
+        *[F.max(c).alias(c) for c in ROLLUP_MAX],
+    )
+
+
+def mean(data: DataFrame, column: str, where: Column | None = None) -> Column:
+    """The mean of ``column`` over the respondents behind ``data``, a view or a part of its summary."""
+    def kept(c: str) -> Column:
+        return F.col(c) if where is None else F.when(where, F.col(c))
+
+    known = f"{column}_known"
+    return F.try_divide(F.sum(kept(column)), F.sum(kept(known))) if known in data.columns else F.avg(kept(column))
+
+
+def count(data: DataFrame, where: Column | None = None) -> Column:
+    """The number of respondents behind ``data``, a view or a part of its summary."""
+    merged = "rows" in data.columns
+    one = F.col("rows") if merged else F.lit(1)
+    one = one if where is None else F.when(where, one)
+    return F.coalesce(F.sum(one), F.lit(0)).cast("bigint") if merged else F.count(one).cast("bigint")
+
+
 def view_rate(view: DataFrame) -> DataFrame:
     """One row: _view_rate, the mean high-risk flag over all view rows."""
-    return view.agg(F.avg("high_burnout_risk").alias("_view_rate"))
+    return view.agg(mean(view, "high_burnout_risk").alias("_view_rate"))
 
 
 def with_view_rate(groups: DataFrame, view: DataFrame) -> DataFrame:
@@ -80,15 +118,15 @@ def company_rollup(view: DataFrame) -> DataFrame:
     """Per company (7 keys, nulls dropped): counts, rates, wellbeing means, context maxima."""
     keyed = view.dropna(subset=ROLLUP_KEYS)
     return keyed.groupBy(*ROLLUP_KEYS).agg(
-        F.count("respondent_id").cast("bigint").alias("respondents"),
-        F.avg("high_burnout_risk").alias("high_risk_rate"),
-        F.avg("intervention_gap").alias("intervention_gap_rate"),
-        F.avg("burnout_score").alias("burnout_avg"),
-        F.avg("work_hours_per_week").alias("work_hours_avg"),
-        F.avg("overtime_hours").alias("overtime_avg"),
-        F.avg("manager_support").alias("manager_support_avg"),
-        F.avg("work_life_balance").alias("work_life_balance_avg"),
-        F.avg("sleep_hours").alias("sleep_hours_avg"),
+        count(view).alias("respondents"),
+        mean(view, "high_burnout_risk").alias("high_risk_rate"),
+        mean(view, "intervention_gap").alias("intervention_gap_rate"),
+        mean(view, "burnout_score").alias("burnout_avg"),
+        mean(view, "work_hours_per_week").alias("work_hours_avg"),
+        mean(view, "overtime_hours").alias("overtime_avg"),
+        mean(view, "manager_support").alias("manager_support_avg"),
+        mean(view, "work_life_balance").alias("work_life_balance_avg"),
+        mean(view, "sleep_hours").alias("sleep_hours_avg"),
         *[F.max(c).alias(c) for c in ROLLUP_MAX],
     )
 
@@ -101,7 +139,7 @@ def burnout_mix(view: DataFrame) -> DataFrame:
     """
     rows = view.where(F.col("company_id").isNotNull() & F.col("burnout_level").isNotNull())
     counts = rows.groupBy("company_id").agg(
-        *[F.sum(F.when(F.col("burnout_level") == lvl, 1).otherwise(0)).cast("bigint").alias(lvl.lower())
+        *[count(view, F.col("burnout_level") == lvl).alias(lvl.lower())
           for lvl in vocab.BURNOUT_LEVELS]
     )
     total = F.col("low") + F.col("moderate") + F.col("high")
@@ -147,9 +185,9 @@ def map_points(view: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     profile = profile if profile is not None else company_profile(view)
     keys = ROLLUP_KEYS + ["burnout_level"]
     lv = view.dropna(subset=keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("respondents_level"),
-        F.avg("burnout_score").alias("burnout_avg"),
-        F.avg("high_burnout_risk").alias("high_risk_rate"),
+        count(view).alias("respondents_level"),
+        mean(view, "burnout_score").alias("burnout_avg"),
+        mean(view, "high_burnout_risk").alias("high_risk_rate"),
     )
     joined = lv.join(profile.select("company_id", "respondents", "risk_delta_pp"), "company_id", "left")
     out = joined.withColumn("level_share", F.col("respondents_level") / F.col("respondents"))
@@ -196,8 +234,8 @@ def investment_coverage(view: DataFrame, rollup: DataFrame | None = None) -> Dat
 def role_risk(view: DataFrame) -> DataFrame:
     """High-risk rate per job role against the view rate, lowest rate first."""
     g = view.where(F.col("job_role").isNotNull()).groupBy("job_role").agg(
-        F.avg("high_burnout_risk").alias("high_risk_rate"),
-        F.count(F.lit(1)).cast("bigint").alias("respondents"),
+        mean(view, "high_burnout_risk").alias("high_risk_rate"),
+        count(view).alias("respondents"),
     )
     out = with_view_rate(g, view).withColumn("risk_delta_pp", delta_pp())
     return out.select("job_role", "high_risk_rate", "respondents", "risk_delta_pp").orderBy("high_risk_rate", "job_role")
@@ -209,12 +247,11 @@ def risk_drivers(view: DataFrame) -> DataFrame:
     One pass computes both cohort means for all six columns; the result is
     then unpivoted to one row per driver, sorted by delta.
     """
-    hi = F.col("high_burnout_risk") == 1
-    lo = F.col("high_burnout_risk") == 0
+    flag = F.col("risk_flag" if "risk_flag" in view.columns else "high_burnout_risk")
     aggs = []
     for label, col, _story in vocab.RISK_DRIVERS:
-        aggs.append(F.avg(F.when(hi, F.col(col))).alias(f"{col}__hi"))
-        aggs.append(F.avg(F.when(lo, F.col(col))).alias(f"{col}__lo"))
+        aggs.append(mean(view, col, flag == 1).alias(f"{col}__hi"))
+        aggs.append(mean(view, col, flag == 0).alias(f"{col}__lo"))
     wide = view.agg(*aggs)
     rows = F.array(*[
         F.struct(
@@ -232,9 +269,9 @@ def risk_drivers(view: DataFrame) -> DataFrame:
 def experience_risk(view: DataFrame) -> DataFrame:
     """Risk and burnout per experience band in band order, with the view rate."""
     g = view.where(F.col("experience_group").isNotNull()).groupBy("experience_group").agg(
-        F.avg("high_burnout_risk").alias("high_risk_rate"),
-        F.avg("burnout_score").alias("burnout_avg"),
-        F.count(F.lit(1)).cast("bigint").alias("respondents"),
+        mean(view, "high_burnout_risk").alias("high_risk_rate"),
+        mean(view, "burnout_score").alias("burnout_avg"),
+        count(view).alias("respondents"),
     )
     out = with_view_rate(g, view)
     order = ordinal_position([b[2] for b in vocab.EXPERIENCE_BANDS], F.col("experience_group"))
@@ -249,10 +286,10 @@ def role_mode_pressure(view: DataFrame) -> DataFrame:
     g = view.where(F.col("job_role").isNotNull() & F.col("work_mode").isNotNull()).groupBy(
         "job_role", "work_mode"
     ).agg(
-        F.avg("high_burnout_risk").alias("high_risk_rate"),
-        F.avg("work_hours_per_week").alias("work_hours_avg"),
-        F.avg("overtime_hours").alias("overtime_avg"),
-        F.count(F.lit(1)).cast("bigint").alias("respondents"),
+        mean(view, "high_burnout_risk").alias("high_risk_rate"),
+        mean(view, "work_hours_per_week").alias("work_hours_avg"),
+        mean(view, "overtime_hours").alias("overtime_avg"),
+        count(view).alias("respondents"),
     )
     out = with_view_rate(g, view).withColumn("risk_delta_pp", delta_pp())
     return out.select("job_role", "work_mode", "high_risk_rate", "work_hours_avg", "overtime_avg", "respondents",
@@ -279,11 +316,11 @@ def recovery_profile(view: DataFrame) -> DataFrame:
     """Recovery measures and risk per company alias, size, country and city."""
     keys = ["company_alias", "company_size", "country", "city"]
     g = view.dropna(subset=keys).groupBy(*keys).agg(
-        F.avg("work_life_balance").alias("work_life_balance_avg"),
-        F.avg("sleep_hours").alias("sleep_hours_avg"),
-        F.avg("manager_support").alias("manager_support_avg"),
-        F.avg("high_burnout_risk").alias("high_risk_rate"),
-        F.count(F.lit(1)).cast("bigint").alias("respondents"),
+        mean(view, "work_life_balance").alias("work_life_balance_avg"),
+        mean(view, "sleep_hours").alias("sleep_hours_avg"),
+        mean(view, "manager_support").alias("manager_support_avg"),
+        mean(view, "high_burnout_risk").alias("high_risk_rate"),
+        count(view).alias("respondents"),
     )
     out = with_view_rate(g, view).withColumn("risk_delta_pp", delta_pp())
     return out.drop("_view_rate")
@@ -293,9 +330,9 @@ def kpis(view: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Four headline figures; each company's planned cost counts once."""
     rollup = rollup if rollup is not None else company_rollup(view)
     head = view.agg(
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.coalesce(F.lit(100.0) * F.avg("high_burnout_risk"), F.lit(0.0)).alias("high_risk_pct"),
-        F.coalesce(F.lit(100.0) * F.avg("intervention_gap"), F.lit(0.0)).alias("gap_pct"),
+        count(view).alias("records"),
+        F.coalesce(F.lit(100.0) * mean(view, "high_burnout_risk"), F.lit(0.0)).alias("high_risk_pct"),
+        F.coalesce(F.lit(100.0) * mean(view, "intervention_gap"), F.lit(0.0)).alias("gap_pct"),
     )
     cost = rollup.agg(
         (F.coalesce(F.sum(F.coalesce("planned_monthly_cost", F.lit(0.0))), F.lit(0.0)) / F.lit(1000.0)).alias(

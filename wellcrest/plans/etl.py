@@ -32,16 +32,10 @@ from wellcrest.operators.metrics import (
     _with_company, company_metrics, company_metrics_context, company_risk_rank, intervention_gap,
 )
 from wellcrest.operators.context import pressure_score
-from wellcrest.sources import io
+from wellcrest.plans import finished_runs
+from wellcrest.sources import io, versions
 from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_SCHEMA
 
-INTERVENTIONS_TABLE = "wellbeing_interventions"
-OPERATIONS_TABLE = "company_monthly_operations"
-CONTEXT_BUCKETS = 16
-# What company lookups read from a run's company metrics.
-FINISHED_METRICS = ("company_id string, respondents bigint, high_burnout_risk_rate double, "
-                    "active_interventions bigint, planned_monthly_cost double")
-
 
 @dataclass
 class EtlResult:
@@ -71,16 +65,6 @@ def respondents_table(enriched: DataFrame) -> DataFrame:
     return enriched.select(*keep)
 
 
-def replace_context_tables(
-    spark: SparkSession, interventions: DataFrame, operations: DataFrame, folder: str, buckets: int = CONTEXT_BUCKETS
-) -> None:
-    """Store both context tables under ``folder``; they take over their names together."""
-    io.replace_bucketed_tables(spark, {
-        INTERVENTIONS_TABLE: (interventions, f"{folder}/{INTERVENTIONS_TABLE}", buckets, ["company_id"]),
-        OPERATIONS_TABLE: (operations, f"{folder}/{OPERATIONS_TABLE}", buckets, ["company_id", "period_month"]),
-    })
-
-
 def _run(
     spark: SparkSession,
     survey: DataFrame,
@@ -119,7 +103,8 @@ def _run(
 
     metrics = company_metrics(enriched)
     metrics_ctx = company_metrics_context(metrics, ctx)
-    run_id, run_dir = io.new_run(out_dir)
+    run = versions.Run(spark, out_dir)
+    run_dir = run.folder
     report = quality.quality_report(
         survey, enriched, catalog, interventions, operations, threshold,
         source_file=source_file, company_source=company_source, sqlite_database=f"{run_dir}/tables",
@@ -134,13 +119,11 @@ def _run(
         "operations": operations,
     }
     writes = [lambda name=name, df=df: io.write_csv(df, f"{run_dir}/{name}") for name, df in outputs.items()]
-    writes += [
-        lambda: replace_context_tables(spark, interventions, operations, f"{run_dir}/tables"),
-        lambda: io.write_json_object(report, f"{run_dir}/quality_report"),
-    ]
-    # independent writes run side by side; the commit marker comes only after all succeed
+    writes += finished_runs.writes(run, outputs["companies"], metrics_ctx, enriched, interventions, operations)
+    writes.append(lambda: io.write_json_object(report, f"{run_dir}/quality_report"))
+    # Independent writes run side by side. Readers see none of them before the run is committed.
     run_concurrently(writes)
-    io.commit_run(spark, out_dir, run_id, {"company_source": company_source, "source_file": source_file})
+    run.commit(company_source=company_source, source_file=source_file)
     return EtlResult(run_dir=run_dir, enriched=enriched, report=report, tables=outputs)
 
 
@@ -168,7 +151,23 @@ def run_from_exports(
     out_dir: str,
     company_source: str = "external",
 ) -> EtlResult:
-    """Full ETL straight from the CSV survey exports under ``path``.
+    """Full ETL straight from the CSV survey exports under ``path``, read as by :func:`read_exports`."""
+    survey, columns = read_exports(spark, path)
+    return _run(spark, survey, catalog, company_source, out_dir, path, columns, interventions, operations)
+
+
+def run_default(spark: SparkSession, path: str, organizations: DataFrame, locations: DataFrame, out_dir: str) -> EtlResult:
+    """Full ETL from the CSV survey exports under ``path`` when nobody delivers a catalogue or context tables.
+
+    The catalogue is built from the register and checked like a delivered one; the context is modelled.
+    """
+    survey, columns = read_exports(spark, path)
+    catalog = durable(build_catalog(organizations, locations, survey))
+    return _run(spark, survey, catalog, "generated_local", out_dir, path, columns, None, None)
+
+
+def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The survey in the CSV exports under ``path``, stored once, and its number of source columns.
 
     A required column must be in the header of every file. Further columns pass
     through as text, after all others and null for files without them; one named
@@ -182,23 +181,7 @@ def run_from_exports(
     extras = sorted({c for h in headers for c in h} - set(SURVEY_SCHEMA.names))
     survey, columns = io.scan_survey_csv(
         spark, path, {c: f"{c}_exported" if c.lower() in added else c for c in extras})
-    return _run(spark, durable(survey, "exports"), catalog, company_source, out_dir, path, columns,
-                interventions, operations)
-
-
-def finished_companies(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The companies of the newest finished run with their metrics, from its stored outputs.
-
-    Metrics are null for a company without respondents. No finished run, or
-    one that lacks either output, is an error.
-    """
-    run_dir = io.latest_run(spark, out_dir)
-    for path in [f"{run_dir}/companies", f"{run_dir}/company_metrics"] if run_dir else [f"{out_dir}/{io.COMMIT_PREFIX}*"]:
-        if not run_dir or not io.path_exists(spark, path):
-            raise FileNotFoundError(path)
-    companies = io.read_csv_table(spark, f"{run_dir}/companies", CATALOG_SCHEMA)
-    metrics = io.read_csv_table(spark, f"{run_dir}/company_metrics", T.StructType.fromDDL(FINISHED_METRICS))
-    return companies.select("company_id", "company_alias", "company_size", "country").join(metrics, "company_id", "left")
+    return durable(survey, "exports"), columns
 
 
 def clean_exports(spark: SparkSession, survey: DataFrame, out_dir: str) -> DataFrame:
@@ -252,7 +235,7 @@ def load_catalog(
     company_source is 'generated_local'.
     """
     if external is not None and location:
-        cat, source = external.select(*vocab.CATALOG_COLUMNS), location
+        cat, source = external.select(*[c for c in vocab.CATALOG_COLUMNS if c in external.columns]), location
     else:
         cat, source = build_catalog(organizations, locations, survey), "generated_local"
     quality.validate_catalog(spark, cat, survey)
@@ -302,17 +285,17 @@ def read_back_counts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def write_context_tables(spark: SparkSession, interventions: DataFrame, operations: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the two stored context tables; (table_name, rows) of what was stored.
+    """Replace the two context tables published in ``out_dir``; (table_name, rows) of what was stored.
 
-    Interventions are bucketed by company_id; operations by company_id and
-    sorted by company and month, so lookups by company (and month) read one
-    bucket. Both are written under one fresh run folder that is committed
-    only when both are complete.
+    Both are bucketed by company_id, and operations are sorted by company and month, so
+    lookups by company (and month) read one bucket. One record publishes both.
     """
-    run_id, run_dir = io.new_run(out_dir)
-    replace_context_tables(spark, interventions, operations, run_dir)
-    io.commit_run(spark, out_dir, run_id, {"tables": [INTERVENTIONS_TABLE, OPERATIONS_TABLE]})
-    rows = [(t, int(spark.table(t).count())) for t in (INTERVENTIONS_TABLE, OPERATIONS_TABLE)]
+    run = versions.Run(spark, out_dir)
+    names = (finished_runs.INTERVENTIONS, finished_runs.OPERATIONS)
+    run.store_bucketed(names[0], interventions, ["company_id"], finished_runs.BUCKETS)
+    run.store_bucketed(names[1], operations, ["company_id", "period_month"], finished_runs.BUCKETS)
+    stored = run.commit()
+    rows = [(name, int(stored.table(name).count())) for name in names]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

@@ -391,7 +391,7 @@ def quality_report(spark, base):
         t.survey, enriched, t.catalog, t.interventions, t.operations, FE.risk_threshold(t.survey),
         source_file="survey_responses",
         company_source="company_catalog",
-        sqlite_database=etl.INTERVENTIONS_TABLE + "," + etl.OPERATIONS_TABLE,
+        sqlite_database="wellbeing_interventions,company_monthly_operations",
     )
 
 
@@ -519,9 +519,9 @@ def filter_options(spark, base):
 
 
 def report_bundle(spark, base):
-    """Row counts of the fourteen report datasets for the standard view."""
+    """Row counts of the fourteen datasets of the report as it opens, without filters."""
     t = _t(spark, base)
-    return _bundle(_enriched(spark, base), t.interventions, t.operations, **STANDARD_VIEW)
+    return _bundle(_enriched(spark, base), t.interventions, t.operations)
 
 
 def kpi_filter_cube(spark, base):

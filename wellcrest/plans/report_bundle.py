@@ -43,36 +43,36 @@ def report_datasets(
 ) -> tuple[dict[str, DataFrame], Persisted]:
     """Named datasets of the report and a handle on what they share.
 
-    The view and the company rollup are persisted once and reused by the
-    datasets that need them; the caller releases them with the handle's
-    ``unpersist``.
+    The view is read once for all grouped datasets: they are merged from its persisted
+    summary. Only the sample of respondents reads it again. The caller releases what
+    is shared with the handle's ``unpersist``.
     """
     view = R.filter_view(enriched, interventions, company_size, job_role, work_mode, country, burnout_level,
                          intervention_status)
-    view = view.persist(StorageLevel.MEMORY_AND_DISK)
-    rollup = R.company_rollup(view).persist(StorageLevel.MEMORY_AND_DISK)
-    profile = R.company_profile(view, rollup)
-    pressure = R.role_mode_pressure(view)
+    summary = R.summarise(view).persist(StorageLevel.MEMORY_AND_DISK)
+    companies, staff = summary.where("per_company"), summary.where("not per_company")
+    rollup = R.company_rollup(companies).persist(StorageLevel.MEMORY_AND_DISK)
+    profile = R.company_profile(companies, rollup)
     ds = {
-        "kpis": R.kpis(view, rollup),
-        "map_points": R.map_points(view, profile),
-        "response_gap": R.response_gap(view, rollup),
-        "monthly_trend_long": R.monthly_trend_long(R.monthly_trend(R.scope_operations_to_view(operations, view))),
-        "investment_coverage": R.investment_coverage(view, rollup),
-        "role_risk": R.role_risk(view),
-        "risk_drivers": R.risk_drivers(view),
-        "action_mix": R.action_mix(R.scope_interventions_to_view(interventions, view, intervention_status)),
+        "kpis": R.kpis(staff, rollup),
+        "map_points": R.map_points(companies, profile),
+        "response_gap": R.response_gap(staff, rollup),
+        "monthly_trend_long": R.monthly_trend_long(R.monthly_trend(R.scope_operations_to_view(operations, companies))),
+        "investment_coverage": R.investment_coverage(staff, rollup),
+        "role_risk": R.role_risk(staff),
+        "risk_drivers": R.risk_drivers(staff),
+        "action_mix": R.action_mix(R.scope_interventions_to_view(interventions, companies, intervention_status)),
         "top_risk_companies": R.top_risk_companies(profile),
-        "experience_risk": R.experience_risk(view),
-        "role_mode_matrix": R.role_mode_matrix(view, pressure),
-        "recovery_profile": R.recovery_profile(view),
+        "experience_risk": R.experience_risk(staff),
+        "role_mode_matrix": R.role_mode_matrix(staff),
+        "recovery_profile": R.recovery_profile(companies),
         "stress_sample": R.stress_sample(view),
         "executive_table": R.executive_table(profile),
     }
-    if view.isEmpty():
+    if summary.isEmpty():
         # An empty view yields one row of zero KPIs and empty datasets with their usual columns.
         ds = {k: (v if k == "kpis" else v.limit(0)) for k, v in ds.items()}
-    return ds, Persisted(view, rollup)
+    return ds, Persisted(summary, rollup)
 
 
 def report_bundle(enriched: DataFrame, interventions: DataFrame, operations: DataFrame, **filters) -> DataFrame:
@@ -80,7 +80,7 @@ def report_bundle(enriched: DataFrame, interventions: DataFrame, operations: Dat
     ds, view = report_datasets(enriched, interventions, operations, **filters)
     spark = enriched.sparkSession
     try:
-        # the datasets share the persisted view; their counts run side by side
+        # the datasets share the persisted summary; their counts run side by side
         counts = run_concurrently([lambda df=ds[name]: df.count() for name in DATASETS])
         rows = [(name, int(n)) for name, n in zip(DATASETS, counts)]
     finally:

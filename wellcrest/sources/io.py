@@ -21,9 +21,9 @@ from wellcrest.functions import vocab
 from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_FIELDS
 
 MISSING_TOKENS = ["NA", "None", "null", "nan", ""]
-COMMIT_PREFIX = "_COMMITTED-"
-# What stands for null in the CSV outputs.
-NULL_TOKEN = "\\N"
+COMMIT_PREFIX, PENDING_PREFIX = "_COMMITTED-", "_PENDING-"
+# What stands for null in the CSV outputs. Texts that look like it get one more mark behind them.
+NULL_TOKEN, TEXT_MARK = "\\N", "~"
 
 
 # ---------------------------------------------------------------- file system
@@ -49,6 +49,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -65,8 +75,15 @@ def new_run(out_dir: str) -> tuple[str, str]:
 
 
 def commit_run(spark: SparkSession, out_dir: str, run_id: str, manifest: dict) -> None:
-    """Publish a completely written run by creating its commit marker."""
-    write_text(spark, f"{out_dir.rstrip('/')}/{COMMIT_PREFIX}{run_id}", json.dumps(manifest, sort_keys=True))
+    """Publish a completely written run by creating its commit marker.
+
+    The marker gets its name only when it is complete, so readers never see half of it.
+    """
+    pending, final = (f"{out_dir.rstrip('/')}/{prefix}{run_id}" for prefix in (PENDING_PREFIX, COMMIT_PREFIX))
+    write_text(spark, pending, json.dumps(manifest, sort_keys=True))
+    fs, source = _fs(spark, pending)
+    if not fs.rename(source, _fs(spark, final)[1]):
+        raise OSError(f"could not publish {final}")
 
 
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:
@@ -140,17 +157,14 @@ def scan_survey_csv(spark: SparkSession, path: str, extras: dict[str, str] | Non
 def scan_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivered catalogue from JSON array files; keep the 12 catalogue columns.
 
-    Extra keys are dropped and absent keys read as null.
+    Extra keys are dropped. A key that some records lack reads as null there; one that no
+    record has is left out, so that the check of required columns can name it.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    return (
-        spark.read.schema(CATALOG_SCHEMA)
-        .option("multiLine", True)
-        .option("recursiveFileLookup", True)
-        .json(path)
-        .select(*vocab.CATALOG_COLUMNS)
-    )
+    files = spark.read.option("multiLine", True).option("recursiveFileLookup", True)
+    keys = set(files.option("primitivesAsString", True).json(path).columns)
+    return files.schema(CATALOG_SCHEMA).json(path).select(*[c for c in vocab.CATALOG_COLUMNS if c in keys])
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -162,6 +176,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
             c = F.col(f"`{f.name}`")
             if isinstance(f.dataType, T.TimestampType):
                 cols.append(F.to_timestamp(c).alias(f.name))
+            elif isinstance(f.dataType, T.StringType):
+                marked = c.rlike(rf"^\\N{TEXT_MARK}+$")
+                cols.append(F.when(marked, F.substring(c, F.lit(1), F.char_length(c) - 1)).otherwise(c).alias(f.name))
             else:
                 cols.append(c.cast(f.dataType).alias(f.name))
         else:
@@ -177,8 +194,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     Timestamps are written as ISO-8601 UTC text and nulls as ``NULL_TOKEN``, so
     that they and empty strings read back exactly.
     """
+    texts = {
+        f.name: F.when(F.col(f"`{f.name}`").rlike(rf"^\\N{TEXT_MARK}*$"), F.concat(F.col(f"`{f.name}`"), F.lit(TEXT_MARK))).otherwise(F.col(f"`{f.name}`"))
+        for f in df.schema if isinstance(f.dataType, T.StringType)
+    }
     (
-        df.write.mode("errorifexists")
+        df.withColumns(texts).write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -192,19 +213,3 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_json_object(df: DataFrame, path: str) -> None:
     """Write a one-row DataFrame as a single JSON object file (nulls kept)."""
     df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
-
-
-def replace_bucketed_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, int, list[str]]]) -> None:
-    """Store frames as tables (name: frame, path, buckets, sort columns), bucketed by the first sort column.
-
-    All frames are written under passing names first. Only when every one is
-    complete do they take over their names, so a failed write leaves all the
-    earlier tables as they were. Files of earlier tables stay in place.
-    """
-    passing = {name: f"{name}_{uuid.uuid4().hex[:12]}" for name in tables}
-    for name, (df, path, buckets, sort) in tables.items():
-        dealt = df.repartition(buckets, sort[0])  # one file per bucket
-        dealt.write.option("path", path).bucketBy(buckets, sort[0]).sortBy(*sort).saveAsTable(passing[name])
-    for name in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {passing[name]} RENAME TO {name}")
