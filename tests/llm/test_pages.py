@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 from wellcrest.llm import html_text, rows, url_filter
 
@@ -57,6 +58,29 @@ def test_unwanted_parts_go():
     assert html_text.main_text(page) == f"Title & more\n{LONG}\nShort.\nOne\nTwo\n{LONG}"
 
 
+def test_elements_end_where_the_next_begins():
+    items = "<ul><li class='share'>Tweet<li>Real item one<li>Real item two<ul><li>Inner</ul></ul>"
+    cells = "<table><tr class='ads'><td>Buy<td>Now<tr><td class='share'>Tweet<td>Cell<th>Head</table>"
+    terms = "<dl><dt class='menu'>Gone<dd>Kept<dt>Term</dl>"
+    page = f"<main><p>{LONG}</p>{items}{cells}{terms}</main>"
+    assert html_text.main_text(page).split("\n") == [LONG, "Real item one", "Real item two", "Inner", "Cell", "Head", "Kept", "Term"]
+
+
+def test_all_articles_and_only_main():
+    second = "<article><p>Short second one.</p></article>"
+    links = "<article><a href='/1'>Another page</a></article>"
+    assert html_text.main_text(f"<article><p>{LONG}</p></article>{second}{links}") == f"{LONG}\nShort second one."
+    outside = f"<div><p>{LONG} Outside.</p></div>"
+    assert html_text.main_text(f"{outside}<main><p>{LONG}</p><p>End.</p></main>{outside}") == f"{LONG}\nEnd."
+
+
+def test_time_grows_with_the_page_alone():
+    started = time.process_time()
+    for part in ("<li>item number one", "<span>word ", "<b><i>x</b>", "<div>text ", "<td>cell ", "</p><p>para "):
+        assert "x" in html_text.main_text(f"<main><p>x {LONG}</p>{part * 100_000}")
+    assert time.process_time() - started < 60
+
+
 def test_pages_without_landmarks_and_odd_pages():
     plain = f'<div><a href="1">One</a> <a href="2">Two</a></div><div><h2>Head</h2><p>{LONG}</p><p>Yes.</p></div><div><a href="3">More</a></div>'
     assert html_text.main_text(plain) == f"Head\n{LONG}\nYes."

@@ -2,21 +2,25 @@
 
 A streaming parser turns a page into lines, one per block element. Each line has
 a ratio of text outside links to tags. The ratios are smoothed with a Gaussian,
-and lines above a threshold mark the containers that hold the article. All lines
-of these containers are returned, so that short paragraphs stay. On pages without
-an article or main element, so is all else in the innermost container around them,
-short sections and table cells included. If that is the whole page, parts that hold
-only links before or after the marked lines are menus and go.
+and lines above a threshold mark where the article is. If that is in main elements,
+their whole text is returned, else that of all article elements; those with nothing
+but links are lists of other pages and don't count. On pages without either, so is all
+in the innermost container around the marked lines, short sections and table cells
+included. If that is the whole page, parts that hold only links before or after the
+marked lines are menus and go.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments count as no text at all, by their element or by a class, id or
 role that names them. Inside an article only a whole such name counts, as its own
-parts may be about searching or social matters. A null, empty or text-free page gives an empty string.
+parts may be about searching or social matters. A header counts as unwanted inside an
+article too, also where it holds the title. Elements whose end tag may be left out, such
+as list items and table cells, end where the next one begins. A null, empty or text-free page gives an empty string.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -47,6 +51,13 @@ NAMES = re.compile(rf"(?<![a-z]){WORDS}(?![a-z])")
 PART = r"(area|articles|bar|block|body|box|buttons?|container|content|form|icons|inner|items|links|list|posts?|section|signup|thread|wrapper)"
 WHOLE_NAME = re.compile(rf"({PART}[-_]+)*{WORDS}([-_]+({WORDS}|{PART}))*")
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end where another begins: what a start tag closes, and around what it doesn't look further.
+CELLS, ROWS, PARTS = {"td", "th"}, {"td", "th", "tr"}, {"td", "th", "tr", "tbody", "tfoot", "thead"}
+ENDS = {
+    "li": ({"li"}, {"menu", "ol", "ul"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"}),
+    "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": (ROWS, {"table"}),
+    "tbody": (PARTS, {"table"}), "tfoot": (PARTS, {"table"}), "thead": (PARTS, {"table"}),
+}
 #: A wrapper may say what it contains, as in "has-sidebar".
 CONTAINS = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S+")
 #: Weights of the lines up to two places away.
@@ -75,10 +86,12 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, unwanted, container
         self.lines: list[tuple[str, float, int, bool]] = []
+        self.at: dict[str, list[int]] = defaultdict(list)  # places of the open elements by name
         self.around = {0: 0}  # the next outer container of each
-        self.whole_page, self.landmarks, self.prose = {0}, False, False
+        self.whole_page, self.prose = {0}, False
+        self.landmarks: dict[str, set[int]] = {"main": set(), "article": set()}
         self.text: list[str] = []
-        self.linked = self.tags = self.links = self.containers = 0
+        self.linked = self.tags = self.containers = 0
 
     def end_line(self):
         text = " ".join("".join(self.text).split())
@@ -87,20 +100,26 @@ class Lines(HTMLParser):
             self.lines.append((text, ratio, self.open[-1][2], self.prose))
         self.text, self.linked, self.tags, self.prose = [], 0, 0, False
 
-    def leave(self, tag: str, within: set[str]):
-        """Close the innermost open ``tag``, unless an element of ``within`` lies between."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[k:])
-                del self.open[k:]
-                return
-            if self.open[k][0] in within:
+    def innermost(self, tags: set[str]) -> int:
+        """The place of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self.at[t][-1] for t in tags if self.at[t]), default=0)
+
+    def leave(self, tags: set[str], within: set[str], outermost: bool = False):
+        """Close the innermost open element of ``tags`` (or all of them) inside the innermost one of ``within``."""
+        limit = self.innermost(within - tags)
+        while (k := self.innermost(tags)) > limit:
+            for tag, *_ in self.open[k:]:
+                self.at[tag].pop()
+            del self.open[k:]
+            if not outermost:
                 return
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
-            self.leave("p", CONTAINERS)
+            self.leave({"p"}, CONTAINERS)
+        if tag in ENDS:
+            self.leave(*ENDS[tag], outermost=True)
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
@@ -108,17 +127,18 @@ class Lines(HTMLParser):
             return
         _, unwanted, container = self.open[-1]
         hidden = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-        inside = any(x[0] in ("article", "main") for x in self.open)
+        inside = bool(self.at["article"] or self.at["main"])
         if tag not in ("html", "body", "main"):
             unwanted |= tag in UNWANTED or hidden or _named_unwanted(tag, attrs, inside)
         if tag in CONTAINERS and not inside:
             self.containers += 1
             self.around[self.containers] = container
             container = self.containers
-            self.landmarks |= tag in ("article", "main") and not unwanted
+            if tag in self.landmarks and not unwanted:
+                self.landmarks[tag].add(container)
             if tag == "body":
                 self.whole_page.add(container)
-        self.links += tag == "a"
+        self.at[tag].append(len(self.open))
         self.open.append((tag, unwanted, container))
 
     def handle_startendtag(self, tag, attrs):
@@ -130,13 +150,13 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        self.leave(tag, set() if tag in BLOCKS else BLOCKS)
+        self.leave({tag}, set() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data):
         if not self.open[-1][1]:
             self.text.append(data)
-            self.linked += len(data) if self.links else 0
-            self.prose |= not self.links and any(map(str.isalnum, data))
+            self.linked += len(data) if self.at["a"] else 0
+            self.prose |= not self.at["a"] and any(map(str.isalnum, data))
 
 
 def _article_lines(parser: Lines, marked: list[int]) -> set[int]:
@@ -171,11 +191,14 @@ def main_text(html: str | None) -> str:
     least = min(smooth.std(), smooth.max() / 2)
     marked = [i for i, text in enumerate(texts) if text and smooth[i] >= least]
     prose = [i for i in marked if outside[i]]
-    if prose and not parser.landmarks:
+    written = {c for c, words in zip(containers, outside) if words}
+    holders = {containers[i] for i in marked}
+    landmark = next((found for found in parser.landmarks.values() if found & holders), None)
+    if landmark is None and prose:
         wanted = _article_lines(parser, prose)
     else:
-        found = {containers[i] for i in marked}
-        wanted = {i for i, c in enumerate(containers) if c in found}
+        holders = landmark & (written or holders) if landmark else holders
+        wanted = {i for i, c in enumerate(containers) if c in holders}
     return "\n".join(text for i, text in enumerate(texts) if text and i in wanted)
 
 
