@@ -86,7 +86,7 @@ def expected_copies(docs):
 
 def test_exact_copies_match_brute_force(spark, data_root):
     docs = rows.table(spark, f"{data_root}/odd", "documents").select("doc_id", "text")
-    got = exact_dedup.deduplicate(docs, exact_dedup.DigestIndex(spark, exact_dedup.fresh_path(spark, "index"), 4))
+    got = exact_dedup.deduplicate(docs, exact_dedup.DigestIndex(spark, exact_dedup.fresh_path(spark, "index"), 4), "one")
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.digest) for r in got.collect()} == expected_copies([tuple(r) for r in docs.collect()])
 
 
@@ -94,15 +94,39 @@ def test_digest_index_remembers_earlier_batches(spark):
     path = exact_dedup.fresh_path(spark, "index")
     first = spark.createDataFrame([(4, "a b", "", 0), (2, "ab", "", 0), (3, None, "", 0), (9, " ", "", 0), (None, "z", "", 0)], DOCS)
     second = spark.createDataFrame([(1, "a\nb", "", 0), (5, "new", "", 0), (5, "new", "", 0)], DOCS)
-    got = {r.doc_id: (r.keep_id, r.kept) for r in exact_dedup.deduplicate(first, exact_dedup.DigestIndex(spark, path, 4)).collect()}
+    got = {r.doc_id: (r.keep_id, r.kept) for r in exact_dedup.deduplicate(first, exact_dedup.DigestIndex(spark, path, 4), "one").collect()}
     assert got == {4: (4, True), 2: (4, False), 3: (9, False), 9: (9, True), None: (None, True)}
-    again = exact_dedup.deduplicate(second, exact_dedup.DigestIndex(spark, path, 4)).collect()
+    again = exact_dedup.deduplicate(second, exact_dedup.DigestIndex(spark, path, 4), "two").collect()
     assert sorted((r.doc_id, r.keep_id, r.kept) for r in again) == [(1, 4, False), (5, 5, False), (5, 5, True)]
-    assert exact_dedup.deduplicate(second, exact_dedup.DigestIndex(spark, path, 4)).where("kept").count() == 0
-    assert exact_dedup.deduplicate(first.limit(0), exact_dedup.DigestIndex(spark, path, 4)).count() == 0
+    assert exact_dedup.deduplicate(second, exact_dedup.DigestIndex(spark, path, 4), "three").where("kept").count() == 0
+    assert exact_dedup.deduplicate(first.limit(0), exact_dedup.DigestIndex(spark, path, 4), "four").count() == 0
     assert exact_dedup.drop_copies(first).columns == first.columns
 
 
+def test_batch_run_again_keeps_the_same_texts(spark, monkeypatch):
+    path = exact_dedup.fresh_path(spark, "index")
+    first = spark.createDataFrame([(4, "a b", "", 0), (2, "c", "", 0)], DOCS)
+    second = spark.createDataFrame([(1, "a\nb", "", 0), (5, "new", "", 0), (6, "n ew", "", 0)], DOCS)
+
+    def run(docs, batch):
+        index = exact_dedup.DigestIndex(spark, path, 4)
+        return sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.deduplicate(docs, index, batch).collect())
+
+    before = run(first, "one")
+    append = exact_dedup.DigestIndex.append
+
+    def stops(index, entries):
+        append(index, entries)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(exact_dedup.DigestIndex, "append", stops)
+        run(second, "two")
+    assert run(second, "two") == [(1, 4, 1, False), (5, 6, 2, False), (6, 6, 2, True)]
+    assert run(first, "one") == before == [(2, 2, 1, True), (4, 4, 1, True)]
+    assert exact_dedup.DigestIndex(spark, path, 4).read().count() == 3
+
+
 def test_index_is_read_without_a_shuffle(spark):
     index = exact_dedup.DigestIndex(spark, exact_dedup.fresh_path(spark, "index"), 4)
     new = spark.createDataFrame([("x",)], "digest string").hint("merge")

@@ -4,6 +4,10 @@ The index is a Parquet table bucketed and sorted by digest. A new batch is
 reduced to one row per digest, anti-joined with the index (a sort-merge join
 that reads the index without a shuffle), and what is new is appended.
 
+The caller names each batch. A batch that is run again under its name, for example
+after a stop, is judged as if it had left nothing in the index, so it keeps the same
+texts; nothing is entered twice.
+
 Texts are equal when they agree after every space, tab and line break is
 deleted; a null text equals the empty one. Of the equal texts of the batch that
 first brings them, the row with the most code points stays, then the smallest
@@ -52,14 +56,13 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Decide every row of a batch and add its new texts to the index.
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Decide every row of the batch named ``batch`` and add its new texts to the index.
 
     Returns per row: row (its place), doc_id, keep_id (the id that stands for
     the text in the index), group_size (equal texts in this batch), kept,
     digest. An empty batch leaves the index as it is.
     """
-    batch = uuid.uuid4().hex
     text = F.col(f"doc.{text_col}")
     seen = materialise(
         rows.keyed(docs).select(
@@ -70,16 +73,17 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     )
     first = F.struct((-F.col("length")).alias("l"), F.col("doc_id").isNull().alias("n"), "doc_id", "row")
     groups = seen.groupBy("digest").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size"))
-    new = groups.hint("merge").join(index.read().select("digest"), "digest", "left_anti")
-    index.append(new.select("digest", F.col("first.doc_id").alias("keep_id"), F.lit(batch).alias("batch")))
+    earlier = index.read().where(F.col("batch") != batch).select("digest", F.lit(True).alias("known"), F.col("keep_id").alias("known_id"))
     # Stored, so that the join below can split the rows of one very common text.
     decided = materialise(
-        groups.join(index.read(), "digest").select(
-            "digest", "keep_id", "group_size",
-            F.when(F.col("batch") == batch, F.col("first.row")).alias("keep_row"),
+        groups.hint("merge").join(earlier, "digest", "left").select(
+            "digest", F.when(F.col("known"), F.col("known_id")).otherwise(F.col("first.doc_id")).alias("keep_id"), "group_size",
+            F.when(F.col("known").isNull(), F.col("first.row")).alias("keep_row"),
         ),
         "decided",
     )
+    new = decided.where("keep_row is not null").hint("merge").join(index.read().select("digest"), "digest", "left_anti")
+    index.append(new.select("digest", "keep_id", F.lit(batch).alias("batch")))
     return seen.join(decided, "digest").select(
         "row", "doc_id", "keep_id", "group_size",
         F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"), "digest",
@@ -89,7 +93,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays, from a fresh index."""
     index = DigestIndex(spark, fresh_path(spark, "digest-index"))
-    return deduplicate(rows.table(spark, folder, "documents"), index).select(
+    return deduplicate(rows.table(spark, folder, "documents"), index, "documents").select(
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
 
@@ -97,4 +101,4 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, columns unchanged."""
     index = DigestIndex(docs.sparkSession, fresh_path(docs.sparkSession, "digest-index"))
-    return rows.keep_rows(docs, deduplicate(docs, index).where("kept"))
+    return rows.keep_rows(docs, deduplicate(docs, index, "documents").where("kept"))
