@@ -35,7 +35,7 @@ def test_boilerplate_goes_and_copies_stay(spark):
     # Made-up texts: a notice under many different lines, and one text copied many times.
     notice = " ".join(f"notice{i}" for i in range(300))
     article = "\n".join(" ".join(f"w{k}x{i}" for i in range(30)) for k in range(4))
-    many = quality_rules.MAX_DOCUMENTS + 20
+    many = 120
     docs = [(i, f"{' '.join(f'own{i}y{k}' for k in range(10))}\n{notice.upper() if i % 2 else notice}", "en", "s", "") for i in range(many)]
     docs += [(1000 + i, article, "en", "s", "") for i in range(2 * many)] + [(5000, notice, "en", None, "")]
     given = spark.createDataFrame(docs, DOCS)
@@ -50,7 +50,7 @@ def test_boilerplate_lines_leave_kept_texts(spark):
     def own(i, part):
         return " ".join(f"{part}{i}w{k}" for k in range(40))
 
-    many = quality_rules.MAX_DOCUMENTS + 20
+    many = 120
     docs = [(i, f"{own(i, 'a')}\n\n Accept  all cookies\n{own(i, 'b')}\naccept all cookies", 7) for i in range(many)]
     docs.append((many, f"{own(many, 'a')}\n \n{own(many, 'b')}\n", 7))
     given = spark.createDataFrame(docs, "doc_id long, text string, n_chars int").selectExpr("*", "'s' source")
@@ -62,12 +62,35 @@ def test_boilerplate_lines_leave_kept_texts(spark):
         assert got[i].text == f"{own(i, 'a')}\n\n{own(i, 'b')}" and got[i].n_chars == len(got[i].text)
 
 
+def test_short_lines_stay_in_kept_texts(spark):
+    # Made-up, code-like texts under a common notice; the closing braces and the heading stand in all of them.
+    def own(i, part):
+        return "\n".join(" ".join(f"{part}{i}w{k}x{j}" for k in range(12)) + " {" for j in range(2)) + "\n  }\n}"
+
+    body = {i: f"{own(i, 'a')}\nUsage\n{own(i, 'b')}" for i in range(200)}
+    docs = [(i, f"All rights of this text reserved\n{text}", "h") for i, text in body.items()]
+    kept = quality_rules.drop_rejected(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == body
+
+
+def test_same_share_is_boilerplate_on_any_host(spark):
+    # Made-up hosts of 500 and 20,000 documents; one notice stands in 3 % of each, another line in 1 %.
+    def text(host, i):
+        lines = [f"{host} own{i} a{i} b{i} c{i}", "this is a notice"] if i % 100 < 3 else [f"{host} own{i} a{i} b{i} c{i}"]
+        return "\n".join([*lines, *(["seen now and then"] if i % 100 == 50 else []), f"{host} end{i} d{i} e{i} f{i}"])
+
+    docs = [(i, text(host, i), host) for host, n in (("small", 500), ("large", 20_000)) for i in range(n)]
+    judged = quality_rules.judge(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    counts = judged.where("boilerplate_words > 0").groupBy("boilerplate_words").count().collect()
+    assert [tuple(r) for r in counts] == [(4, 15 + 600)]
+
+
 def test_long_notices_go_and_near_copies_stay(spark):
     # Made-up texts: a notice of many lines above or below an own line, and one text with a word changed in each copy.
     def line(name, n=20):
         return [f"{name}w{k}" for k in range(n)]
 
-    many = quality_rules.MAX_DOCUMENTS + 50
+    many = 150
     notice = "\n".join(" ".join(line(f"notice{k}")) for k in range(8))
     docs = [(i, "\n".join([" ".join(line(f"own{i}")), notice][:: 1 if i % 2 else -1])) for i in range(many)]
     for i in range(many):

@@ -3,7 +3,9 @@
 Each line is normalised and hashed, and the distinct documents that hold it are
 counted per host. A line above the limit is boilerplate and is taken out of its
 documents; a document of which too little is left is rejected. The limit is a share
-of the host's documents, so that small hosts have boilerplate too.
+of the host's documents, so that the same boilerplate is found on hosts of any size.
+Lines of few words, such as a closing brace or a short heading, are part of ordinary
+text however often they stand there, and are never taken out.
 
 Copies of a document repeat its lines without making them boilerplate. So a line
 must also stand in many different surroundings: in copies they stay the same. They
@@ -30,17 +32,16 @@ from pyspark.sql.types import StringType
 from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows, text_arrays
 
-#: A line in more than this share of one host's documents is boilerplate, where the
-#: share counts as MIN_DOCUMENTS at least and as MAX_DOCUMENTS at most,
-HOST_SHARE, MIN_DOCUMENTS, MAX_DOCUMENTS = 0.02, 10, 100
-#: if at least this share of its surroundings differ.
-MIN_CONTEXTS = 0.5
+#: A line in more than this share of one host's documents, and in more than so many, is boilerplate,
+HOST_SHARE, MIN_DOCUMENTS = 0.02, 10
+#: if at least this share of its surroundings differ, and if it has so many words with a letter.
+MIN_CONTEXTS, MIN_LINE_WORDS = 0.5, 3
 #: A document is rejected when boilerplate makes up more than this share of its words.
 MAX_BOILERPLATE = 0.8
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-LINE = pa.struct([("line", pa.int64()), ("sketch", pa.int64()), ("words", pa.int32()), ("places", pa.list_(pa.int32()))])
+LINE = pa.struct([("line", pa.int64()), ("sketch", pa.int64()), ("words", pa.int32()), ("notice", pa.bool_()), ("places", pa.list_(pa.int32()))])
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -63,7 +64,8 @@ def _lines(text: str) -> tuple[int, list[dict]]:
     out = {}
     for i, line in enumerate(normal):
         if line not in out:
-            out[line] = {"line": _hash(line), "sketch": _sketch(line), "words": 0, "places": []}
+            notice = sum(any(map(str.isalpha, w)) for w in line.split(" ")) >= MIN_LINE_WORDS
+            out[line] = {"line": _hash(line), "sketch": _sketch(line), "words": 0, "notice": notice, "places": []}
         out[line]["words"] += line.count(" ") + 1
         out[line]["places"].append(numbered[i][0])
     return len(numbered) - len({line for _, line in numbered}), list(out.values())
@@ -123,7 +125,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
         F.col(f"doc.{text_col}").alias("text"),
     )
     return source.mapInArrow(
-        run, f"row long, doc_id long, host string, {', '.join(f'{c} long' for c in BASE)}, lines array<struct<line:long,sketch:long,words:int,places:array<int>>>"
+        run, f"row long, doc_id long, host string, {', '.join(f'{c} long' for c in BASE)}, "
+        "lines array<struct<line:long,sketch:long,words:int,notice:boolean,places:array<int>>>"
     )
 
 
@@ -132,7 +135,7 @@ def _surrounded(lines: DataFrame, common: DataFrame) -> DataFrame:
     known = F.col("common").isNotNull()
     marked = lines.join(common.withColumn("common", F.lit(True)), ["host", "line"], "left").select(
         "row", F.col("places")[0].alias("place"), F.when(~known, F.col("sketch")).alias("sketch"),
-        F.when(known, F.struct("host", "line", "words", "places")).alias("found"),
+        F.when(known, F.struct("host", "line", "words", "notice", "places")).alias("found"),
     )
     down, up = (
         Window.partitionBy("row").orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("place"), F.desc("place"))
@@ -160,16 +163,15 @@ def judge(docs: DataFrame) -> DataFrame:
     measured = materialise(measure(docs), "line-measures")
     host = F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host")
     lines = measured.select("row", host, F.inline("lines"))
-    share = F.least(F.lit(MAX_DOCUMENTS), HOST_SHARE * F.count(F.lit(1)))
     common = materialise(
         lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > MIN_DOCUMENTS)
-        .join(measured.groupBy(host).agg(share.alias("share")), "host")
+        .join(measured.groupBy(host).agg((HOST_SHARE * F.count(F.lit(1))).alias("share")), "host")
         .where(F.col("documents") > F.col("share")).select("host", "line"),
         "common-lines",
     )
     found = materialise(_surrounded(lines, common), "surrounded-lines")
     frequent = materialise(_boilerplate(found), "frequent-lines")
-    removed = found.join(frequent, ["host", "line"]).groupBy("row").agg(
+    removed = found.where("notice").join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("places")
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
