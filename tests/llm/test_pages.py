@@ -22,6 +22,7 @@ def test_url_rules_match_brute_force(spark, data_root):
     odd = [
         None, "", "example.com/en/", "https://WWW.Example.com/en/a?b=/es/", "http://example.com", "http://a.example.com/en", "://net/es/x#/fr/",
         "http://badexample.com/en/1", "http://x.net/fr/../es/", "ftp://É.com//en/", "http://com/", "http://a.b://net/es/", "http://net?/es/", "http://a.com/x\ny",
+        "http://a.net/fr/" + "x/" * 50_000, "http://" + "a." * 50_000 + "com/en/",
     ]
     pages = rows.table(spark, f"{data_root}/sf0.01", "pages").select("url").unionByName(spark.createDataFrame([(u,) for u in [*odd, odd[3]]], "url string"))
     rules = spark.createDataFrame([*url_filter.RULES.items(), (None, "block"), ("com/", None)], "rule string, verdict string")
@@ -31,6 +32,16 @@ def test_url_rules_match_brute_force(spark, data_root):
         assert (r.host, r.path, r.rule, r.verdict) == judged_by_hand(r.url), r.url
 
 
+def test_rules_of_any_depth(spark):
+    rules = {"b.com/x/y/": "block", "a.b.com/x/": "allow", "b.com/x/y/z": "allow", "b.com": "block", "com/": "allow"}
+    urls = ["http://a.b.com/x/y/z", "http://b.com/x/y/z?q", "http://b.com/x/y/", "http://b.com", "http://c.a.b.com/x/", "http://b.com/y"]
+    found = url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame([*rules.items()], "rule string, verdict string"))
+    assert {r.url: r.rule for r in found.collect()} == dict(zip(urls, ["b.com/x/y/z", "b.com/x/y/z", "b.com/x/y/", "b.com", "a.b.com/x/", "com/"]))
+    pages = spark.createDataFrame([("http://a.com/",)], "url string")
+    assert url_filter.judge(pages, found.select("rule", "verdict").limit(0)).first().verdict == "allow"
+    assert url_filter.judge(pages.limit(0), found.select("rule", "verdict")).collect() == []
+
+
 def test_url_rules_stay_in_the_engine(spark, data_root):
     plan = url_filter.page_verdicts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

@@ -1,10 +1,11 @@
 """URL rules matched by host suffix and path prefix.
 
-Every URL is expanded into the expressions a rule could be written as: each
-suffix of its host joined with each prefix of its path that ends in a slash, and
-with the whole path. Expressions meet the rules in an equi-join on a short prefix
+Every URL is expanded into the expressions a rule could be written as: suffixes of
+its host joined with prefixes of its path that end in a slash, and with the whole
+path. Only suffixes and prefixes of as many parts as some rule has are built, so a long
+URL costs no more than its length. Expressions meet the rules in an equi-join on a short prefix
 of their SHA-256 digest; the full digests then confirm the match, and the longest
-rule decides.
+rule decides, of equally long ones the last in code-point order.
 
 A rule's path ends in a slash or is a whole path. A URL that is null or has no
 "://" has an empty host and path and fits no rule.
@@ -40,14 +41,28 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def expressions(host_col: Column, path_col: Column) -> Column:
-    """Every host suffix joined with every path prefix, without repeats."""
-    labels = F.split(host_col, r"\.", -1)
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.split(path_col, "/", -1)
+def occurrences(text: Column, sign: str) -> Column:
+    """How often the single character ``sign`` stands in ``text``."""
+    return F.char_length(text) - F.char_length(F.replace(text, F.lit(sign), F.lit("")))
+
+
+def depths(rules: DataFrame) -> DataFrame:
+    """One row: the distinct numbers of host labels and of slashes that ``rules`` have."""
+    host_part = F.substring_index("rule", "/", 1)
+    slashes = occurrences(F.col("rule"), "/")
+    return rules.agg(
+        F.collect_set(occurrences(host_part, ".") + 1).alias("labels"), F.collect_set(F.when(slashes > 0, slashes)).alias("slashes")
+    )
+
+
+def expressions(host_col: Column, path_col: Column, labels: Column, slashes: Column) -> Column:
+    """Host suffixes of so many ``labels`` joined with path prefixes of so many ``slashes`` and the whole path."""
+    def part(text: Column, sign: str, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(sign), count)
+
+    hosts = F.transform(F.filter(labels, lambda n: n <= occurrences(host_col, ".") + 1), lambda n: part(host_col, ".", -n))
     folders = F.transform(
-        F.slice(F.sequence(F.lit(0), F.size(steps) - 1), 2, F.size(steps)),
-        lambda i: F.concat(F.array_join(F.slice(steps, F.lit(1), i), "/"), F.lit("/")),
+        F.filter(slashes, lambda n: n <= occurrences(path_col, "/")), lambda n: F.concat(part(path_col, "/", n), F.lit("/"))
     )
     paths = F.array_union(folders, F.array(path_col))
     return F.array_distinct(F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p)))))
@@ -57,22 +72,21 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow", url_col: st
     """``urls`` with host, path, rule (null if none fits) and verdict.
 
     ``rules`` has rule and verdict; rows with a null in either are ignored, and of
-    a repeated rule the smallest verdict counts. Rules of equal length cannot fit
-    one URL. Repeated rows all stay.
+    a repeated rule the smallest verdict counts. Repeated rows all stay.
     """
     split = urls.select(
         F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
         host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"),
     )
+    rules = rules.where("rule is not null and verdict is not null")
     asked = (
-        split.where("host <> ''")
-        .select("row", F.explode(expressions(F.col("host"), F.col("path"))).alias("expression"))
+        split.where("host <> ''").crossJoin(F.broadcast(depths(rules)))
+        .select("row", F.explode(expressions(*map(F.col, ("host", "path", "labels", "slashes")))).alias("expression"))
         .select("row", F.sha2(F.encode("expression", "UTF-8"), 256).alias("asked"))
         .withColumn("short", F.substring("asked", 1, PREFIX_DIGITS))
     )
     listed = (
-        rules.where("rule is not null and verdict is not null")
-        .groupBy("rule").agg(F.min("verdict").alias("verdict"))
+        rules.groupBy("rule").agg(F.min("verdict").alias("verdict"))
         .withColumn("listed", F.sha2(F.encode("rule", "UTF-8"), 256))
         .withColumn("short", F.substring("listed", 1, PREFIX_DIGITS))
     )
