@@ -114,7 +114,8 @@ def test_classifier_on_held_out_labels(spark, data_root):
     model = quality_classifier.fit(docs, labels.where("doc_id % 2 = 0"))
     got = quality_classifier.score(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     good, bad = got[got.quality == 1], got[got.quality == 0]
-    assert good.kept.mean() > 0.99 and bad.kept.mean() < 0.25
+    assert good.kept.mean() > 0.99 and bad.kept.mean() < 0.08
+    print(f"kept: {good.kept.mean():.4f} of good, {bad.kept.mean():.4f} of bad documents")
     ranks = np.concatenate([good.quality_score, bad.quality_score]).argsort().argsort()
     assert (ranks[: len(good)].mean() - (len(good) - 1) / 2) / len(bad) > 0.95  # area under the curve
 

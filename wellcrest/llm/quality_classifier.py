@@ -6,8 +6,9 @@ unlabelled documents it is surest of for the other. Held-out labels then
 calibrate both, weigh them against each other and set the cut, and the combined
 model scores every document.
 
-The models are fitted on at most ``MAX_LABELLED`` labelled and ``MAX_POOL``
-unlabelled documents, chosen by a hash of their id; all documents are scored.
+In every round both models score all unlabelled documents, from measures that are
+taken once and stored. A fit uses at most ``MAX_LABELLED`` labelled documents, chosen by
+a hash of their id, and each round adds at most ``MAX_SURE`` of the surest ones, chosen alike.
 Without labels of both kinds every document scores 1 and is kept. Null texts are
 empty; null languages and sources are values of their own.
 """
@@ -15,15 +16,18 @@ empty; null languages and sources are values of their own.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcrest.functions.frames import materialise
 from wellcrest.llm import rows, text_arrays
 
-MAX_LABELLED, MAX_POOL = 8_000, 8_000
+MAX_LABELLED, MAX_SURE = 8_000, 400
 ROUNDS, SURE_SHARE = 4, 0.05
 #: Share of good held-out documents that the cut may reject.
 MAX_LOSS = 0.002
@@ -49,8 +53,8 @@ def _distinct(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.bincount(o[new], minlength=len(of) - 1)
 
 
-def content(column: pa.Array) -> np.ndarray:
-    """The text view: shares of letters, marks, symbols and distinct words, with their products."""
+def content_measures(column: pa.Array) -> np.ndarray:
+    """Shares of letters, marks, symbols and distinct words in each text."""
     found = [np.zeros((0, 12))]
     for t in text_arrays.read(column, lower=False):
         n = np.maximum(np.diff(t.of), 1)
@@ -62,21 +66,27 @@ def content(column: pa.Array) -> np.ndarray:
             *(np.minimum(x, 3) for x in per_word), np.minimum(t.count(SYMBOLS[t.data]) / n, 5),
             _distinct(t.hashes, t.of) / n, np.log(size / n), np.diff(t.of) == 0, np.log1p(n) * _distinct(t.hashes, t.of) / n,
         ]))
-    x = np.concatenate(found)
+    return np.concatenate(found)
+
+
+def content(x: np.ndarray) -> np.ndarray:
+    """The text view: measures of the content with their products."""
     a, b = np.triu_indices(x.shape[1])
     return np.column_stack([x, x[:, a] * x[:, b]])
 
 
-def page(batch: pa.RecordBatch) -> np.ndarray:
-    """The metadata view: length and layout, language and source (hashed to a few columns)."""
+def page_measures(batch: pa.RecordBatch) -> np.ndarray:
+    """Length and layout of each text, and its language and source as small hashes."""
     texts = batch.column("text").to_pylist()
     size = np.array([len(t or "") for t in texts], float)
     lines = np.array([(t or "").count("\n") + 1 for t in texts], float)
-    kinds = np.zeros((len(texts), 2 * SOURCES))
-    for k, name in enumerate(("lang", "source")):
-        for i, value in enumerate(batch.column(name).to_pylist()):
-            kinds[i, k * SOURCES + zlib.crc32(repr(value).encode()) % SOURCES] = 1
-    return np.column_stack([np.log1p(size), np.log(lines), np.log1p(size / lines), kinds])
+    kinds = [[zlib.crc32(repr(v).encode()) % SOURCES for v in batch.column(c).to_pylist()] for c in ("lang", "source")]
+    return np.column_stack([np.log1p(size), np.log(lines), np.log1p(size / lines), *map(np.array, kinds)])
+
+
+def page(x: np.ndarray) -> np.ndarray:
+    """The metadata view: length and layout, and a column for each hash of a language or source."""
+    return np.column_stack([x[:, :3], *(x[:, k : k + 1] == np.arange(SOURCES) for k in (3, 4))])
 
 
 class Logistic:
@@ -107,25 +117,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Both views' models, their calibration and the cut."""
 
-    def __init__(self, views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]):
+    def __init__(self, views: list[np.ndarray], y: np.ndarray, surest: Callable):
         held = np.arange(len(y)) % 4 == 0
         if len(set(y[held])) < 2:
             held = np.ones(len(y), bool)
         own = [(v[~held], y[~held]) if len(set(y[~held])) == 2 else (v, y) for v in views]
-        free = np.ones(len(pool[0]), bool)
-        for _ in range(ROUNDS):
+        share = y.mean()
+        for step in range(ROUNDS):
             models = [Logistic(*o) for o in own]
-            share = own[0][1].mean()
-            for k, model in enumerate(models):
-                left = np.flatnonzero(free)
-                order = left[np.argsort(model.logit(pool[k][left]), kind="stable")]
-                n = int(len(pool[0]) * SURE_SHARE)
-                bad, good = order[: int(n * (1 - share))], order[max(len(order) - int(n * share), 0) :]
-                sure = np.concatenate([bad, good])
-                labels = np.concatenate([np.zeros(len(bad)), np.ones(len(good))])
-                other = 1 - k
-                own[other] = np.concatenate([own[other][0], pool[other][sure]]), np.concatenate([own[other][1], labels])
-                free[sure] = False
+            for other, (found, labels) in zip((1, 0), surest(models, share, step)):
+                own[other] = np.concatenate([own[other][0], found[other]]), np.concatenate([own[other][1], labels])
         self.models = [Logistic(*o) for o in own]
         logits = [m.logit(v[held])[:, None] for m, v in zip(self.models, views)]
         self.calibrated = [Logistic(x, y[held]) for x in logits]
@@ -138,32 +139,60 @@ class CoTrained:
         return sigmoid(logits[0]), sigmoid(logits[1]), sigmoid(self.both.logit(np.column_stack(logits)))
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
-    """Models from documents (doc_id, text, lang, source) and labels (doc_id, quality 0 or 1)."""
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = known.orderBy(*order).limit(MAX_LABELLED)
-    pool = docs.select("doc_id").join(known, "doc_id", "left_anti").distinct().orderBy(*order).limit(MAX_POOL)
-    sample = F.broadcast(chosen.unionByName(pool.withColumn("quality", F.lit(None).cast("int"))))
+def measure(docs: DataFrame) -> DataFrame:
+    """Measures of both views per document (doc_id, text, lang, source): doc_id, content, page."""
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("quality"), pa.array(list(content(batch.column("text"))), pa.list_(pa.float64())),
-                 pa.array(list(page(batch)), pa.list_(pa.float64()))],
-                ["doc_id", "quality", "content", "page"],
-            )
+            found = [pa.array(list(x), pa.list_(pa.float64())) for x in (content_measures(batch.column("text")), page_measures(batch))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], ["doc_id", "content", "page"])
+
+    return docs.select("doc_id", "text", "lang", "source").mapInArrow(run, "doc_id long, content array<double>, page array<double>")
+
 
-    found = docs.select("doc_id", "text", "lang", "source").join(sample, "doc_id").mapInArrow(
-        run, "doc_id long, quality int, content array<double>, page array<double>"
-    ).dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
-    known_rows = found[found.quality.notna()]
-    if known_rows.quality.nunique() < 2:
+def _views(found: pd.DataFrame) -> list[np.ndarray]:
+    """Both views of collected measures."""
+    return [view(np.stack(found[c].to_list())) for view, c in ((content, "content"), (page, "page"))]
+
+
+def _surest(unlabelled: DataFrame) -> Callable:
+    """For ``CoTrained``: what each model is surest of among all unlabelled documents, as both views and labels."""
+
+    def surest(models: list[Logistic], share: float, step: int) -> list[tuple[list[np.ndarray], np.ndarray]]:
+        def run(batches):
+            for batch in batches:
+                if batch.num_rows:
+                    found = _views(batch.to_pandas())
+                    for k, model in enumerate(models):
+                        batch = batch.append_column(f"logit{k}", pa.array(model.logit(found[k])))
+                    yield batch
+
+        schema = "doc_id long, content array<double>, page array<double>, logit0 double, logit1 double"
+        scored = unlabelled.mapInArrow(run, schema)
+        ends = F.array(F.lit(float(SURE_SHARE * (1 - share))), F.lit(float(1 - SURE_SHARE * share)))
+        limits = scored.agg(*[F.percentile_approx(f"logit{k}", ends) for k in range(2)]).first()
+        out = []
+        for k, limit in enumerate(limits):
+            if limit is None or limit[0] >= limit[1]:  # nothing to learn from, or a model that tells nothing apart
+                continue
+            sure = scored.where((F.col(f"logit{k}") <= limit[0]) | (F.col(f"logit{k}") >= limit[1]))
+            found = sure.orderBy(F.xxhash64("doc_id", F.lit(step)), "doc_id").limit(MAX_SURE).toPandas()
+            out.append((_views(found), (found[f"logit{k}"] >= limit[1]).to_numpy(float)))
+        return out if len(out) == 2 else []
+
+    return surest
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
+    """Models from documents (doc_id, text, lang, source) and labels (doc_id, quality 0 or 1)."""
+    measured = materialise(measure(docs), "measures")
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    found = measured.join(chosen, "doc_id").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
+    if found.quality.nunique() < 2:
         return None
-    rest = found[found.quality.isna()]
-    views = [np.stack(known_rows[v].to_list()) for v in ("content", "page")]
-    others = [np.stack(rest[v].to_list()) if len(rest) else known[:0] for v, known in zip(("content", "page"), views)]
-    return CoTrained(views, known_rows.quality.to_numpy(float), others)
+    unlabelled = materialise(measured.join(known, "doc_id", "left_anti"), "unlabelled")
+    return CoTrained(_views(found), found.quality.to_numpy(float), _surest(unlabelled))
 
 
 def score(docs: DataFrame, model: CoTrained | None) -> DataFrame:
@@ -174,7 +203,7 @@ def score(docs: DataFrame, model: CoTrained | None) -> DataFrame:
             if not batch.num_rows:
                 continue
             ones = np.ones(batch.num_rows)
-            found = model.scores([content(batch.column("text")), page(batch)]) if model else (ones, ones, ones)
+            found = model.scores([content(content_measures(batch.column("text"))), page(page_measures(batch))]) if model else (ones, ones, ones)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), *map(pa.array, found), pa.array(found[2] >= (model.cut if model else 0))],
                 ["row", "doc_id", "content_score", "page_score", "quality_score", "kept"],
@@ -197,7 +226,7 @@ def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             if model and batch.num_rows:
-                batch = batch.filter(pa.array(model.scores([content(batch.column("text")), page(batch)])[2] >= model.cut))
+                batch = batch.filter(pa.array(model.scores([content(content_measures(batch.column("text"))), page(page_measures(batch))])[2] >= model.cut))
             yield batch
 
     return docs.mapInArrow(run, docs.schema)
