@@ -167,3 +167,16 @@ def test_catalogue_key_that_no_record_has_is_named(spark, sf_small, tmp_path):
     t = StudyTables(spark, sf_small)
     with pytest.raises(QualityGateError, match="timezone"):
         etl.load_catalog(spark, catalog, "made up", t.organizations, t.locations, t.survey)
+
+
+def test_all_checks_of_a_run_share_one_scan(spark, sf_small, tmp_path):
+    """Checks, threshold, distributions and report come from one scan; numbering the respondents takes two."""
+    t, reads = StudyTables(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    survey = t.survey.coalesce(1).mapInArrow(counted, t.survey.schema)
+    etl.run_external(spark, survey, t.catalog, t.interventions, t.operations, str(tmp_path))
+    assert reads.value == 3

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TWO_POW_32 = 4294967296
@@ -125,3 +125,14 @@ def ordinal_position(values: Sequence[str], c: Column) -> Column:
     """1-based position of ``c`` in ``values``; null when absent (sorts last)."""
     arr = F.array(*[F.lit(v) for v in values])
     return F.nullif(F.array_position(arr, c), F.lit(0))
+
+
+#: Column of a summary that says how many rows stand behind each of its own.
+ROWS = "summary_rows"
+
+
+def count_rows(data: DataFrame, where: Column | None = None) -> Column:
+    """The number of rows of ``data``, or of those that its summary rows stand for."""
+    one = F.col(ROWS) if ROWS in data.columns else F.lit(1)
+    one = one if where is None else F.when(where, one)
+    return F.coalesce(F.sum(one), F.lit(0)).cast("bigint") if ROWS in data.columns else F.count(one).cast("bigint")

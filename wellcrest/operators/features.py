@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
-from wellcrest.functions.exprs import padded, right_closed_bands
+from wellcrest.functions.exprs import ROWS, count_rows, padded, right_closed_bands
 from wellcrest.functions.frames import ordinal_within
 
 RISK_PERCENTILE = 0.75
+DISTRIBUTION_COLUMNS = ["company_size", "work_mode", "burnout_level"]
 
 
 def respondent_ids(survey: DataFrame, order_col: str = "source_line") -> DataFrame:
@@ -22,13 +23,22 @@ def respondent_ids(survey: DataFrame, order_col: str = "source_line") -> DataFra
     return ranked.select(padded("RSP-", F.col("_rank"), 6).alias("respondent_id"), *survey.columns)
 
 
+def survey_profile(survey: DataFrame) -> DataFrame:
+    """How many survey rows share each combination of labels and score.
+
+    The threshold, the distributions and the checks of survey values take it in place of the
+    survey, which is then read once for all of them.
+    """
+    return survey.groupBy(*DISTRIBUTION_COLUMNS, "job_role", "burnout_score").agg(F.count(F.lit(1)).alias(ROWS))
+
+
 def risk_threshold(survey: DataFrame, score_col: str = "burnout_score") -> DataFrame:
     """One row with the exact, linearly interpolated 75th percentile of the score.
 
     The scores are first reduced to a (value, count) table with a distributed
     aggregation, so the final percentile only holds the distinct values.
     """
-    counts = survey.where(F.col(score_col).isNotNull()).groupBy(score_col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = survey.where(F.col(score_col).isNotNull()).groupBy(score_col).agg(count_rows(survey).alias("_n"))
     return counts.agg(
         F.percentile(F.col(score_col), F.lit(RISK_PERCENTILE), F.col("_n")).cast("double").alias(
             "burnout_risk_threshold_p75"
@@ -76,16 +86,13 @@ def risk_segment(flag: Column | str = "high_burnout_risk") -> Column:
     )
 
 
-def derive_respondents(survey: DataFrame) -> DataFrame:
+def derive_respondents(survey: DataFrame, threshold: DataFrame | None = None) -> DataFrame:
     """Survey rows with respondent_id, high_burnout_risk and experience_group."""
     ids = respondent_ids(survey)
-    flagged = high_risk_flag(ids, risk_threshold(survey))
+    flagged = high_risk_flag(ids, threshold if threshold is not None else risk_threshold(survey))
     return flagged.withColumn("experience_group", experience_group("experience_years"))
 
 
-DISTRIBUTION_COLUMNS = ["company_size", "work_mode", "burnout_level"]
-
-
 def value_distributions(df: DataFrame, columns: list[str] = DISTRIBUTION_COLUMNS) -> DataFrame:
     """(column_name, value, respondents): exact non-null value counts per column.
 
@@ -94,10 +101,10 @@ def value_distributions(df: DataFrame, columns: list[str] = DISTRIBUTION_COLUMNS
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-        ).alias("_kv")
-    ).select("_kv.column_name", "_kv.value")
+        ).alias("_kv"), *([ROWS] if ROWS in df.columns else [])
+    ).select("_kv.*", *([ROWS] if ROWS in df.columns else []))
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("respondents")
+        count_rows(long).alias("respondents")
     )
     pos = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return counts.orderBy(pos, F.desc("respondents"), "value")

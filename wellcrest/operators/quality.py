@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcrest.functions import vocab
+from wellcrest.functions.exprs import count_rows
 from wellcrest.functions.frames import run_concurrently
 from wellcrest.operators.catalog import explode_roles
 from wellcrest.operators.features import value_distributions
@@ -38,7 +39,7 @@ def check_required_columns(
 
 def check_critical_nulls(survey: DataFrame, columns: Sequence[str] = vocab.SURVEY_CRITICAL_COLUMNS) -> DataFrame:
     """(column_name, nulls) for each critical column with at least one null."""
-    counts = survey.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in columns])
+    counts = survey.agg(*[count_rows(survey, F.col(c).isNull()).alias(c) for c in columns])
     long = counts.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in columns])).alias("_c")
     ).select("_c.column_name", "_c.nulls")
@@ -155,8 +156,7 @@ def catalog_checks(catalog: DataFrame, survey: DataFrame) -> list[tuple[str, Dat
 
 
 def validate_inputs(spark: SparkSession, survey: DataFrame, catalog: DataFrame) -> None:
-    """The survey's columns and values, then the catalogue's; the first failing check stops the run."""
-    gate([("check_required_columns", check_required_columns(spark, survey.columns))])
+    """The survey's values (of a profile of it, too), then the catalogue; the first failing check stops the run."""
     gate(survey_checks(survey))
     validate_catalog(spark, catalog, survey)
 
@@ -168,6 +168,15 @@ def validate_catalog(spark: SparkSession, catalog: DataFrame, survey: DataFrame)
     gate(catalog_checks(catalog, survey))
 
 
+def enriched_faults() -> list[Column]:
+    """Counts of what the post-join gate forbids, to be observed while the enriched table is written."""
+    return [
+        F.count_if(F.col("company_id").isNull() | F.col("company_alias").isNull()).alias("orphans"),
+        F.count_if(~F.coalesce(F.col("company_size") == F.col("company_size_company"), F.lit(False))).alias("mismatches"),
+        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coordinates"),
+    ]
+
+
 def validate_enriched(enriched: DataFrame) -> None:
     """The post-join gate: no orphans, no size mismatches, no missing coordinates."""
     gate([
@@ -193,14 +202,16 @@ def quality_report(
     source_file: str,
     company_source: str,
     sqlite_database: str,
+    columns_source: int | None = None,
 ) -> DataFrame:
     """The one-row, 18-field report that documents and gates an ETL run.
 
     All figures are aggregates; the three distributions are maps built from
-    value counts (one entry per distinct label).
+    value counts (one entry per distinct label). ``survey`` may be its profile, if
+    ``columns_source`` gives the number of its columns.
     """
     spark = survey.sparkSession
-    src = survey.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    src = survey.agg(count_rows(survey).alias("rows"))
     enr = enriched.agg(
         F.avg("high_burnout_risk").alias("_rate"),
         (F.count(F.lit(1)) == F.count_distinct("respondent_id")).alias("respondent_id_unique"),
@@ -225,7 +236,7 @@ def quality_report(
         F.lit(source_file).alias("source_file"),
         F.lit(company_source).alias("company_source"),
         "rows",
-        F.lit(len(survey.columns)).cast("bigint").alias("columns_source"),
+        F.lit(columns_source or len(survey.columns)).cast("bigint").alias("columns_source"),
         F.lit(len(enriched.columns)).cast("bigint").alias("columns_enriched"),
         "company_aliases",
         F.lit(sqlite_database).alias("sqlite_database"),

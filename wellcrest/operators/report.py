@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
 from wellcrest.functions.exprs import (
-    keyed_hash, keyed_text, map_or_keep, ordinal_position, right_closed_bands, round_half_even,
+    ROWS, count_rows, keyed_hash, keyed_text, map_or_keep, ordinal_position, right_closed_bands, round_half_even,
 )
 
 ROLLUP_KEYS = ["company_id", "company_alias", "company_size", "country", "city", "latitude", "longitude"]
@@ -72,12 +72,12 @@ def summarise(view: DataFrame) -> DataFrame:
 
     Some rows hold a company and burnout label (``per_company``), the others a role, work mode,
     experience band and risk flag. Either kind covers every respondent once, and any of
-    its rows can be merged further: see ``mean`` and ``count``.
+    its rows can be merged further: see ``mean`` and ``count_rows``.
     """
     company, staff = [*ROLLUP_KEYS, "burnout_level"], ["job_role", "work_mode", "experience_group", "risk_flag"]
     flagged = view.withColumn("risk_flag", F.col("high_burnout_risk"))
     return flagged.groupingSets([[F.col(c) for c in part] for part in (company, staff)], *company, *staff).agg(
-        (F.grouping("company_id") == 0).alias("per_company"), F.count(F.lit(1)).alias("rows"),
+        (F.grouping("company_id") == 0).alias("per_company"), F.count(F.lit(1)).alias(ROWS),
         *[F.sum(c).alias(c) for c in MEANS], *[F.count(c).alias(f"{c}_known") for c in MEANS],
         *[F.max(c).alias(c) for c in ROLLUP_MAX],
     )
@@ -88,16 +88,7 @@ def mean(data: DataFrame, column: str, where: Column | None = None) -> Column:
     def kept(c: str) -> Column:
         return F.col(c) if where is None else F.when(where, F.col(c))
 
-    known = f"{column}_known"
-    return F.try_divide(F.sum(kept(column)), F.sum(kept(known))) if known in data.columns else F.avg(kept(column))
-
-
-def count(data: DataFrame, where: Column | None = None) -> Column:
-    """The number of respondents behind ``data``, a view or a part of its summary."""
-    merged = "rows" in data.columns
-    one = F.col("rows") if merged else F.lit(1)
-    one = one if where is None else F.when(where, one)
-    return F.coalesce(F.sum(one), F.lit(0)).cast("bigint") if merged else F.count(one).cast("bigint")
+    return F.try_divide(F.sum(kept(column)), F.sum(kept(f"{column}_known"))) if ROWS in data.columns else F.avg(kept(column))
 
 
 def view_rate(view: DataFrame) -> DataFrame:
@@ -118,7 +109,7 @@ def company_rollup(view: DataFrame) -> DataFrame:
     """Per company (7 keys, nulls dropped): counts, rates, wellbeing means, context maxima."""
     keyed = view.dropna(subset=ROLLUP_KEYS)
     return keyed.groupBy(*ROLLUP_KEYS).agg(
-        count(view).alias("respondents"),
+        count_rows(view).alias("respondents"),
         mean(view, "high_burnout_risk").alias("high_risk_rate"),
         mean(view, "intervention_gap").alias("intervention_gap_rate"),
         mean(view, "burnout_score").alias("burnout_avg"),
@@ -139,7 +130,7 @@ def burnout_mix(view: DataFrame) -> DataFrame:
     """
     rows = view.where(F.col("company_id").isNotNull() & F.col("burnout_level").isNotNull())
     counts = rows.groupBy("company_id").agg(
-        *[count(view, F.col("burnout_level") == lvl).alias(lvl.lower())
+        *[count_rows(view, F.col("burnout_level") == lvl).alias(lvl.lower())
           for lvl in vocab.BURNOUT_LEVELS]
     )
     total = F.col("low") + F.col("moderate") + F.col("high")
@@ -185,7 +176,7 @@ def map_points(view: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     profile = profile if profile is not None else company_profile(view)
     keys = ROLLUP_KEYS + ["burnout_level"]
     lv = view.dropna(subset=keys).groupBy(*keys).agg(
-        count(view).alias("respondents_level"),
+        count_rows(view).alias("respondents_level"),
         mean(view, "burnout_score").alias("burnout_avg"),
         mean(view, "high_burnout_risk").alias("high_risk_rate"),
     )
@@ -235,7 +226,7 @@ def role_risk(view: DataFrame) -> DataFrame:
     """High-risk rate per job role against the view rate, lowest rate first."""
     g = view.where(F.col("job_role").isNotNull()).groupBy("job_role").agg(
         mean(view, "high_burnout_risk").alias("high_risk_rate"),
-        count(view).alias("respondents"),
+        count_rows(view).alias("respondents"),
     )
     out = with_view_rate(g, view).withColumn("risk_delta_pp", delta_pp())
     return out.select("job_role", "high_risk_rate", "respondents", "risk_delta_pp").orderBy("high_risk_rate", "job_role")
@@ -247,7 +238,7 @@ def risk_drivers(view: DataFrame) -> DataFrame:
     One pass computes both cohort means for all six columns; the result is
     then unpivoted to one row per driver, sorted by delta.
     """
-    flag = F.col("risk_flag" if "risk_flag" in view.columns else "high_burnout_risk")
+    flag = F.col("risk_flag" if ROWS in view.columns else "high_burnout_risk")
     aggs = []
     for label, col, _story in vocab.RISK_DRIVERS:
         aggs.append(mean(view, col, flag == 1).alias(f"{col}__hi"))
@@ -271,7 +262,7 @@ def experience_risk(view: DataFrame) -> DataFrame:
     g = view.where(F.col("experience_group").isNotNull()).groupBy("experience_group").agg(
         mean(view, "high_burnout_risk").alias("high_risk_rate"),
         mean(view, "burnout_score").alias("burnout_avg"),
-        count(view).alias("respondents"),
+        count_rows(view).alias("respondents"),
     )
     out = with_view_rate(g, view)
     order = ordinal_position([b[2] for b in vocab.EXPERIENCE_BANDS], F.col("experience_group"))
@@ -289,7 +280,7 @@ def role_mode_pressure(view: DataFrame) -> DataFrame:
         mean(view, "high_burnout_risk").alias("high_risk_rate"),
         mean(view, "work_hours_per_week").alias("work_hours_avg"),
         mean(view, "overtime_hours").alias("overtime_avg"),
-        count(view).alias("respondents"),
+        count_rows(view).alias("respondents"),
     )
     out = with_view_rate(g, view).withColumn("risk_delta_pp", delta_pp())
     return out.select("job_role", "work_mode", "high_risk_rate", "work_hours_avg", "overtime_avg", "respondents",
@@ -320,7 +311,7 @@ def recovery_profile(view: DataFrame) -> DataFrame:
         mean(view, "sleep_hours").alias("sleep_hours_avg"),
         mean(view, "manager_support").alias("manager_support_avg"),
         mean(view, "high_burnout_risk").alias("high_risk_rate"),
-        count(view).alias("respondents"),
+        count_rows(view).alias("respondents"),
     )
     out = with_view_rate(g, view).withColumn("risk_delta_pp", delta_pp())
     return out.drop("_view_rate")
@@ -330,7 +321,7 @@ def kpis(view: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Four headline figures; each company's planned cost counts once."""
     rollup = rollup if rollup is not None else company_rollup(view)
     head = view.agg(
-        count(view).alias("records"),
+        count_rows(view).alias("records"),
         F.coalesce(F.lit(100.0) * mean(view, "high_burnout_risk"), F.lit(0.0)).alias("high_risk_pct"),
         F.coalesce(F.lit(100.0) * mean(view, "intervention_gap"), F.lit(0.0)).alias("gap_pct"),
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from wellcrest.operators.context import (
     CONTEXT_MEASURES, company_context, intervention_plan, intervention_slots, operations_generate,
 )
 from wellcrest.operators.catalog import build_catalog
-from wellcrest.operators.features import derive_respondents, risk_threshold
+from wellcrest.operators.features import derive_respondents, risk_threshold, survey_profile
 from wellcrest.operators.metrics import (
     _with_company, company_metrics, company_metrics_context, company_risk_rank, intervention_gap,
 )
@@ -76,10 +76,12 @@ def _run(
     interventions: DataFrame | None,
     operations: DataFrame | None,
 ) -> EtlResult:
-    quality.validate_inputs(spark, survey, catalog)
+    quality.gate([("check_required_columns", quality.check_required_columns(spark, survey.columns))])
+    profile = durable(survey_profile(survey), "profile")
+    quality.validate_inputs(spark, profile, catalog)
 
-    threshold = risk_threshold(survey)
-    respondents = derive_respondents(survey)
+    threshold = risk_threshold(profile)
+    respondents = derive_respondents(survey, threshold)
     if interventions is None or operations is None:
         # Modelled context: metrics from the assignment, then slots and months.
         base = durable(_with_company(respondents, catalog, None))
@@ -97,18 +99,21 @@ def _run(
         enriched = _with_company(respondents, catalog, ctx)
     enriched = enriched.withColumn("intervention_gap", intervention_gap())
     extras = [c for c in survey.columns if c not in SURVEY_SCHEMA.names]
-    enriched = durable(enriched.select(*[c for c in enriched.columns if c not in extras], *extras))
-
-    quality.validate_enriched(enriched)
+    faults = Observation()
+    enriched = enriched.select(*[c for c in enriched.columns if c not in extras], *extras)
+    enriched = durable(enriched.observe(faults, *quality.enriched_faults()))
+    if any(faults.get.values()):
+        quality.validate_enriched(enriched)  # names the check and the rows
 
     metrics = company_metrics(enriched)
     metrics_ctx = company_metrics_context(metrics, ctx)
     run = versions.Run(spark, out_dir)
     run_dir = run.folder
     report = quality.quality_report(
-        survey, enriched, catalog, interventions, operations, threshold,
+        profile, enriched, catalog, interventions, operations, threshold,
         source_file=source_file, company_source=company_source, sqlite_database=f"{run_dir}/tables",
-    ).withColumn("columns_source", F.lit(source_columns).cast("bigint"))
+        columns_source=source_columns,
+    )
 
     outputs = {
         "respondents": respondents_table(enriched),
