@@ -2,11 +2,12 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wellcrest.functions.exprs import fold, round_half_even
-from wellcrest.functions.frames import ordinal_within
+from wellcrest.functions.frames import ordinal_by_ranges, ordinal_within
 from wellcrest.operators import catalog as C
 from wellcrest.operators import context as X
 from wellcrest.operators import features as FE
@@ -39,6 +40,24 @@ def test_threshold_empty_is_null(spark):
     assert FE.risk_threshold(s).collect()[0][0] is None
 
 
+@pytest.mark.parametrize("exponent", [1, 40])
+def test_threshold_of_all_distinct_scores(spark, exponent):
+    """Scores spread evenly, and scores nearly all of which share one range at first."""
+    values = [((i * 7919) % 5003 / 5003) ** exponent for i in range(5002)]
+    s = _scores(spark, [*values, None, float("nan")])
+    assert FE.risk_threshold(s).collect()[0][0] == pytest.approx(np.percentile(values, 75), rel=1e-12)
+
+
+def test_ordinals_by_ranges_have_no_gaps(spark):
+    """Missing, repeated and far apart positions, one of them on a third of the rows."""
+    lines = [None, None, -5, *[7] * 40, *range(1000, 1060), 10**12, 10**12]
+    df = spark.createDataFrame([(x, i) for i, x in enumerate(lines)], "line long, i int").repartition(5)
+    got = ordinal_by_ranges(df, "line", "nth").orderBy("nth").collect()
+    assert [r.nth for r in got] == list(range(1, len(lines) + 1)) and {r.i for r in got} == set(range(len(lines)))
+    assert [r.line for r in got] == lines
+    assert ordinal_by_ranges(df.limit(0), "line").collect() == []
+
+
 def test_approx_threshold_within_rank_error(spark):
     vals = [float(i % 101) / 10 for i in range(5000)]
     s = _scores(spark, vals)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +75,31 @@ def ordinal_within(
     return out
 
 
+def ordinal_by_ranges(df: DataFrame, order: str, name: str = "ordinal") -> DataFrame:
+    """Add a gap-free 1-based ordinal of each row in the order of a numeric column, nulls first.
+
+    Quantiles of the column fix ranges of about equal size. Rows are counted per range, and
+    the few counts are broadcast as offsets; each row then needs only its place within its
+    range. Nothing is stored: counting reads one column, and one shuffle orders the rows.
+    Rows that tie are numbered in input order.
+    """
+    ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = df.agg(F.percentile_approx(F.col(order).cast("double"), shares, 10 * ranges)).first()[0] or [0.0]
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    keyed = df.withColumns({"_key": F.col(order).cast("double"), "_tie": F.monotonically_increasing_id()})
+    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep").transform(keyed)
+    ranged = ranged.withColumn("_range", F.when(F.col("_key").isNull(), -1).otherwise(F.col("_range").cast("int")))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order, "_tie"))
+    return ranged.withColumn("_place", place).join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_before") + F.col("_place")).alias(name)
+    )
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output of this session.
 

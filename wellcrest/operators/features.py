@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
 from wellcrest.functions.exprs import ROWS, count_rows, padded, right_closed_bands
-from wellcrest.functions.frames import ordinal_within
+from wellcrest.functions.frames import ordinal_by_ranges
 
 RISK_PERCENTILE = 0.75
+SCORE_RANGES = 1000
 DISTRIBUTION_COLUMNS = ["company_size", "work_mode", "burnout_level"]
 
 
@@ -19,7 +24,7 @@ def respondent_ids(survey: DataFrame, order_col: str = "source_line") -> DataFra
     Ranks run 1..N without gaps by ``order_col``; a repeated row is another
     respondent. The id is zero-padded to at least six digits and placed first.
     """
-    ranked = ordinal_within(survey, [order_col], name="_rank")
+    ranked = ordinal_by_ranges(survey, order_col, name="_rank")
     return ranked.select(padded("RSP-", F.col("_rank"), 6).alias("respondent_id"), *survey.columns)
 
 
@@ -35,15 +40,29 @@ def survey_profile(survey: DataFrame) -> DataFrame:
 def risk_threshold(survey: DataFrame, score_col: str = "burnout_score") -> DataFrame:
     """One row with the exact, linearly interpolated 75th percentile of the score.
 
-    The scores are first reduced to a (value, count) table with a distributed
-    aggregation, so the final percentile only holds the distinct values.
+    The percentile lies between two neighbouring ranks. Scores are counted in ``SCORE_RANGES``
+    ranges of equal width, and the range that holds both ranks is divided again until their
+    scores are known, so no task or result ever holds more than these counts. Null, NaN and
+    infinite scores don't count; without any other the result is null.
     """
-    counts = survey.where(F.col(score_col).isNotNull()).groupBy(score_col).agg(count_rows(survey).alias("_n"))
-    return counts.agg(
-        F.percentile(F.col(score_col), F.lit(RISK_PERCENTILE), F.col("_n")).cast("double").alias(
-            "burnout_risk_threshold_p75"
-        )
-    )
+    score = F.col(score_col).cast("double")
+    scores = survey.select(score.alias("score"), (F.col(ROWS) if ROWS in survey.columns else F.lit(1)).alias("n")).where(F.abs("score") < float("inf"))
+    low, high, total = scores.agg(F.min("score"), F.max("score"), F.sum("n")).first()
+    rank = RISK_PERCENTILE * ((total or 1) - 1)
+    wanted, below = (math.floor(rank), math.ceil(rank)), 0
+    while total and low < high:
+        nth = F.floor((F.col("score") - low) / (high - low) * SCORE_RANGES)
+        counts = scores.where(F.col("score").between(low, high)).groupBy(nth.alias("nth")).agg(
+            F.min("score").alias("low"), F.max("score").alias("high"), F.sum("n").alias("n")
+        ).orderBy("low").collect()
+        ends = [below + end for end in itertools.accumulate(r.n for r in counts)]
+        first, last = (bisect.bisect_right(ends, r) for r in wanted)
+        if first != last:  # the ranks are neighbours: one ends its range, the other begins the next
+            low, high = counts[first].high, counts[last].low
+            break
+        low, high, below = counts[first].low, counts[first].high, ends[first] - counts[first].n
+    value = low if low == high else (wanted[1] - rank) * low + (rank - wanted[0]) * high
+    return survey.sparkSession.range(1).select(F.lit(value).cast("double").alias("burnout_risk_threshold_p75"))
 
 
 def risk_threshold_approx(survey: DataFrame, score_col: str = "burnout_score", accuracy: int = 10000) -> DataFrame:
