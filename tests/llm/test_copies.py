@@ -61,6 +61,37 @@ def test_near_copies_of_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6, 7, 8, 10]
 
 
+def test_large_cluster_opens_only_groups_that_can_link(spark, monkeypatch):
+    """Texts along a line, each similar to the nearest only, in groups of a few texts."""
+    words = [f"w{i}" for i in range(700)]
+    docs = [(i, " ".join(words[3 * i : 3 * i + 100])) for i in range(200)] + [(900, "  ".join(words[:100]))]
+    monkeypatch.setattr(ngram_join, "GROUP_SIZE", 2_000)
+    monkeypatch.setattr(ngram_join, "UNIONS", 8)
+    compared = []
+    plain = ngram_join.visits
+
+    def watched(members):
+        found = plain(members)
+        groups = members.select("cluster", "grp").distinct().groupBy("cluster").count().collect()
+        compared.append((sum(r["count"] * (r["count"] - 1) // 2 for r in groups), found.select("cluster", "home", "grp").distinct().count()))
+        return found
+
+    monkeypatch.setattr(ngram_join, "visits", watched)
+    given = spark.createDataFrame([(i, t, "", 0) for i, t in docs], DOCS)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join_similar(given).collect()}
+    assert got == linked_by_hand(docs) and {c for _, c in got.values()} == {0}
+    (pairs, opened), = compared
+    assert 0 < opened < pairs / 2
+
+
+@pytest.mark.parametrize("size", [600, 5_000])
+def test_small_groups_lose_no_links(spark, data_root, monkeypatch, size):
+    monkeypatch.setattr(ngram_join, "GROUP_SIZE", size)
+    docs = rows.table(spark, f"{data_root}/sf0.001", "documents").select("doc_id", "text")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join_similar(docs).collect()}
+    assert got == linked_by_hand([tuple(r) for r in docs.collect()])
+
+
 def test_near_copies_of_repeated_and_missing_ids(spark):
     text = "a b c d e f g"
     given = spark.createDataFrame([(None, text, "", 0), (5, text, "", 0), (5, text, "", 0)], DOCS)

@@ -8,11 +8,13 @@ least 0.8. The join works on distinct sets and on token-group matrices:
    10^11; the chance falls fast above it.)
 2. A shingle that only one remaining set holds can't be part of an overlap. A
    set with too many of them for any partner is done.
-3. Sets connected by shared pairs of min-hashes are similar. They are partitioned
-   into groups of bounded size, and every two groups that may link meet in a task.
-4. There a matrix of sets and tokens holds the union of the groups' shingles. The
-   overlap of a set with the union bounds its similarity to any member; only
-   sets whose bound reaches the threshold are compared member by member.
+3. Sets connected by shared pairs of min-hashes form a cluster. Large clusters are
+   partitioned into groups of bounded size, sets with equal min-hashes together, and
+   the union of each group's shingles is stored.
+4. The overlap of a set with a group's union bounds its similarity to any member. A
+   set visits only the groups whose bound reaches the threshold; the others stay closed.
+5. Within a group, a matrix of sets and tokens gives the overlap of its members and
+   of them with their visitors.
 
 So copies of one text never meet, texts that merely share a passage drop out
 early, and a task returns one link per set, not all pairs.
@@ -37,8 +39,10 @@ from wellcrest.llm.components import components
 
 WIDTH = 5
 BANDS = 24
-#: Sets in a group, on average, and tokens that a matrix has at once.
-GROUP_SETS, COLUMNS = 128, 10_000
+#: Shingles in a group, about; each set counts as ``SET_SIZE`` more, which bounds the number of sets too.
+GROUP_SIZE, SET_SIZE = 100_000, 500
+#: Unions that a set is held against at once, and tokens that a matrix has at once.
+UNIONS, COLUMNS = 64, 10_000
 _SEEDS = text_arrays.mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -126,6 +130,77 @@ def _group_links(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[far], "b": ids[head[far]]})
 
 
+def _qualifying(block: pd.DataFrame) -> pd.DataFrame:
+    """Which of a task's sets can link with a member of which of its groups: (row, grp).
+
+    ``block`` has id, is_union, tokens and least, the size of a group's smallest member.
+    """
+    union, sizes = block["is_union"].to_numpy(), block["tokens"].map(len).to_numpy()
+    tokens, code = np.unique(np.concatenate(block["tokens"].to_list()), return_inverse=True)
+    codes = np.split(code, np.cumsum(sizes)[:-1])
+    ids, sizes = block["id"].to_numpy(), sizes[~union]
+    rows_, owner = ids[~union], np.repeat(np.arange(len(sizes)), sizes)
+    of_sets = np.concatenate([codes[i] for i in np.flatnonzero(~union)])
+    found = []
+    for i in np.flatnonzero(union):
+        held = np.zeros(len(tokens), bool)
+        held[codes[i]] = True
+        overlap = np.bincount(owner[held[of_sets]], minlength=len(sizes))
+        fits = 9 * overlap >= 4 * (sizes + np.maximum(block["least"].iloc[i], 0.8 * sizes))
+        found.append(pd.DataFrame({"row": rows_[fits], "grp": ids[i]}))
+    return pd.concat(found)
+
+
+def grouped(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every set of ``clusters`` (node, component) with its group: (row, cluster, grp).
+
+    ``sets`` has row, size and band, a hash that similar sets often share. Whole small
+    clusters share a group, with a negative ``cluster``. A large one is dealt by band, and
+    sets of a frequent band are dealt on by row.
+    """
+    placed = materialise(clusters.withColumnRenamed("node", "row").join(sets, "row"), "clustered")
+    share = F.greatest(F.lit(1), F.round(F.sum("size") / GROUP_SIZE)).cast("long")
+    tasks = (placed.agg(F.sum("size")).first()[0] or 0) // GROUP_SIZE + 1
+    dealt = placed.join(placed.groupBy("component").agg(share.alias("buckets")), "component").withColumn(
+        "bucket", F.pmod("band", "buckets")
+    )
+    slices = dealt.groupBy("component", "bucket").agg(share.alias("slices"))
+    small = F.col("buckets") == 1
+    return dealt.join(slices, ["component", "bucket"]).select(
+        "row", F.when(small, -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("cluster"),
+        F.when(small, 0).otherwise(F.shiftleft("bucket", 20) + F.pmod(F.xxhash64("row"), "slices")).alias("grp"),
+    )
+
+
+def visits(members: DataFrame) -> DataFrame:
+    """Sets that may link with members of a later group of their cluster: (row, cluster, home, grp).
+
+    ``members`` has row, tokens, cluster and grp.
+    """
+    unions = members.groupBy("cluster", "grp").agg(
+        F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"), F.min(F.size("tokens")).alias("least")
+    )
+    unions = materialise(unions, "unions")
+    blocks = unions.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / UNIONS).alias("blocks"))
+    unions = unions.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("grp"), "blocks"))
+    homes = unions.select("cluster", F.col("grp").alias("home"))
+    met = unions.join(homes, "cluster").where("home < grp").select(
+        "cluster", "home", "block", F.col("grp").alias("id"), F.lit(True).alias("is_union"), "tokens", "least"
+    )
+    asking = (
+        members.withColumnRenamed("grp", "home")
+        .join(met.select("cluster", "home", "block").distinct(), ["cluster", "home"])
+        .select("cluster", "home", "block", F.col("row").alias("id"), F.lit(False).alias("is_union"), "tokens", F.lit(0).alias("least"))
+    )
+
+    def run(key, block):
+        return _qualifying(block).assign(cluster=key[0], home=key[1])
+
+    return asking.unionByName(met).groupBy("cluster", "home", "block").applyInPandas(
+        run, "row long, cluster long, home long, grp long"
+    )
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of linked distinct sets, as (node, component) for those with any link.
 
@@ -145,21 +220,19 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
         "viable-sets",
     )
 
-    # Groups of similar sets: small clusters share a task, large ones are dealt out and meet in pairs.
     banded = viable.select("row").join(sets, "row").select("row", F.explode("bands").alias("band"))
     near = banded.groupBy("band").agg(F.min("row").alias("b"))
-    clusters = materialise(components(banded.join(near, "band").select(F.col("row").alias("a"), "b")), "clusters")
-    groups = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("groups"))
-    tasks = clusters.count() // GROUP_SETS + 1
-    placed = (
-        clusters.join(groups, "component").withColumn("own", F.pmod(F.xxhash64("node"), "groups"))
-        .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
-        .select(
-            F.col("node").alias("row"),
-            F.when(F.col("groups") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("cluster"),
-            F.least("own", "met").alias("one"), F.greatest("own", "met").alias("two"),
-        )
+    clusters = components(banded.join(near, "band").select(F.col("row").alias("a"), "b"))
+    sized = viable.select("row", (F.size("tokens") + SET_SIZE).alias("size")).join(
+        sets.select("row", F.col("bands")[0].alias("band")), "row"
     )
+    groups = materialise(grouped(clusters, sized), "groups")
+    large = materialise(viable.join(groups.where("cluster >= 0"), "row"), "large-clusters")
+    visitors = materialise(visits(large), "visits").select("row", "cluster", F.col("grp").alias("one"), F.col("home").alias("two"))
+    opened = visitors.select("cluster", "one", "two").distinct()
+    hosts = groups.withColumnRenamed("grp", "one").join(opened, ["cluster", "one"]).select("row", "cluster", "one", "two")
+    inside = groups.select("row", "cluster", F.col("grp").alias("one"), F.col("grp").alias("two"))
+    placed = inside.unionByName(hosts).unionByName(visitors)
     links = viable.join(placed, "row").groupBy("cluster", "one", "two").applyInPandas(_group_links, "a long, b long")
     return components(links)
 
