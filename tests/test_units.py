@@ -48,9 +48,10 @@ def test_threshold_of_all_distinct_scores(spark, exponent):
     assert FE.risk_threshold(s).collect()[0][0] == pytest.approx(np.percentile(values, 75), rel=1e-12)
 
 
-def test_ordinals_by_ranges_have_no_gaps(spark):
-    """Missing, repeated and far apart positions, one of them on a third of the rows."""
-    lines = [None, None, -5, *[7] * 40, *range(1000, 1060), 10**12, 10**12]
+@pytest.mark.parametrize("repeats", [2, 40])
+def test_ordinals_by_ranges_have_no_gaps(spark, repeats):
+    """Missing, repeated and far apart positions, with and without one on a third of the rows."""
+    lines = [None, None, -5, *[7] * repeats, *range(1000, 1060), 10**12, 10**12]
     df = spark.createDataFrame([(x, i) for i, x in enumerate(lines)], "line long, i int").repartition(5)
     got = ordinal_by_ranges(df, "line", "nth").orderBy("nth").collect()
     assert [r.nth for r in got] == list(range(1, len(lines) + 1)) and {r.i for r in got} == set(range(len(lines)))

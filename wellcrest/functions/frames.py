@@ -81,11 +81,17 @@ def ordinal_by_ranges(df: DataFrame, order: str, name: str = "ordinal") -> DataF
     Quantiles of the column fix ranges of about equal size. Rows are counted per range, and
     the few counts are broadcast as offsets; each row then needs only its place within its
     range. Nothing is stored: counting reads one column, and one shuffle orders the rows.
-    Rows that tie are numbered in input order.
+    Rows that tie are numbered in input order. If null or one value fills a whole range,
+    :func:`ordinal_within` numbers the rows, which spreads ties over many tasks.
     """
     ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
-    cuts = df.agg(F.percentile_approx(F.col(order).cast("double"), shares, 10 * ranges)).first()[0] or [0.0]
+    cuts, rows, missing = df.agg(
+        F.percentile_approx(F.col(order).cast("double"), shares, 10 * ranges), F.count(F.lit(1)), F.count_if(F.col(order).isNull())
+    ).first()
+    cuts = cuts or [0.0]
+    if missing * ranges > rows or (rows > ranges and len(set(cuts)) < len(cuts)):
+        return ordinal_within(df, [order], name=name)
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     keyed = df.withColumns({"_key": F.col(order).cast("double"), "_tie": F.monotonically_increasing_id()})
     ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep").transform(keyed)
