@@ -37,7 +37,12 @@ def clean_survey(survey: DataFrame) -> DataFrame:
     rest = [c for c in survey.columns if c not in ("response_id", "submitted_at", "source_line")]
     latest = survey.groupBy("response_id").agg(F.max(F.struct("submitted_at", "source_line", *rest)).alias("r")).select(
         "response_id", "r.*").select(*survey.columns)
-    clean = latest.withColumns({c: _stripped(c) for c in ("job_role", "company_size", "work_mode", "burnout_level")})
+    return clean_rows(latest)
+
+
+def clean_rows(rows: DataFrame) -> DataFrame:
+    """Every row with cleaned labels, and reject_reason (null: accepted)."""
+    clean = rows.withColumns({c: _stripped(c) for c in ("job_role", "company_size", "work_mode", "burnout_level")})
     clean = clean.withColumns({
         "company_size": F.coalesce(_spelled(F.col("company_size"), vocab.SIZES), "company_size"),
         "work_mode": F.coalesce(_spelled(F.col("work_mode"), vocab.WORK_MODES), "work_mode"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellcrest.functions import vocab
+
 PANEL_MEASURES = ["deadline_pressure_index", "avg_overtime_hours", "absenteeism_rate", "pulse_engagement_score"]
 # Statuses of programmes that run or have run.
 RUNNING_STATUSES = ["Active", "Completed"]
@@ -121,3 +123,22 @@ def programme_effect(panel: DataFrame, interventions: DataFrame) -> DataFrame:
         F.count("effect").alias("programmes"), F.avg("effect").alias("avg_effect"),
         (F.stddev_samp("effect") / F.sqrt(F.count("effect"))).alias("std_error"),
     )
+
+
+def programme_reach(respondents: DataFrame, interventions: DataFrame) -> DataFrame:
+    """Staff groups of each company, their high-risk respondents, and how many of its programmes are aimed at them.
+
+    A group is a role in a work mode. Active and planned programmes count, whatever their
+    months. Groups and programmes are made distinct first, so the join meets no single persons.
+    """
+    group = ["company_id", "job_role", "work_mode"]
+    groups = respondents.dropna(subset=group).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("respondents"), F.sum("high_burnout_risk").alias("high_risk_respondents"))
+    aims = interventions.where(F.col("status").isin(*vocab.ACTIVE_STATUSES)).select(
+        "company_id", "intervention_id", "target_role", "target_work_mode").distinct()
+    reached = F.col("target_role").isin(F.lit("All roles"), F.col("job_role")) & F.col("target_work_mode").isin(F.lit("All"), F.col("work_mode"))
+    # One row per group and programme, also if a programme is listed with several aims.
+    pairs = groups.join(aims, "company_id", "left").groupBy(*groups.columns, "intervention_id").agg(
+        F.max(F.coalesce(reached, F.lit(False)).cast("bigint")).alias("reached"))
+    return pairs.groupBy(*groups.columns).agg(
+        F.count("intervention_id").alias("company_programmes"), F.sum("reached").alias("reaching_programmes"))

@@ -27,6 +27,7 @@ from wellcrest.operators.context import (
     CONTEXT_MEASURES, company_context, intervention_plan, intervention_slots, operations_generate,
 )
 from wellcrest.operators.catalog import build_catalog
+from wellcrest.operators.forecast import forecast_error, pressure_forecast
 from wellcrest.operators.features import derive_respondents, risk_threshold, survey_profile
 from wellcrest.operators.metrics import (
     _with_company, company_metrics, company_metrics_context, company_risk_rank, intervention_gap,
@@ -212,6 +213,17 @@ def publish_release(spark: SparkSession, accepted: DataFrame, out_dir: str) -> D
     return spark.read.schema(released.schema).parquet(f"{run_dir}/released")
 
 
+def publish_forecast(spark: SparkSession, panel: DataFrame, out_dir: str) -> DataFrame:
+    """Store the forecasts of deadline pressure with their measured error as one run; returns the forecasts."""
+    run_id, run_dir = io.new_run(out_dir)
+    forecasts = pressure_forecast(panel)
+    forecasts.write.parquet(f"{run_dir}/forecasts")
+    stored = spark.read.schema(forecasts.schema).parquet(f"{run_dir}/forecasts")
+    io.write_json_object(forecast_error(panel, stored), f"{run_dir}/forecast_error")
+    io.commit_run(spark, out_dir, run_id, {"tables": ["forecasts"]})
+    return stored
+
+
 def run_local(
     spark: SparkSession,
     survey: DataFrame,

@@ -17,6 +17,7 @@ from wellcrest.operators import programmes as P
 from wellcrest.operators import quality as Q
 from wellcrest.operators import report as R
 from wellcrest.operators import risk_model
+from wellcrest.operators import trends as TR
 from wellcrest.operators.assign import assign_companies as _assign
 from wellcrest.operators.context import (
     company_context as _company_context, intervention_plan as _plan, intervention_slots as _slots,
@@ -327,6 +328,29 @@ def programme_effect(spark, base):
     return P.programme_effect(panel, _t(spark, base).interventions)
 
 
+def programme_reach(spark, base):
+    """Staff groups with their high-risk respondents and the programmes of their company aimed at them."""
+    return P.programme_reach(_enriched(spark, base), _t(spark, base).interventions)
+
+
+def pressure_forecast(spark, base):
+    """Deadline pressure of every company in the last month and the next; stored with its measured error."""
+    return etl.publish_forecast(spark, etl.durable(company_month_panel(spark, base), "panel"), fresh_path(spark, "forecast"))
+
+
+# --------------------------------------------------------------------- trends
+
+def rising_burnout(spark, base):
+    """Companies and staff groups by how clearly their burnout risk rose over three months."""
+    return TR.rising_burnout(_enriched(spark, base))
+
+
+def burnout_trend(spark, base):
+    """Burnout per month of submission as known after each survey export."""
+    survey = _t(spark, base).survey
+    return TR.burnout_trend(survey, FE.risk_threshold(survey))
+
+
 # --------------------------------------------------------------------- checks
 
 def intervention_status_quality(spark, base):
