@@ -93,3 +93,22 @@ def test_local_run_and_its_modelled_context(spark, sf_small):
     assert all(0 <= r.coverage_percent <= 100 and r.monthly_cost > 0 for r in rows)
     months = jobs.operations_generate(spark, sf_small).groupBy("company_id").agg(F.count_distinct("period_month").alias("n"), F.count("*").alias("rows"))
     assert [tuple(r) for r in months.select("n", "rows").distinct().collect()] == [(12, 12)]
+
+
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path):
+    """Made-up answers, some with quotes and line breaks."""
+    rows = [f'r{i},"say \\"hi\\" {i}",\'{i}' for i in range(3000)]
+    (tmp_path / "plain part.csv").write_text("response_id,job_role,gender\n" + "\n".join(rows).replace('\\"', "") + "\n")
+    (tmp_path / "broken.csv").write_text("response_id,job_role,gender\n" + "\n".join(f'b{i},"two \\" lines\nof \\" text",x' for i in range(3000)))
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16KB")
+    try:
+        sizes = {f: n for files in io.csv_headers(spark, str(tmp_path)).values() for f, n in files.items()}
+        assert [f.rsplit("/", 1)[1] for f in io.divisible_files(spark, sizes)] == ["plain part.csv"]
+        survey, columns = io.scan_survey_csv(spark, str(tmp_path))
+        found = {r.response_id: r.job_role for r in survey.select("response_id", "job_role").collect()}
+        tasks = survey.where("response_id like 'r%'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert columns == 3 and len(found) == survey.count() == 6000 and tasks > 2
+    assert found["r7"] == "say hi 7" and found["b7"] == 'two " lines\nof " text'

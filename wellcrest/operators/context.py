@@ -88,15 +88,14 @@ def pressure(r: Column, o: Column, m: Column, s: Column) -> Column:
     return clip(raw, 0.0, 1.6)
 
 
+def company_pressure() -> Column:
+    """Pressure of each row of a company-metrics table."""
+    return pressure(*[F.col(c) for c in ("high_burnout_risk_rate", "overtime_avg", "manager_support_avg", "sleep_hours_avg")])
+
+
 def pressure_score(metrics: DataFrame) -> DataFrame:
     """(company_id, pressure) from a company-metrics table."""
-    return metrics.select(
-        "company_id",
-        pressure(
-            F.col("high_burnout_risk_rate"), F.col("overtime_avg"),
-            F.col("manager_support_avg"), F.col("sleep_hours_avg"),
-        ).alias("pressure"),
-    )
+    return metrics.select("company_id", company_pressure().alias("pressure"))
 
 
 def slot_count(p: Column, size: Column) -> Column:

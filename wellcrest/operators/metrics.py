@@ -106,16 +106,15 @@ def company_metrics_context(metrics: DataFrame, context: DataFrame) -> DataFrame
     return metrics.join(context, "company_id", "left").select(*metrics.columns, *CONTEXT_MEASURES)
 
 
+def with_risk_rank(metrics: DataFrame) -> DataFrame:
+    """Add risk_rank to company metrics: 0-based, highest high-risk rate first, then by id."""
+    ranked = ordinal_within(metrics, [F.desc("high_burnout_risk_rate"), F.asc("company_id")], name="_pos", tie_break=False)
+    return ranked.withColumn("risk_rank", (F.col("_pos") - F.lit(1)).cast("bigint")).drop("_pos")
+
+
 def company_risk_rank(metrics: DataFrame) -> DataFrame:
-    """(company_id, high_burnout_risk_rate, risk_rank): 0-based, rate desc then id."""
-    ranked = ordinal_within(
-        metrics.select("company_id", "high_burnout_risk_rate"),
-        [F.desc("high_burnout_risk_rate"), F.asc("company_id")],
-        name="_pos",
-        tie_break=False)
-    return ranked.select(
-        "company_id", "high_burnout_risk_rate", (F.col("_pos") - F.lit(1)).cast("bigint").alias("risk_rank")
-    )
+    """(company_id, high_burnout_risk_rate, risk_rank), ranked as by :func:`with_risk_rank`."""
+    return with_risk_rank(metrics.select("company_id", "high_burnout_risk_rate"))
 
 
 def adjusted_company_risk(enriched: DataFrame) -> DataFrame:

@@ -24,15 +24,14 @@ from wellcrest.functions.frames import run_concurrently
 from wellcrest.operators import quality
 from wellcrest.operators.cleaning import anonymous_release, clean_survey, cleaning_report
 from wellcrest.operators.context import (
-    CONTEXT_MEASURES, company_context, intervention_plan, intervention_slots, operations_generate,
+    CONTEXT_MEASURES, company_context, company_pressure, intervention_plan, intervention_slots, operations_generate,
 )
 from wellcrest.operators.catalog import build_catalog
 from wellcrest.operators.forecast import forecast_error, pressure_forecast
 from wellcrest.operators.features import derive_respondents, risk_threshold, survey_profile
 from wellcrest.operators.metrics import (
-    _with_company, company_metrics, company_metrics_context, company_risk_rank, intervention_gap,
+    _with_company, company_metrics, company_metrics_context, intervention_gap, with_risk_rank,
 )
-from wellcrest.operators.context import pressure_score
 from wellcrest.plans import finished_runs
 from wellcrest.sources import io, versions
 from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_SCHEMA
@@ -87,9 +86,7 @@ def _run(
         # Modelled context: metrics from the assignment, then slots and months.
         base = durable(_with_company(respondents, catalog, None))
         metrics = company_metrics(base)
-        ranked = metrics.join(company_risk_rank(metrics).select("company_id", "risk_rank"), "company_id").join(
-            pressure_score(metrics), "company_id"
-        )
+        ranked = with_risk_rank(metrics).withColumn("pressure", company_pressure())
         interventions = durable(intervention_plan(intervention_slots(ranked, keep_inputs=True)))
         operations = durable(operations_generate(metrics))
         ctx = company_context(interventions, operations)
@@ -179,14 +176,15 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     through as text, after all others and null for files without them; one named
     like a column that the run adds gets '_exported' behind its name.
     """
-    headers = list(io.csv_headers(spark, path))
+    files = io.csv_headers(spark, path)
+    headers = list(files)
     everywhere = [c for c in (headers[0] if headers else ()) if all(c in h for h in headers)]
     quality.gate([("check_required_columns", quality.check_required_columns(spark, everywhere))])
     added = {"respondent_id", "high_burnout_risk", "experience_group", "company_id", "company_size_company",
              "intervention_gap", *vocab.CATALOG_COLUMNS, *CONTEXT_MEASURES}
     extras = sorted({c for h in headers for c in h} - set(SURVEY_SCHEMA.names))
     survey, columns = io.scan_survey_csv(
-        spark, path, {c: f"{c}_exported" if c.lower() in added else c for c in extras})
+        spark, path, {c: f"{c}_exported" if c.lower() in added else c for c in extras}, files)
     return durable(survey, "exports"), columns
 
 

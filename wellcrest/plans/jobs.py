@@ -20,7 +20,7 @@ from wellcrest.operators import risk_model
 from wellcrest.operators import trends as TR
 from wellcrest.operators.assign import assign_companies as _assign
 from wellcrest.operators.context import (
-    company_context as _company_context, intervention_plan as _plan, intervention_slots as _slots,
+    company_context as _company_context, company_pressure, intervention_plan as _plan, intervention_slots as _slots,
     intervention_summary as _iv_summary, operations_generate as _ops_generate,
     operations_summary as _ops_summary, pressure_score as _pressure,
 )
@@ -85,8 +85,7 @@ def _metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ranked_metrics(spark: SparkSession, base: str) -> DataFrame:
-    m = _metrics(spark, base)
-    return m.join(M.company_risk_rank(m).select("company_id", "risk_rank"), "company_id").join(_pressure(m), "company_id")
+    return M.with_risk_rank(_metrics(spark, base)).withColumn("pressure", company_pressure())
 
 
 # ------------------------------------------------------------------ catalogue

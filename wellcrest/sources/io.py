@@ -12,12 +12,14 @@ import csv
 import json
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcrest.functions import vocab
+from wellcrest.functions.frames import run_concurrently
 from wellcrest.sources.tables import CATALOG_SCHEMA, SURVEY_FIELDS
 
 MISSING_TOKENS = ["NA", "None", "null", "nan", ""]
@@ -96,34 +98,65 @@ def latest_run(spark: SparkSession, out_dir: str) -> str | None:
 
 # -------------------------------------------------------------------- sources
 
-def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files under ``path`` by their header; files without one are left out."""
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], dict[str, int]]:
+    """The CSV files under ``path`` by their header, each with the bytes that tasks can share.
+
+    These are 0 for compressed files. Files without a header are left out. Only the start of
+    each file is read, many at a time.
+    """
     fs, root = _fs(spark, path)
     jvm, found = spark.sparkContext._jvm, {}
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        file = files.next().getPath()
-        if file.getName()[0] in "_.":
-            continue
+    statuses, listing = [], fs.listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getPath().getName()[0] not in "_.":
+            statuses.append(status)
+
+    def first_line(status):
+        file = status.getPath()
         stream, codec = fs.open(file), codecs.getCodec(file)
         stream = codec.createInputStream(stream) if codec else stream
         try:
             line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
+        return line, file.toString(), 0 if codec else status.getLen()
+
+    for line, file, size in run_concurrently([lambda s=s: first_line(s) for s in statuses], max_workers=32):
         if line:
-            found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]))), []).append(file.toString())
+            found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]))), {})[file] = size
     return found
 
 
+def divisible_files(spark: SparkSession, sizes: dict[str, int]) -> list[str]:
+    """Those CSV files that are larger than one task's share and can be read by many tasks.
+
+    A file can be divided at any line if no quoted field holds a line break. Such a break
+    leaves a line with an odd number of quotes, so large files are searched for these.
+    """
+    share = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    large = {file for file, size in sizes.items() if size > share}
+    if not large:
+        return []
+    # Quotes behind a backslash are part of the text, but a backslash may also be one itself.
+    odd = [F.regexp_count(text, F.lit('"')) % 2 == 1 for text in (F.col("value"), F.regexp_replace("value", r"\\.", ""))]
+    lines = spark.read.text(sorted(large)).select(F.col("_metadata.file_path").alias("file"), (odd[0] | odd[1]).alias("odd"))
+    whole = lines.groupBy("file").agg(F.bool_or("odd").alias("odd")).where("not odd").collect()
+    jvm = spark.sparkContext._jvm
+    return sorted(large & {jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.file)).toString() for row in whole})  # decoded
+
+
 def _read_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
-    return spark.read.options(
-        header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, multiLine=True, **options
-    ).csv(path)
+    return spark.read.options(**{
+        "header": True, "inferSchema": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True, **options
+    }).csv(path)
 
 
-def scan_survey_csv(spark: SparkSession, path: str, extras: dict[str, str] | None = None) -> tuple[DataFrame, int]:
+def scan_survey_csv(
+    spark: SparkSession, path: str, extras: dict[str, str] | None = None, headers: dict[tuple[str, ...], dict[str, int]] | None = None
+) -> tuple[DataFrame, int]:
     """Read survey exports from header CSV files into the typed 29-column survey.
 
     Columns bind by the header of each file, so files may order them
@@ -134,11 +167,15 @@ def scan_survey_csv(spark: SparkSession, path: str, extras: dict[str, str] | Non
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    headers = csv_headers(spark, path)
+    headers = csv_headers(spark, path) if headers is None else headers
+    divisible = set(divisible_files(spark, {file: size for files in headers.values() for file, size in files.items()}))
     fields = [(n, n, t) for n, t in SURVEY_FIELDS] + [(n, called, T.StringType()) for n, called in (extras or {}).items()]
-    survey = spark.createDataFrame([], T.StructType([T.StructField(called, t) for _, called, t in fields]))
-    for header, files in headers.items():
-        raw, cols = _read_csv(spark, files), []
+    parts = []
+    groups = [(header, [f for f in files if (f in divisible) == divided], divided) for header, files in headers.items() for divided in (True, False)]
+    for header, files, divided in groups:
+        if not files:
+            continue
+        raw, cols = _read_csv(spark, files, multiLine=not divided), []
         for name, called, dtype in fields:
             c = F.col(f"`{name}`") if name in header else F.lit(None).cast("string")
             clean = F.when(~c.isin(*MISSING_TOKENS), c)
@@ -149,8 +186,9 @@ def scan_survey_csv(spark: SparkSession, path: str, extras: dict[str, str] | Non
             else:
                 typed = clean.cast(dtype)
             cols.append(typed.alias(called))
-        part = raw.select(*cols)
-        survey = part if header == next(iter(headers)) else survey.unionByName(part)
+        parts.append(raw.select(*cols))
+    nothing = T.StructType([T.StructField(called, t) for _, called, t in fields])
+    survey = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], nothing)
     return survey, len({c for header in headers for c in header})
 
 
