@@ -61,3 +61,10 @@ def test_words_of_documents(spark, data_root, folder):
     words = sv.text_words(docs)
     assert Counter(r.word for r in words.collect()) == Counter(expected)
     assert grouped(words, min_count=4) == grouped_by_hand(expected, min_count=4)
+
+
+def test_words_are_never_gathered_on_one_machine(spark):
+    """Stored words look small enough to broadcast, while all their grams are not."""
+    words = spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long")  # made-up words
+    plan = sv.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -56,7 +56,8 @@ def near_words(words: DataFrame) -> DataFrame:
         F.col("word").alias("b"), F.col("n").alias("b_n"),
     )
     once = (F.char_length("a") > F.char_length("b")) | (F.col("a") < F.col("b"))
-    pairs = chunks.join(grams, "key").where(once & (F.levenshtein("a", "b", 1) == 1))
+    # Stored words look small, but each gives many grams: without the hint Spark may gather them all on the driver.
+    pairs = chunks.join(grams.hint("merge"), "key").where(once & (F.levenshtein("a", "b", 1) == 1))
     # Several quarters may fit: "aab" and "ab" differ in either a.
     pairs = pairs.select("a", "a_n", "b", "b_n").distinct()
     ways = F.array(F.struct(F.col("a").alias("word"), F.col("a_n").alias("n"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
@@ -71,7 +72,7 @@ def follow(forms: DataFrame) -> DataFrame:
     """
     steps = materialise(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
-        further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        further = steps.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if steps.join(further, "root", "left_semi").isEmpty():
             return steps
         steps = materialise(
@@ -99,7 +100,8 @@ def group_variants(words: DataFrame, min_length: int = 5, min_count: int = 3, ra
         near.select("word", "n_near", F.when(is_form, F.col("best.form")).alias("form"), F.when(is_form, -F.col("best.less")).alias("form_n")),
         "near",
     )
-    return counts.join(near, "word", "left").join(follow(near.where("form is not null")), "word", "left").select(
+    roots = follow(near.where("form is not null"))
+    return counts.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), "form", "form_n",
         F.coalesce("root", "word").alias("root"),
     )
