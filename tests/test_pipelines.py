@@ -1,6 +1,7 @@
 """Whole-job behaviour: draws, cube, bundle, ETL gate and writes, file round trips, streams."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -236,3 +237,17 @@ def test_stream_upsert_latest_report_wins(spark):
     cur = {(r.company_id, r.period_month): r.avg_meetings_per_week
            for r in survey_stream.upsert_operations(spark, landing, out, ckpt).collect()}
     assert cur == {("C1", "2025-07"): 2.0, ("C1", "2025-08"): 3.0, ("C2", "2025-07"): 5.0}
+
+
+def _many_small_exports(spark, sf_small, folder):
+    survey_file = os.path.join(sf_small, "survey_responses.parquet")
+    os.mkdir(folder)
+    for i in range(20):
+        shutil.copy(survey_file, os.path.join(folder, f"part-{i:03d}.parquet"))
+
+
+def test_many_small_exports_are_ingested_in_one_batch(spark, sf_small, tmp_path):
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    _many_small_exports(spark, sf_small, landing)
+    assert survey_stream.ingest_survey(spark, landing, table, ckpt).count() == 20 * StudyTables(spark, sf_small).survey.count()
+    assert [n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()] == ["0"]

@@ -24,6 +24,8 @@ from wellcrest.sources import io
 from wellcrest.sources.tables import OPERATIONS_FIELDS, OPERATIONS_SCHEMA, SURVEY_SCHEMA
 
 SNAPSHOT_MARK = "_SNAPSHOT-"
+#: Bytes of landed files that one micro-batch takes. Batches by size keep their number small when exports are many.
+BATCH_BYTES = 2**30
 
 
 def _run_available(writer) -> None:
@@ -33,14 +35,14 @@ def _run_available(writer) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def survey_files(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
+def survey_files(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of survey rows from Parquet export files landing in ``landing``.
 
     The survey schema is enforced on every file; files are taken oldest first.
     """
     return (
         spark.readStream.schema(SURVEY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
@@ -89,10 +91,10 @@ def stream_distributions(spark: SparkSession, landing: str, out_dir: str, checkp
     return latest_snapshot(spark, out_dir, "column_name string, value string, respondents bigint")
 
 
-def operations_files(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
+def operations_files(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (
         spark.readStream.schema(OPERATIONS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
