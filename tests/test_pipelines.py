@@ -251,3 +251,12 @@ def test_many_small_exports_are_ingested_in_one_batch(spark, sf_small, tmp_path)
     _many_small_exports(spark, sf_small, landing)
     assert survey_stream.ingest_survey(spark, landing, table, ckpt).count() == 20 * StudyTables(spark, sf_small).survey.count()
     assert [n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()] == ["0"]
+
+
+def test_many_small_exports_give_one_snapshot_of_counts(spark, sf_small, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    _many_small_exports(spark, sf_small, landing)
+    counts = survey_stream.stream_distributions(spark, landing, out, ckpt)
+    want = jobs.value_distributions(spark, sf_small)
+    assert sorted((r[0], r[1], r[2]) for r in counts.collect()) == sorted((r[0], r[1], 20 * r[2]) for r in want.collect())
+    assert len([n for n in os.listdir(out) if n.startswith(survey_stream.SNAPSHOT_MARK)]) == 1
