@@ -24,6 +24,8 @@ from wellcrest.sources.tables import empty_table
 COMPANIES, METRICS, ENRICHED = "companies", "company_metrics", "enriched"
 INTERVENTIONS, OPERATIONS = "wellbeing_interventions", "company_monthly_operations"
 BUCKETS = 16
+#: Respondents that one bucket holds on average at most, so that a task can sort it in memory.
+BUCKET_ROWS = 250_000
 #: What tells the rows of an answer apart. Other datasets have one row; the executive table goes by position.
 ANSWER_KEYS = {
     "company_risk_context": ["company_id"], "map_points": ["company_id", "burnout_level"], "response_gap": ["company_id"],
@@ -39,7 +41,7 @@ def writes(run: versions.Run, companies: DataFrame, metrics: DataFrame, enriched
     """Actions that store what lookups and reports read; they may run side by side.
 
     Companies and metrics are sorted by their folded id, the key of lookups. The other tables
-    are bucketed by company, which reports group and join by.
+    are bucketed by company, which reports group and join by. Larger surveys get more buckets.
     """
     found_by = [L.key_of("company_id")]
     out = [lambda name=name, df=df: run.store_sorted(name, df.withColumn(found_by[0], fold("company_id")), found_by)
@@ -47,7 +49,7 @@ def writes(run: versions.Run, companies: DataFrame, metrics: DataFrame, enriched
     for name, df, by in ((ENRICHED, enriched, ["company_id"]), (INTERVENTIONS, interventions, ["company_id"]),
                          (OPERATIONS, operations, ["company_id", "period_month"])):
         if df is not None:
-            out.append(lambda name=name, df=df, by=by: run.store_bucketed(name, df, by, BUCKETS))
+            out.append(lambda name=name, df=df, by=by: run.store_bucketed(name, df, by, max(BUCKETS, -(-df.count() // BUCKET_ROWS))))
     return out
 
 
