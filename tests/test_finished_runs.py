@@ -180,3 +180,14 @@ def test_all_checks_of_a_run_share_one_scan(spark, sf_small, tmp_path):
     survey = t.survey.coalesce(1).mapInArrow(counted, t.survey.schema)
     etl.run_external(spark, survey, t.catalog, t.interventions, t.operations, str(tmp_path))
     assert reads.value == 3
+
+
+def test_larger_surveys_get_more_buckets(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(finished_runs, "BUCKET_ROWS", 100)
+    enriched, run = jobs.attach_context(spark, sf_small), versions.Run(spark, str(tmp_path))
+    t = StudyTables(spark, sf_small)
+    for write in finished_runs.writes(run, t.catalog, jobs.company_metrics(spark, sf_small), enriched):
+        write()
+    stored = run.commit()
+    assert stored.record["tables"][finished_runs.ENRICHED]["buckets"] == -(-enriched.count() // 100) > finished_runs.BUCKETS
+    same(stored.table(finished_runs.ENRICHED), enriched)
