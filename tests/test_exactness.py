@@ -112,3 +112,12 @@ def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
     assert columns == 3 and len(found) == survey.count() == 6000 and tasks > 2
     assert found["r7"] == "say hi 7" and found["b7"] == 'two " lines\nof " text'
+
+
+def test_csv_outputs_are_small_compressed_files(spark, tmp_path, monkeypatch):
+    """A quoted field may hold a line break, so one task reads a whole file; no file may grow with the table."""
+    monkeypatch.setattr(io, "FILE_ROWS", 10)
+    df = spark.range(0, 25, 1, 1).selectExpr("id", "concat('line\n', id) as text")
+    io.write_csv(df, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("*.csv.gz"))) == len(list((tmp_path / "t").glob("part-*"))) == 3
+    assert sorted(io.read_csv_table(spark, str(tmp_path / "t"), df.schema).collect()) == sorted(df.collect())
