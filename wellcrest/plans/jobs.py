@@ -42,6 +42,11 @@ def _t(spark: SparkSession, base: str) -> StudyTables:
 # Enriched tables already materialised in this application, by input stamps.
 _MATERIALISED: dict[tuple, DataFrame] = {}
 ENRICHED_INPUTS = ["survey_responses", "company_catalog", "wellbeing_interventions", "monthly_operations"]
+# The survey columns that company metrics and the report read.
+REPORT_ANSWERS = [
+    "source_line", "job_role", "experience_years", "company_size", "work_mode", "work_hours_per_week", "overtime_hours",
+    "manager_support", "work_life_balance", "sleep_hours", "stress_level", "burnout_score", "burnout_level",
+]
 
 
 def _input_stamps(spark: SparkSession, base: str, names: list[str]) -> tuple:
@@ -68,20 +73,31 @@ def _enriched(spark: SparkSession, base: str) -> DataFrame:
     lost executors do not force a recomputation of the assignment. New or
     changed input files give a new key and a fresh computation.
     """
-    key = _input_stamps(spark, base, ENRICHED_INPUTS)
+    return _materialised(spark, base, whole=True)
+
+
+def _for_report(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched table with ``REPORT_ANSWERS`` only, so that less than half of each row is shuffled and stored."""
+    return _materialised(spark, base, whole=False)
+
+
+def _materialised(spark: SparkSession, base: str, whole: bool) -> DataFrame:
+    stamps = _input_stamps(spark, base, ENRICHED_INPUTS)
+    key = (whole or (True, stamps) in _MATERIALISED, stamps)
     if key not in _MATERIALISED:
         t = _t(spark, base)
-        _MATERIALISED[key] = etl.durable(M.attach_context(t.survey, t.catalog, t.interventions, t.operations))
+        survey = t.survey if whole else t.survey.select(*REPORT_ANSWERS)
+        _MATERIALISED[key] = etl.durable(M.attach_context(survey, t.catalog, t.interventions, t.operations))
     return _MATERIALISED[key]
 
 
 def _view(spark: SparkSession, base: str, **filters) -> DataFrame:
     t = _t(spark, base)
-    return R.filter_view(_enriched(spark, base), t.interventions, **filters)
+    return R.filter_view(_for_report(spark, base), t.interventions, **filters)
 
 
 def _metrics(spark: SparkSession, base: str) -> DataFrame:
-    return M.company_metrics(_enriched(spark, base))
+    return M.company_metrics(_for_report(spark, base))
 
 
 def _ranked_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +170,7 @@ def location_summary(spark, base):
 def catalog_health(spark, base):
     """Lookup-service health: catalogue size, countries and company-metrics rows."""
     t = _t(spark, base)
-    return L.catalog_health(t.catalog, M.company_metrics(_enriched(spark, base)))
+    return L.catalog_health(t.catalog, _metrics(spark, base))
 
 
 def company_risk_context(spark, base):
@@ -288,13 +304,13 @@ def attach_context(spark, base):
 
 def company_metrics(spark, base):
     """Per company: respondents, risk rate and wellbeing means, riskiest first."""
-    return M.sorted_by_risk(M.company_metrics(_enriched(spark, base)))
+    return M.sorted_by_risk(_metrics(spark, base))
 
 
 def company_metrics_context(spark, base):
     """Company metrics with company context, the 29-column lookup table."""
     t = _t(spark, base)
-    m = M.company_metrics(_enriched(spark, base))
+    m = _metrics(spark, base)
     return M.sorted_by_risk(M.company_metrics_context(m, _company_context(t.interventions, t.operations)))
 
 
@@ -305,7 +321,7 @@ def company_risk_rank(spark, base):
 
 def adjusted_company_risk(spark, base):
     """Companies by burnout risk beyond what their mix of roles, modes and experience explains."""
-    return M.adjusted_company_risk(_enriched(spark, base))
+    return M.adjusted_company_risk(_for_report(spark, base))
 
 
 # ----------------------------------------------------------------- programmes
@@ -422,7 +438,7 @@ def quality_report(spark, base):
 
 def filter_view(spark, base):
     """The view for large companies working remotely."""
-    return _view(spark, base, **STANDARD_VIEW)
+    return R.filter_view(_enriched(spark, base), _t(spark, base).interventions, **STANDARD_VIEW)
 
 
 def filter_by_intervention_status(spark, base):
@@ -538,18 +554,18 @@ def stress_sample(spark, base):
 
 def filter_options(spark, base):
     """The choices offered by each report filter."""
-    return R.filter_options(_enriched(spark, base), _t(spark, base).interventions)
+    return R.filter_options(_for_report(spark, base), _t(spark, base).interventions)
 
 
 def report_bundle(spark, base):
     """Row counts of the fourteen datasets of the report as it opens, without filters."""
     t = _t(spark, base)
-    return _bundle(_enriched(spark, base), t.interventions, t.operations)
+    return _bundle(_for_report(spark, base), t.interventions, t.operations)
 
 
 def kpi_filter_cube(spark, base):
     """The headline figures for every single-value choice of size, mode and role."""
-    return _cube(_enriched(spark, base))
+    return _cube(_for_report(spark, base))
 
 
 # ----------------------------------------------------------------- full runs
