@@ -35,3 +35,10 @@ def test_fact_table_joins_without_shuffle_when_candidates_are_small(spark, sf_sm
     t = StudyTables(spark, sf_small)
     plan = _plan(M.attach_context(t.survey, t.catalog, t.interventions, t.operations))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+
+
+def test_report_shuffles_and_stores_only_what_it_reads(spark, sf_small):
+    jobs.forget_materialised()
+    view = jobs._view(spark, sf_small)
+    assert not {"response_id", "source_file", "submitted_at", "anxiety_score"} & set(view.columns)
+    assert jobs.filter_view(spark, sf_small).columns == jobs.attach_context(spark, sf_small).columns
