@@ -18,13 +18,14 @@ SCORE_RANGES = 1000
 DISTRIBUTION_COLUMNS = ["company_size", "work_mode", "burnout_level"]
 
 
-def respondent_ids(survey: DataFrame, order_col: str = "source_line") -> DataFrame:
+def respondent_ids(survey: DataFrame, order_col: str = "source_line", profile: dict | None = None) -> DataFrame:
     """Number every survey row in export order: respondent_id = 'RSP-' + rank.
 
     Ranks run 1..N without gaps by ``order_col``; a repeated row is another
     respondent. The id is zero-padded to at least six digits and placed first.
+    ``profile`` is passed on to :func:`ordinal_by_ranges`.
     """
-    ranked = ordinal_by_ranges(survey, order_col, name="_rank")
+    ranked = ordinal_by_ranges(survey, order_col, name="_rank", profile=profile)
     return ranked.select(padded("RSP-", F.col("_rank"), 6).alias("respondent_id"), *survey.columns)
 
 
@@ -105,9 +106,9 @@ def risk_segment(flag: Column | str = "high_burnout_risk") -> Column:
     )
 
 
-def derive_respondents(survey: DataFrame, threshold: DataFrame | None = None) -> DataFrame:
+def derive_respondents(survey: DataFrame, threshold: DataFrame | None = None, profile: dict | None = None) -> DataFrame:
     """Survey rows with respondent_id, high_burnout_risk and experience_group."""
-    ids = respondent_ids(survey)
+    ids = respondent_ids(survey, profile=profile)
     flagged = high_risk_flag(ids, threshold if threshold is not None else risk_threshold(survey))
     return flagged.withColumn("experience_group", experience_group("experience_years"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcrest.functions import vocab
-from wellcrest.functions.frames import run_concurrently
+from wellcrest.functions.frames import order_profile, run_concurrently
 from wellcrest.operators import quality
 from wellcrest.operators.cleaning import anonymous_release, clean_survey, cleaning_report
 from wellcrest.operators.context import (
@@ -77,11 +77,12 @@ def _run(
     operations: DataFrame | None,
 ) -> EtlResult:
     quality.gate([("check_required_columns", quality.check_required_columns(spark, survey.columns))])
-    profile = durable(survey_profile(survey), "profile")
+    order = Observation()
+    profile = durable(survey_profile(survey.observe(order, *order_profile(spark, "source_line"))), "profile")
     quality.validate_inputs(spark, profile, catalog)
 
     threshold = risk_threshold(profile)
-    respondents = derive_respondents(survey, threshold)
+    respondents = derive_respondents(survey, threshold, order.get)
     if interventions is None or operations is None:
         # Modelled context: metrics from the assignment, then slots and months.
         base = durable(_with_company(respondents, catalog, None))
