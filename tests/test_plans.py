@@ -2,8 +2,12 @@
 
 import pytest
 
+from wellcrest.functions import frames
 from wellcrest.operators import report as R
+from wellcrest.operators.assign import assign_companies
+from wellcrest.operators.features import respondent_ids
 from wellcrest.plans import jobs
+from wellcrest.sources.tables import StudyTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -42,3 +46,25 @@ def test_report_shuffles_and_stores_only_what_it_reads(spark, sf_small):
     view = jobs._view(spark, sf_small)
     assert not {"response_id", "source_file", "submitted_at", "anxiety_score"} & set(view.columns)
     assert jobs.filter_view(spark, sf_small).columns == jobs.attach_context(spark, sf_small).columns
+
+
+@pytest.fixture
+def joins_by_shuffle(spark):
+    """Tables count as too large to be copied to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_larger_surveys_are_numbered_and_assigned_by_more_tasks(spark, sf_small, monkeypatch, joins_by_shuffle):
+    t = StudyTables(spark, sf_small)
+    survey = t.survey.select("source_line", "company_size", "job_role")
+    rows, few = survey.count(), assign_companies(respondent_ids(survey), t.catalog)
+    monkeypatch.setattr(frames, "TASK_ROWS", 100)
+    tasks = -(-rows // 100)
+    ids = respondent_ids(survey)
+    many = assign_companies(ids, t.catalog, rows=rows)
+    assert tasks > 8 and f", {tasks})" in _plan(ids)
+    joined = [line for line in _plan(many).splitlines() if "hashpartitioning(company_size" in line and "_i#" in line]
+    assert len(joined) == 2 and all(f", {tasks})" in line for line in joined)
+    assert sorted(many.collect()) == sorted(few.collect())

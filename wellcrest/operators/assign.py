@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
 from wellcrest.functions.exprs import keyed_hash, keyed_text, scaled_draw
-from wellcrest.functions.frames import materialise, ordinal_within
+from wellcrest.functions.frames import dealt, materialise, ordinal_within
 from wellcrest.operators.catalog import explode_roles
 
 def _weight_ends(size: Column) -> tuple[Column, Column]:
@@ -81,13 +81,15 @@ def assign_companies(
     seed: int = vocab.ASSIGN_SEED,
     carry: list[str] | None = None,
     company_columns: DataFrame | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """Add company_id (null without candidates) to every respondent.
 
     ``carry`` copies the named catalogue columns of the drawn company onto the
     respondent; ``company_columns`` (keyed by company_id) is joined to the small
     candidate table first, so that company-level context reaches the
-    respondents in the same single join.
+    respondents in the same single join. ``rows``, if known, is the number of
+    respondents: a join that shuffles them gets tasks for as many.
     """
     cands = candidates(catalog, carry)
     if company_columns is not None:
@@ -106,16 +108,15 @@ def assign_companies(
     located = with_stratum.withColumn("_draw", d).withColumn("_i", _solve_index(F.col("_draw")))
     located = located.select(
         *[F.col(f"r.{c}") for c in respondents.columns],
-        F.col("s.company_size").alias("_sz"),
-        F.col("s.role").alias("_role"),
         "_i",
     )
     extra = [c for c in cands.columns if c not in ("company_id", "company_size", "role", "_i")]
     cand_side = cands.select(
-        F.col("company_size").alias("_sz"), F.col("role").alias("_role"), "_i", "company_id",
+        "company_size", F.col("role").alias("job_role"), "_i", "company_id",
         *[F.col(c).alias(f"_c_{c}") for c in extra],
     )
-    joined = located.join(cand_side, ["_sz", "_role", "_i"], "left")
+    keys = ["company_size", "job_role", "_i"]
+    joined = located.join(dealt(cand_side, rows, *keys), keys, "left")
     return joined.select(
         *respondents.columns,
         "company_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
-from wellcrest.functions.frames import ordinal_within
+from wellcrest.functions.frames import order_profile, ordinal_within
 from wellcrest.operators.assign import assign_companies
 from wellcrest.operators.context import CONTEXT_MEASURES, company_context
 from wellcrest.operators.features import derive_respondents
@@ -36,10 +36,10 @@ METRIC_KEYS = [
 ]
 
 
-def _with_company(respondents: DataFrame, catalog: DataFrame, context: DataFrame | None) -> DataFrame:
+def _with_company(respondents: DataFrame, catalog: DataFrame, context: DataFrame | None, rows: int = 0) -> DataFrame:
     carry = [c for c in CATALOG_RECORD if c != "company_size"]
     own_size = catalog.withColumn("company_size_company", F.col("company_size"))
-    assigned = assign_companies(respondents, own_size, carry=[*carry, "company_size_company"], company_columns=context)
+    assigned = assign_companies(respondents, own_size, carry=[*carry, "company_size_company"], company_columns=context, rows=rows)
     base = [c for c in respondents.columns]
     cols = base + ["company_id"]
     out = assigned.select(
@@ -75,7 +75,8 @@ def attach_context(survey: DataFrame, catalog: DataFrame, interventions: DataFra
     table before the survey meets it, so the survey is joined once.
     """
     ctx = company_context(interventions, operations)
-    out = _with_company(derive_respondents(survey), catalog, ctx)
+    profile = survey.agg(*order_profile(survey.sparkSession, "source_line")).first().asDict()
+    out = _with_company(derive_respondents(survey, profile=profile), catalog, ctx, profile["rows"])
     return out.withColumn("intervention_gap", intervention_gap())
 
 

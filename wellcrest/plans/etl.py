@@ -85,7 +85,7 @@ def _run(
     respondents = derive_respondents(survey, threshold, order.get)
     if interventions is None or operations is None:
         # Modelled context: metrics from the assignment, then slots and months.
-        base = durable(_with_company(respondents, catalog, None))
+        base = durable(_with_company(respondents, catalog, None, order.get["rows"]))
         metrics = company_metrics(base)
         ranked = with_risk_rank(metrics).withColumn("pressure", company_pressure())
         interventions = durable(intervention_plan(intervention_slots(ranked, keep_inputs=True)))
@@ -95,7 +95,7 @@ def _run(
         enriched = enriched.select(*base.columns, *CONTEXT_MEASURES)
     else:
         ctx = company_context(interventions, operations)
-        enriched = _with_company(respondents, catalog, ctx)
+        enriched = _with_company(respondents, catalog, ctx, order.get["rows"])
     enriched = enriched.withColumn("intervention_gap", intervention_gap())
     extras = [c for c in survey.columns if c not in SURVEY_SCHEMA.names]
     faults = Observation()
