@@ -68,3 +68,7 @@ def test_larger_surveys_are_numbered_and_assigned_by_more_tasks(spark, sf_small,
     joined = [line for line in _plan(many).splitlines() if "hashpartitioning(company_size" in line and "_i#" in line]
     assert len(joined) == 2 and all(f", {tasks})" in line for line in joined)
     assert sorted(many.collect()) == sorted(few.collect())
+
+
+def test_respondents_are_filtered_by_status_where_they_are_read(spark, sf_small, joins_by_shuffle):
+    assert "Exchange hashpartitioning" not in _plan(jobs.filter_by_intervention_status(spark, sf_small))

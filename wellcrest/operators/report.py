@@ -17,6 +17,7 @@ from wellcrest.functions import vocab
 from wellcrest.functions.exprs import (
     ROWS, count_rows, keyed_hash, keyed_text, map_or_keep, ordinal_position, right_closed_bands, round_half_even,
 )
+from wellcrest.functions.frames import materialise
 
 ROLLUP_KEYS = ["company_id", "company_alias", "company_size", "country", "city", "latitude", "longitude"]
 ROLLUP_MAX = [
@@ -25,6 +26,9 @@ ROLLUP_MAX = [
     "pulse_engagement_score",
 ]
 
+#: Company ids that each task may hold in memory (some 100 MB), so that respondents are filtered where they are read.
+BROADCAST_IDS = 1_000_000
+
 
 def _given(values: Sequence[str] | None) -> bool:
     return values is not None and len(values) > 0
@@ -34,11 +38,12 @@ def filter_by_intervention_status(view: DataFrame, interventions: DataFrame, sta
     """Keep respondents whose company has an intervention with a status exactly in ``statuses``.
 
     An empty list, or an interventions table without rows, keeps everyone.
-    The companies are found with a semi join, never collected.
+    Respondents are shuffled only if more than ``BROADCAST_IDS`` companies qualify.
     """
     if not _given(statuses) or interventions.isEmpty():
         return view
-    ids = interventions.where(F.col("status").isin(*statuses)).select("company_id")
+    ids = materialise(interventions.where(F.col("status").isin(*statuses)).select("company_id").distinct(), "companies")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     return view.join(ids, view["company_id"] == ids["company_id"], "left_semi")
 
 
