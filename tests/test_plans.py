@@ -5,6 +5,7 @@ import pytest
 from wellcrest.functions import frames
 from wellcrest.operators import report as R
 from wellcrest.operators.assign import assign_companies
+from wellcrest.operators.cleaning import clean_survey
 from wellcrest.operators.features import respondent_ids
 from wellcrest.plans import jobs
 from wellcrest.sources.tables import StudyTables
@@ -70,5 +71,14 @@ def test_larger_surveys_are_numbered_and_assigned_by_more_tasks(spark, sf_small,
     assert sorted(many.collect()) == sorted(few.collect())
 
 
+def test_larger_surveys_are_cleaned_by_more_tasks(spark, sf_small, monkeypatch):
+    survey = StudyTables(spark, sf_small).survey
+    few = clean_survey(survey)
+    monkeypatch.setattr(frames, "TASK_ROWS", 100)
+    many = clean_survey(survey)
+    assert _plan(many).count("Exchange hashpartitioning") == 1 and f", {-(-survey.count() // 100)})" in _plan(many)
+    assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
+
+
 def test_respondents_are_filtered_by_status_where_they_are_read(spark, sf_small, joins_by_shuffle):
     assert "Exchange hashpartitioning" not in _plan(jobs.filter_by_intervention_status(spark, sf_small))

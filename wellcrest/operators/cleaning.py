@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
+from wellcrest.functions.frames import dealt
 
 TRAITS = ["company_size", "job_role", "work_mode", "age_band", "gender_group"]
 RELEASED_ANSWERS = ["burnout_score", "stress_level", "work_life_balance", "overtime_hours"]
@@ -35,7 +36,7 @@ def clean_survey(survey: DataFrame) -> DataFrame:
     replaces a rejected one. Cleaning cleaned rows changes nothing.
     """
     rest = [c for c in survey.columns if c not in ("response_id", "submitted_at", "source_line")]
-    latest = survey.groupBy("response_id").agg(F.max(F.struct("submitted_at", "source_line", *rest)).alias("r")).select(
+    latest = dealt(survey, survey.count(), "response_id").groupBy("response_id").agg(F.max(F.struct("submitted_at", "source_line", *rest)).alias("r")).select(
         "response_id", "r.*").select(*survey.columns)
     return clean_rows(latest)
 
