@@ -5,7 +5,7 @@ import pytest
 from wellcrest.functions import frames
 from wellcrest.operators import report as R
 from wellcrest.operators.assign import assign_companies
-from wellcrest.operators.cleaning import clean_survey
+from wellcrest.operators.cleaning import anonymous_release, clean_survey
 from wellcrest.operators.features import respondent_ids
 from wellcrest.plans import jobs
 from wellcrest.sources.tables import StudyTables
@@ -82,3 +82,8 @@ def test_larger_surveys_are_cleaned_by_more_tasks(spark, sf_small, monkeypatch):
 
 def test_respondents_are_filtered_by_status_where_they_are_read(spark, sf_small, joins_by_shuffle):
     assert "Exchange hashpartitioning" not in _plan(jobs.filter_by_intervention_status(spark, sf_small))
+
+
+def test_release_joins_persons_with_trait_combinations_without_shuffle(spark, sf_small):
+    released, _ = anonymous_release(StudyTables(spark, sf_small).survey)
+    assert "SortMergeJoin" not in _plan(released)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcrest.functions import vocab
-from wellcrest.functions.frames import dealt
+from wellcrest.functions.frames import dealt, materialise
 
 TRAITS = ["company_size", "job_role", "work_mode", "age_band", "gender_group"]
 RELEASED_ANSWERS = ["burnout_score", "stress_level", "work_life_balance", "overtime_hours"]
@@ -91,6 +91,8 @@ def anonymous_release(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     rare = F.sum(F.when(F.col("n") < LEAST_SHARED, F.col("n"))).over(Window.partitionBy(*TRAITS[:3]))
     decided = combos.withColumn("level", (
         F.when(F.col("n") >= LEAST_SHARED, "full").when(rare >= LEAST_SHARED, "starred").otherwise("withheld")))
+    # Stored once, so that Spark plans the join with the persons from its real size.
+    decided = materialise(decided, "combinations")
     star = F.col("level") == "starred"
     released = persons.join(decided.where("level != 'withheld'"), TRAITS).select(
         *TRAITS[:3], *[F.when(star, "*").otherwise(F.col(c)).alias(c) for c in TRAITS[3:]], *RELEASED_ANSWERS)
