@@ -1,12 +1,15 @@
 """Whole-job behaviour: draws, cube, bundle, ETL gate and writes, file round trips, streams."""
 
+import glob
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from wellcrest.functions.frames import materialise
 from wellcrest.operators import quality as Q
 from wellcrest.operators import report as R
 from wellcrest.operators.assign import assign_companies
@@ -117,6 +120,23 @@ def test_etl_writes_one_committed_run(spark, sf_small):
     assert again.enriched.exceptAll(res.enriched).count() == 0
 
 
+def test_stored_steps_leave_no_shuffle_files(spark, tmp_path):
+    """Only what a step stored stays on disk, and the session's setting is as before."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f for disk in disks for f in glob.glob(f"{disk}/*/shuffle_*")}
+
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting, before = spark.conf.get(key), shuffled()
+    stored = materialise(spark.range(1000).repartition(3, "id"), "rows")
+    for _ in range(50):  # files are deleted in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before and stored.count() == 1000 and spark.conf.get(key) == setting
+
+
 def test_failed_gate_writes_nothing(spark, sf_small):
     t = StudyTables(spark, sf_small)
     # Startup companies offering one role only leave size-role pairs uncovered
