@@ -280,3 +280,24 @@ def test_many_small_exports_give_one_snapshot_of_counts(spark, sf_small, tmp_pat
     want = jobs.value_distributions(spark, sf_small)
     assert sorted((r[0], r[1], r[2]) for r in counts.collect()) == sorted((r[0], r[1], 20 * r[2]) for r in want.collect())
     assert len([n for n in os.listdir(out) if n.startswith(survey_stream.SNAPSHOT_MARK)]) == 1
+
+
+def test_many_landed_files_are_listed_by_few_tasks(spark, sf_small, tmp_path):
+    landing, tracker = str(tmp_path / "landing"), spark.sparkContext.statusTracker()
+    rows = StudyTables(spark, sf_small).survey.limit(100).repartition(100, "source_line")
+    rows.write.option("maxRecordsPerFile", 1).parquet(landing)
+    before = max(tracker.getJobIdsForGroup())
+    survey_stream.stream_distributions(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    spark.range(1).collect()
+    infos = [tracker.getJobInfo(job) for job in range(before + 1, max(tracker.getJobIdsForGroup()))]
+    tasks = [stage.numTasks for info in infos if info for s in info.stageIds if (stage := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) < 100
+
+
+def test_files_are_found_at_any_depth(spark, tmp_path):
+    (tmp_path / "2025-07" / "p00").mkdir(parents=True)
+    for name in ("a.csv", "2025-07/b.csv", "2025-07/p00/c d.csv"):
+        (tmp_path / name).write_text("made up")
+    found = io.list_files(spark, str(tmp_path))
+    assert {s.getPath().getName(): s.getLen() for s in found} == {"a.csv": 7, "b.csv": 7, "c d.csv": 7}
+    assert [s.getPath().getName() for s in io.list_files(spark, str(tmp_path / "a.csv"))] == ["a.csv"]

@@ -28,9 +28,16 @@ SNAPSHOT_MARK = "_SNAPSHOT-"
 BATCH_BYTES = 2**30
 
 
-def _run_available(writer) -> None:
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run_available(spark: SparkSession, writer) -> None:
+    """Process what has landed. The files of a batch are listed by one task per core, not by one per file."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
@@ -51,6 +58,7 @@ def ingest_survey(spark: SparkSession, landing: str, table_dir: str, checkpoint:
     """Append every newly landed export file to the survey table; returns the table."""
     stream = survey_files(spark, landing)
     _run_available(
+        spark,
         stream.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint)
     )
     return spark.read.schema(SURVEY_SCHEMA).parquet(table_dir)
@@ -85,6 +93,7 @@ def stream_distributions(spark: SparkSession, landing: str, out_dir: str, checkp
     ).select("_kv.column_name", "_kv.value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("respondents"))
     _run_available(
+        spark,
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
         .foreachBatch(_snapshot_writer(out_dir))
     )
@@ -111,6 +120,7 @@ def upsert_operations(spark: SparkSession, landing: str, out_dir: str, checkpoin
         F.max_by(F.struct(*others), F.col("reported_at")).alias("_r")
     )
     _run_available(
+        spark,
         latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
         .foreachBatch(_snapshot_writer(out_dir))
     )
