@@ -5,8 +5,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from wellcrest.functions import frames
 from wellcrest.operators import programmes as P, risk_model
 from wellcrest.operators.cleaning import TRAITS, anonymous_release, clean_survey, cleaning_report
+from wellcrest.operators.features import high_risk_flag, respondent_ids, risk_threshold
 from wellcrest.operators.quality import QualityGateError
 from wellcrest.plans import etl, jobs
 from wellcrest.plans.finished_runs import FinishedRun
@@ -131,3 +133,16 @@ def test_risk_model_beats_the_base_rate_on_held_out_rows(spark, sf_mid):
     rate = flags.agg(F.avg("high_burnout_risk")).collect()[0][0]
     base = rows.agg(F.avg(F.pow(F.col("high_burnout_risk") - F.lit(rate), F.lit(2)))).collect()[0][0]
     assert error <= 0.8 * base
+
+
+def test_risk_model_is_fitted_by_tasks_of_bounded_size(spark, sf_small, monkeypatch):
+    survey, largest, fit = StudyTables(spark, sf_small).survey, [], risk_model.GBTClassifier.fit
+
+    def measured(self, rows):
+        largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return fit(self, rows)
+
+    monkeypatch.setattr(risk_model.GBTClassifier, "fit", measured)
+    monkeypatch.setattr(frames, "TASK_ROWS", 100)
+    risk_model.fit(high_risk_flag(respondent_ids(survey), risk_threshold(survey)))
+    assert survey.count() > 1000 and largest[0] < 200

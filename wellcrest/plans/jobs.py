@@ -262,9 +262,9 @@ def high_risk_flag(spark, base):
 def burnout_risk_model(spark, base):
     """Predicted burnout risk of held-out respondents, from working conditions; the fitted model is stored."""
     survey = _t(spark, base).survey
-    respondents = FE.high_risk_flag(FE.respondent_ids(survey), FE.risk_threshold(survey))
-    path = fresh_path(spark, "risk-model")
-    risk_model.fit(respondents.where(~risk_model.held_out())).write().save(path)
+    threshold, path = FE.risk_threshold(survey), fresh_path(spark, "risk-model")
+    risk_model.fit(FE.high_risk_flag(survey.where(~risk_model.held_out()), threshold)).write().save(path)
+    respondents = FE.high_risk_flag(FE.respondent_ids(survey), threshold)
     return risk_model.score(PipelineModel.load(path), respondents.where(risk_model.held_out()))
 
 
