@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from wellcrest.functions import frames
 from wellcrest.operators import lookups as L
 from wellcrest.operators import report as R
 from wellcrest.operators.quality import QualityGateError
@@ -159,6 +160,16 @@ def test_default_run_builds_catalogue_and_context(spark, sf_small, tmp_path):
     assert io.list_names(spark, str(tmp_path / "none")) == []
 
 
+def test_copies_of_exports_are_deleted_once_they_have_served(spark, sf_small, tmp_path):
+    t, exports = StudyTables(spark, sf_small), str(tmp_path / "exports")
+    t.survey.write.csv(exports, header=True, nullValue="NA")
+    before = set(io.list_names(spark, frames.shared_dir(spark)))
+    res = etl.run_from_exports(spark, exports, t.catalog, t.interventions, t.operations, str(tmp_path / "runs"))
+    left = {name.rsplit("-", 1)[0] for name in set(io.list_names(spark, frames.shared_dir(spark))) - before}
+    assert "stage" in left and not {"exports", "numbered"} & left
+    assert res.enriched.count() == res.tables["respondents"].count() == t.survey.count() and io.path_exists(spark, exports)
+
+
 def test_catalogue_key_that_no_record_has_is_named(spark, sf_small, tmp_path):
     # made-up records without a time zone
     (tmp_path / "a.json").write_text('[{"company_id": "CO-1", "company_size": "MNC", "more": 1}, {"company_id": "CO-2", "city": "Lima"}]')
